@@ -9,3 +9,10 @@ the work and only statistics or model parameters reach the Spark driver.
 """
 
 __version__ = "0.1.0"
+
+# Functions of this package used inside UDFs travel to the executors with the
+# UDF itself, so workers need no installed copy of the package.
+from pyspark import cloudpickle as _cloudpickle
+import sys as _sys
+
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -95,18 +95,21 @@ def zscore_keep(df: DataFrame, columns: list[str], limit: float = ZSCORE_LIMIT)
     """Rows with ``|x - mean| / sd < limit`` in all columns, where the mean and
     population deviation come from ``df`` itself.
 
-    A constant column gives z = 0 rather than NaN, which would drop every row.
-    The one-row statistics are joined by broadcast: its size is fixed.
+    The statistics are one aggregate whose few numbers become literals of the
+    filter.  A constant column gives z = 0 rather than NaN, which would
+    otherwise drop every row.
     """
-    stats = df.agg(*[F.avg(c).alias(f"_m_{i}") for i, c in enumerate(columns)],
-                   *[F.stddev_pop(c).alias(f"_s_{i}") for i, c in enumerate(columns)])
-    joined = df.crossJoin(F.broadcast(stats))
+    stats = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)],
+                   *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(columns)]).first()
     cond = F.lit(True)
     for i, c in enumerate(columns):
-        m, s = F.col(f"_m_{i}"), F.col(f"_s_{i}")
-        z = F.when(s == 0, F.lit(0.0)).otherwise(F.abs(F.col(c) - m) / s)
-        cond = cond & (z < F.lit(limit))
-    return joined.where(cond).select(*df.columns)
+        m, s = stats[f"m{i}"], stats[f"s{i}"]
+        if m is None:
+            return df.where(F.lit(False))
+        if s == 0:
+            continue
+        cond = cond & (F.abs(F.col(c) - F.lit(m)) / F.lit(s) < F.lit(limit))
+    return df.where(cond)
 
 
 def filter_zscore(df: DataFrame, columns: list[str] = CHURN_NUMERIC,
