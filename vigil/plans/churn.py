@@ -151,7 +151,7 @@ def train_churn(clean: DataFrame, model_path: str, parallelism: int = 4) -> Data
     pipeline = ft.feature_pipeline(ft.churn_preprocessing(CHURN_NUMERIC, CHURN_CATEGORICAL), gbt)
     params = tu.grid([(gbt.maxDepth, GRID_DEPTH), (gbt.maxIter, GRID_ROUNDS)])
     cv_model, metrics = tu.tune_cv(train, pipeline, params, tu.roc_auc(CHURN_LABEL), "fold",
-                                   parallelism)
+                                   FOLDS, parallelism)
     best_i = max(range(len(metrics)), key=lambda i: metrics[i])
     best = cv_model.bestModel
     md.save_model(best, model_path)
