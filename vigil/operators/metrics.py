@@ -99,7 +99,7 @@ def roc_auc_scores(scored: DataFrame, by: list[str], label: str, score: str) ->
     rows = scored.where(F.col(label).isNotNull() & F.col(score).isNotNull() & ~F.isnan(score))
     per_score = rows.groupBy(*by, score).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
-    cum = running_sums(per_score, list(by), score, ["neg"])
+    cum = running_sums(per_score, list(by), [score], ["neg"])
     pairs = cum.groupBy(*by).agg(
         F.sum(F.col("pos") * (F.col("before_neg") + 0.5 * F.col("neg"))).alias("wins"),
         F.sum("pos").alias("p"), F.sum("neg").alias("q"))

@@ -30,12 +30,11 @@ def reset_counter(df: DataFrame, reset_when: Column, order_by: list[str], by: li
     ``order_by`` must order rows uniquely within a group.
     """
     by = list(by)
-    keyed = df.withColumn("_r", reset_when.cast("int")).withColumn("_nr", 1 - F.col("_r")) \
-        .withColumn("_order", F.struct(*order_by))
+    keyed = df.withColumn("_r", reset_when.cast("int")).withColumn("_nr", 1 - F.col("_r"))
     groups = by or ["_g"]
     if not by:
         keyed = keyed.withColumn("_g", F.lit(0))
-    cum = running_sums(keyed, groups, "_order", ["_r", "_nr"])
+    cum = running_sums(keyed, groups, list(order_by), ["_r", "_nr"])
     cum = cum.withColumn("_segment", F.col("before__r") + F.col("_r")) \
         .withColumn("_seen", F.col("before__nr") + F.col("_nr"))
     starts = cum.where(F.col("_r") == 1).select(*groups, "_segment", F.col("_seen").alias("_start"))
@@ -43,7 +42,7 @@ def reset_counter(df: DataFrame, reset_when: Column, order_by: list[str], by: li
     counter = F.when(F.col("_r") == 1, F.lit(0)).otherwise(
         F.col("_seen") - F.coalesce(F.col("_start"), F.lit(0)))
     return joined.withColumn(out, counter.cast("long")) \
-        .drop("_r", "_nr", "_order", "_g", "before__r", "before__nr", "_seen", "_start")
+        .drop("_r", "_nr", "_g", "before__r", "before__nr", "_seen", "_start")
 
 
 def threshold_alerts(counted: DataFrame, keys: list[str], by: list[str] = (),

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from vigil.functions.predicates import any_missing, datetime_shape_ok, value_missing
+from vigil.operators.ordered import global_rank
 
 COPIES = "_copies"
 
@@ -33,8 +33,8 @@ def distinct_values(df: DataFrame, column: str, limit: int | None = None) -> Dat
     """Distinct non-null values of ``column`` in ascending order with ``ord``.
 
     The order is computed without a global sort window: values are grouped,
-    their ranks come from a range-partitioned ``row_number`` per value bucket
-    plus each bucket's offset (see :func:`global_rank`).
+    and their ranks are running counts over value ranges plus each range's
+    offset (see :func:`vigil.operators.ordered.global_rank`).
     """
     values = df.where(F.col(column).isNotNull()).select(column).distinct()
     ranked = global_rank(values, column, "ord")
@@ -43,26 +43,6 @@ def distinct_values(df: DataFrame, column: str, limit: int | None = None) -> Dat
     return ranked.select("ord", column)
 
 
-def global_rank(df: DataFrame, order_col: str, out: str = "ord") -> DataFrame:
-    """1-based position of each row in ascending ``order_col`` (values unique).
-
-    ``repartitionByRange`` samples the column to split it into ordered ranges,
-    each range is numbered locally, and a per-partition count (one row per
-    partition, broadcast) gives the offsets.  No task holds more than its range;
-    both branches read the same range exchange, which Spark reuses.
-    """
-    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = (df.repartitionByRange(parts, F.col(order_col).asc_nulls_last())
-              .withColumn("_part", F.spark_partition_id()))
-    local = ranged.withColumn("_local", F.row_number().over(
-        Window.partitionBy("_part").orderBy(F.col(order_col).asc_nulls_last())))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
-                           .alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_part")
-            .select(*df.columns, (F.col("_local") + F.col("_offset")).cast("long").alias(out)))
-
-
 def duplicate_count(df: DataFrame) -> DataFrame:
     """One row: rows, distinct_rows (over all columns) and their difference."""
     grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))

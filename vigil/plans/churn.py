@@ -139,7 +139,7 @@ def churn_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("CustomerId", SOURCE_FILE, vector_to_array("features").alias("features"))
 
 
-def train_churn(clean: DataFrame, model_path: str, parallelism: int = 4) -> DataFrame:
+def train_churn(clean: DataFrame, model_path: str, parallelism: int = FOLDS) -> DataFrame:
     """Split 67/33, tune boosted trees by cross-validated ROC AUC over class-
     balanced folds of the train rows, refit, save, and report test accuracy."""
     split = sm.train_test_split(clean, TEST_SIZE, SEED, CUSTOMER_COLUMNS) \
@@ -218,9 +218,8 @@ def score_requests(checked: DataFrame, model_path: str) -> DataFrame:
     scored = model.transform(valid).select(
         "request_id", "received_at", F.col("prediction").cast("int").alias("pred"))
     scored = scored.withColumn("_one", F.lit(1)).withColumn("_zero", (F.col("pred") == 0).cast("int"))
-    keyed = scored.withColumn("_g", F.lit(0)).withColumn(
-        "_order", F.struct("received_at", "request_id"))
-    cum = running_sums(keyed, ["_g"], "_order", ["_one", "_zero"])
+    keyed = scored.withColumn("_g", F.lit(0))
+    cum = running_sums(keyed, ["_g"], ["received_at", "request_id"], ["_one", "_zero"])
     return cum.select("request_id", "pred",
                       (F.col("before__one") + 1).cast("long").alias("all_count"),
                       (F.col("before__zero") + F.col("_zero")).cast("long").alias("zero_count"))

@@ -126,3 +126,176 @@ def compare_fraud_models(spark: SparkSession, data_dir: str, alpha: float = 0.01
     write_parquet(st.histogram(boot, "f1", 10, by=MODEL), f"{root}/f1_histogram")
     write_parquet(st.normal_fit(boot, "f1", 100, by=MODEL), f"{root}/f1_normal_fit")
     return st.two_sample_ttest(boot, "model", BASELINE, CANDIDATE, ["f1", "precision"], alpha)
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over the view
+# ``eval_predictions``.  Fraud (1) is positive; prediction 1.0 is positive.
+
+_COUNTED = "tx_fraud IS NOT NULL AND prediction IS NOT NULL"
+_CONFUSION = """
+count(*) FILTER (WHERE tx_fraud = 1 AND prediction = 1.0) AS tp,
+count(*) FILTER (WHERE tx_fraud <> 1 AND prediction = 1.0) AS fp,
+count(*) FILTER (WHERE tx_fraud = 1 AND prediction <> 1.0) AS fn,
+count(*) FILTER (WHERE tx_fraud <> 1 AND prediction <> 1.0) AS tn"""
+
+
+def _rates(tp="tp", fp="fp", fn="fn", tn="tn") -> str:
+    return (f"CASE WHEN {tp} + {fp} = 0 THEN 0.0 ELSE {tp} / ({tp} + {fp}) END AS precision, "
+            f"CASE WHEN {tp} + {fn} = 0 THEN 0.0 ELSE {tp} / ({tp} + {fn}) END AS recall, "
+            f"CASE WHEN 2 * {tp} + {fp} + {fn} = 0 THEN 0.0 "
+            f"ELSE 2 * {tp} / (2 * {tp} + {fp} + {fn}) END AS f1")
+
+
+CONFUSION_MATRIX_BY_MODEL_SQL = f"""
+SELECT model, {_CONFUSION.replace("WHERE ", f"WHERE {_COUNTED} AND ")},
+       count(*) FILTER (WHERE NOT ({_COUNTED})) AS skipped
+FROM eval_predictions GROUP BY model
+"""
+
+ACCURACY_BY_MODEL_SQL = f"""
+SELECT model, count(*) AS n,
+       count(*) FILTER (WHERE (tx_fraud = 1) = (prediction = 1.0)) / count(*) AS accuracy
+FROM eval_predictions WHERE {_COUNTED} GROUP BY model
+"""
+
+PRECISION_RECALL_F1_BY_MODEL_SQL = f"""
+SELECT model, {_rates()} FROM (SELECT model, {_CONFUSION} FROM eval_predictions
+WHERE {_COUNTED} GROUP BY model)
+"""
+
+ROC_AUC_BY_MODEL_SQL = f"""
+WITH s AS (
+  SELECT model, tx_fraud, rank() OVER w
+         + (count(*) OVER (PARTITION BY model, probability) - 1) / 2.0 AS r
+  FROM eval_predictions WHERE tx_fraud IS NOT NULL AND probability IS NOT NULL
+  WINDOW w AS (PARTITION BY model ORDER BY probability)),
+a AS (SELECT model, count(*) FILTER (WHERE tx_fraud = 1) AS p,
+             count(*) FILTER (WHERE tx_fraud <> 1) AS q,
+             sum(r) FILTER (WHERE tx_fraud = 1) AS rs FROM s GROUP BY model),
+h AS (SELECT model, {_CONFUSION} FROM eval_predictions WHERE {_COUNTED} GROUP BY model)
+SELECT m.model,
+       CASE WHEN a.p = 0 OR a.q = 0 OR a.p IS NULL THEN NULL
+            ELSE (a.rs - a.p * (a.p + 1) / 2.0) / (a.p * a.q) END AS auc_score,
+       CASE WHEN h.tp + h.fn = 0 OR h.tn + h.fp = 0 THEN NULL
+            ELSE (h.tp / (h.tp + h.fn) + h.tn / (h.tn + h.fp)) / 2 END AS auc_hard
+FROM (SELECT DISTINCT model FROM eval_predictions WHERE tx_fraud IS NOT NULL) m
+LEFT JOIN a ON a.model = m.model LEFT JOIN h ON h.model = m.model
+"""
+
+FALSE_NEGATIVE_TRANSACTIONS_SQL = """
+SELECT * FROM eval_predictions WHERE tx_fraud = 1 AND prediction = 0.0
+"""
+
+MONTHLY_ERROR_RATE_KPIS_SQL = f"""
+SELECT model, month, n, fn, fp, fn / n AS missed_rate, fp / n AS decline_rate,
+       (fp + fn) / n AS error_rate, fn / n <= 0.02 AS missed_ok, fp / n <= 0.05 AS decline_ok
+FROM (SELECT model, substr(tx_datetime, 1, 7) AS month, count(*) AS n,
+             count(*) FILTER (WHERE tx_fraud = 1 AND prediction <> 1.0) AS fn,
+             count(*) FILTER (WHERE tx_fraud <> 1 AND prediction = 1.0) AS fp
+      FROM eval_predictions WHERE {_COUNTED} GROUP BY ALL)
+"""
+
+MONTHLY_MISSED_FRAUD_LOSS_SQL = f"""
+SELECT model, substr(tx_datetime, 1, 7) AS month,
+       coalesce(sum(tx_amount::DECIMAL(18, 2)) FILTER (WHERE tx_fraud = 1 AND prediction = 0.0),
+                0)::DECIMAL(18, 2) AS missed_amount,
+       count(*) FILTER (WHERE tx_fraud = 1 AND prediction = 0.0) AS missed_count,
+       coalesce(sum(tx_amount::DECIMAL(18, 2)) FILTER (WHERE tx_fraud = 1 AND prediction = 0.0),
+                0) <= 500000 AS within_limit
+FROM eval_predictions WHERE {_COUNTED} GROUP BY ALL
+"""
+
+MONTHLY_FRAUD_MODEL_REPORT_SQL = f"""
+SELECT model, month, tp, fp, fn, tn, {_rates()}, missed_amount,
+       fn / (tp + fp + fn + tn) <= 0.02 AND fp / (tp + fp + fn + tn) <= 0.05
+       AND missed_amount <= 500000 AS kpis_ok
+FROM (SELECT model, substr(tx_datetime, 1, 7) AS month, {_CONFUSION},
+             coalesce(sum(tx_amount::DECIMAL(18, 2)) FILTER (WHERE tx_fraud = 1 AND prediction <> 1.0),
+                      0)::DECIMAL(18, 2) AS missed_amount
+      FROM eval_predictions WHERE {_COUNTED} GROUP BY ALL)
+"""
+
+
+def _poisson_weight_sql(u: str) -> str:
+    from vigil.functions.hashing import poisson_thresholds
+    return " + ".join(f"({u} >= {c!r})::INT" for c in poisson_thresholds())
+
+
+_UNIFORM = ("('0x' || substr(md5('42:' || replicate::VARCHAR || ':' || tranaction_id::VARCHAR),"
+            " 1, 8))::BIGINT / 4294967296.0")
+
+BOOTSTRAP_REPLICATE_WEIGHTS_SQL = f"""
+SELECT replicate, tranaction_id, weight FROM (
+  SELECT replicate::INT AS replicate, tranaction_id, {_poisson_weight_sql(_UNIFORM)} AS weight
+  FROM (SELECT DISTINCT tranaction_id FROM eval_predictions WHERE tranaction_id IS NOT NULL),
+       (SELECT range AS replicate FROM range(100)))
+WHERE weight > 0
+"""
+
+BOOTSTRAP_METRICS_SQL = f"""
+WITH w AS (
+  SELECT model, replicate::INT AS replicate, tx_fraud, prediction,
+         {_poisson_weight_sql(_UNIFORM)} AS weight
+  FROM eval_predictions, (SELECT range AS replicate FROM range(100))
+  WHERE tx_fraud IS NOT NULL),
+c AS (SELECT model, replicate,
+             coalesce(sum(weight) FILTER (WHERE tx_fraud = 1 AND prediction = 1.0), 0) AS tp,
+             coalesce(sum(weight) FILTER (WHERE tx_fraud <> 1 AND prediction = 1.0), 0) AS fp,
+             coalesce(sum(weight) FILTER (WHERE tx_fraud = 1 AND prediction <> 1.0), 0) AS fn,
+             coalesce(sum(weight) FILTER (WHERE tx_fraud <> 1 AND prediction <> 1.0), 0) AS tn
+      FROM w GROUP BY model, replicate)
+SELECT model, replicate, {_rates().replace(" AS precision", " AS precision_")
+                                   .replace(" AS recall", " AS recall_").replace(" AS f1", " AS f1_")},
+       CASE WHEN tp + fn = 0 OR tn + fp = 0 THEN NULL
+            ELSE (tp / (tp + fn) + tn / (tn + fp)) / 2 END AS auc
+FROM c
+"""
+BOOTSTRAP_METRICS_SQL = (f"SELECT model, replicate, f1_ AS f1, precision_ AS precision, "
+                         f"recall_ AS recall, auc FROM ({BOOTSTRAP_METRICS_SQL})")
+
+BOOTSTRAP_METRIC_MOMENTS_SQL = f"""
+WITH b AS ({BOOTSTRAP_METRICS_SQL}),
+l AS (SELECT model, 'f1' AS metric, f1 AS x FROM b UNION ALL
+      SELECT model, 'precision', precision FROM b UNION ALL
+      SELECT model, 'recall', recall FROM b UNION ALL SELECT model, 'auc', auc FROM b)
+SELECT model, metric, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS sd,
+       stddev_samp(x) / sqrt(count(x)) AS se, avg(x) - stddev_samp(x) AS low1,
+       avg(x) + stddev_samp(x) AS high1, avg(x) - 3 * stddev_samp(x) AS low3,
+       avg(x) + 3 * stddev_samp(x) AS high3
+FROM l GROUP BY model, metric
+"""
+
+BOOTSTRAP_F1_HISTOGRAM_SQL = f"""
+WITH b AS ({BOOTSTRAP_METRICS_SQL}),
+e AS (SELECT min(f1) AS lo, max(f1) AS hi, (max(f1) - min(f1)) / 10 AS w FROM b),
+k AS (SELECT model, CASE WHEN hi = lo THEN 0 ELSE least(floor((f1 - lo) / w), 9) END AS bin
+      FROM b, e),
+g AS (SELECT model, range AS bin FROM (SELECT DISTINCT model FROM b), range(10))
+SELECT g.model, g.bin::INT AS bin, lo + g.bin * w AS lower, lo + g.bin * w + w AS upper,
+       (SELECT count(*) FROM k WHERE k.model = g.model AND k.bin = g.bin) AS count
+FROM g, e
+"""
+
+F1_NORMAL_FIT_SQL = f"""
+WITH b AS ({BOOTSTRAP_METRICS_SQL}),
+m AS (SELECT model, avg(f1) AS mu, stddev_samp(f1) AS s FROM b GROUP BY model HAVING s > 0)
+SELECT model, range::INT AS point, mu - 3 * s + range * 6 * s / 99 AS x,
+       exp(-pow((mu - 3 * s + range * 6 * s / 99 - mu) / s, 2) / 2) / (s * sqrt(2 * pi())) AS density
+FROM m, range(100)
+"""
+
+F1_CONFIDENCE_INTERVAL_SQL = f"""
+WITH b AS ({BOOTSTRAP_METRICS_SQL})
+SELECT model, count(f1) AS n, avg(f1) AS mean, stddev_samp(f1) / sqrt(count(f1)) AS se,
+       1.98421695::DOUBLE AS t_crit, avg(f1) - 1.98421695 * stddev_samp(f1) / sqrt(count(f1)) AS low,
+       avg(f1) + 1.98421695 * stddev_samp(f1) / sqrt(count(f1)) AS high
+FROM b GROUP BY model
+"""
+
+REQUIRED_SAMPLE_SIZE_SQL = f"""
+WITH b AS ({BOOTSTRAP_METRICS_SQL})
+SELECT model, stddev_samp(f1) AS sigma,
+       ceil(2 * pow(1.959964 + 0.841621, 2) * pow(stddev_samp(f1), 2) / pow(0.01, 2))::BIGINT
+         AS n_required
+FROM b GROUP BY model
+"""

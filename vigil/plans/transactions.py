@@ -167,3 +167,139 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "published_transactions")
     publish_table(messages, fmt="json", options={"path": path})
     return read_published(spark, path)
+
+
+# Reference SQL (DuckDB dialect) stating what several of the jobs above return,
+# over the raw table registered as a view named ``transactions_raw``.  The
+# exact quartile of rank ceil(p*n) is DuckDB's ``quantile_disc``.
+
+_SHAPE = "regexp_full_match(tx_datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')"
+_COMPLETE = ("tranaction_id IS NOT NULL AND tx_datetime IS NOT NULL AND customer_id IS NOT NULL "
+             "AND terminal_id IS NOT NULL AND tx_amount IS NOT NULL AND NOT isnan(tx_amount) "
+             "AND tx_time_seconds IS NOT NULL AND tx_time_days IS NOT NULL AND tx_fraud IS NOT NULL "
+             "AND tx_fraud_scenario IS NOT NULL")
+_DATA = ", ".join(TRANSACTION_COLUMNS)
+_ALL = _DATA + ", source_file"
+
+DROP_MISSING_TRANSACTIONS_SQL = f"""
+SELECT {_ALL} FROM transactions_raw WHERE {_COMPLETE} AND source_file IS NOT NULL
+"""
+
+FILTER_DATETIME_FORMAT_SQL = f"SELECT {_ALL} FROM transactions_raw WHERE {_SHAPE}"
+
+DROP_DUPLICATE_TRANSACTIONS_SQL = f"SELECT DISTINCT {_ALL} FROM transactions_raw"
+
+DUPLICATE_ROW_COUNT_SQL = f"""
+SELECT count(*) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT {_ALL} FROM transactions_raw)) AS distinct_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT {_ALL} FROM transactions_raw)) AS duplicates
+FROM transactions_raw
+"""
+
+ROW_COUNTS_PER_SOURCE_FILE_SQL = """
+SELECT source_file, count(*) AS rows FROM transactions_raw GROUP BY source_file
+"""
+
+FRAUD_SCENARIO_COUNTS_SQL = """
+SELECT tx_fraud, tx_fraud_scenario, count(*) AS rows FROM transactions_raw
+GROUP BY tx_fraud, tx_fraud_scenario
+"""
+
+DISTINCT_TERMINALS_SQL = """
+SELECT row_number() OVER (ORDER BY terminal_id) AS ord, terminal_id
+FROM (SELECT DISTINCT terminal_id FROM transactions_raw WHERE terminal_id IS NOT NULL)
+"""
+
+MISSING_VALUE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE {c} IS NULL{m}) AS missing FROM transactions_raw"
+    for c, m in [(c, " OR isnan(tx_amount)" if c == "tx_amount" else
+                  (" OR tx_datetime = ''" if c == "tx_datetime" else
+                   (" OR source_file = ''" if c == "source_file" else "")))
+                 for c in TRANSACTION_COLUMNS + ["source_file"]])
+
+EXACT_TRANSACTION_QUARTILES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, q1, q3, q3 + 1.5 * (q3 - q1) AS fence FROM "
+    f"(SELECT quantile_disc({c}, 0.25)::DOUBLE AS q1, quantile_disc({c}, 0.75)::DOUBLE AS q3 "
+    f"FROM transactions_raw WHERE {c} IS NOT NULL AND NOT isnan({c}::DOUBLE))"
+    for c in QUARTILE_COLUMNS)
+
+IQR_UPPER_FENCE_AMOUNT_SQL = f"""
+WITH q AS (SELECT quantile_disc(tx_amount, 0.25) AS q1, quantile_disc(tx_amount, 0.75) AS q3
+           FROM transactions_raw WHERE tx_amount IS NOT NULL AND NOT isnan(tx_amount))
+SELECT {_ALL} FROM transactions_raw, q
+WHERE tx_amount IS NOT NULL AND NOT isnan(tx_amount) AND tx_amount <= q3 + 1.5 * (q3 - q1)
+"""
+
+PREVIEW_TRANSACTIONS_SQL = f"""
+SELECT {_ALL} FROM transactions_raw
+ORDER BY {", ".join(c + " ASC NULLS LAST" for c in TRANSACTION_COLUMNS + ["source_file"])} LIMIT 20
+"""
+
+ASSEMBLE_FRAUD_FEATURES_SQL = """
+SELECT tranaction_id,
+       [terminal_id::DOUBLE, tx_amount, tx_time_seconds::DOUBLE, tx_time_days::DOUBLE] AS features,
+       tx_fraud
+FROM transactions_raw
+WHERE terminal_id IS NOT NULL AND tx_amount IS NOT NULL AND NOT isnan(tx_amount)
+  AND tx_time_seconds IS NOT NULL AND tx_time_days IS NOT NULL
+"""
+
+RAW_FILE_QUALITY_REPORT_SQL = f"""
+WITH d AS (SELECT source_file, count(*) AS distinct_rows
+           FROM (SELECT DISTINCT {_ALL} FROM transactions_raw) GROUP BY source_file)
+SELECT t.source_file, count(*) AS rows, count(*) - any_value(d.distinct_rows) AS duplicate_rows,
+       count(*) FILTER (WHERE NOT coalesce({_SHAPE}, false)) AS bad_datetime,
+       count(*) FILTER (WHERE NOT ({_COMPLETE})) AS incomplete,
+       count(*) FILTER (WHERE coalesce({_SHAPE}, false)
+           AND try_strptime(substr(tx_datetime, 1, 10), '%Y-%m-%d')
+               < try_strptime(substr(t.source_file, 1, 10), '%Y-%m-%d')) AS late
+FROM transactions_raw t JOIN d ON t.source_file = d.source_file
+GROUP BY t.source_file
+"""
+
+_FENCE_CHAIN = f"""
+WITH s1 AS (SELECT DISTINCT {_DATA} FROM transactions_raw),
+s2 AS (SELECT * FROM s1 WHERE coalesce({_SHAPE}, false)),
+s3 AS (SELECT * FROM s2 WHERE {_COMPLETE}),
+f4 AS (SELECT quantile_disc(tx_amount, 0.25)::DOUBLE AS q1, quantile_disc(tx_amount, 0.75)::DOUBLE AS q3 FROM s3),
+s4 AS (SELECT s3.* FROM s3, f4 WHERE tx_amount <= q3 + 1.5 * (q3 - q1)),
+f5 AS (SELECT quantile_disc(terminal_id, 0.25)::DOUBLE AS q1, quantile_disc(terminal_id, 0.75)::DOUBLE AS q3 FROM s4),
+s5 AS (SELECT s4.* FROM s4, f5 WHERE terminal_id <= q3 + 1.5 * (q3 - q1)),
+f6 AS (SELECT quantile_disc(tx_time_seconds, 0.25)::DOUBLE AS q1, quantile_disc(tx_time_seconds, 0.75)::DOUBLE AS q3 FROM s5),
+s6 AS (SELECT s5.* FROM s5, f6 WHERE tx_time_seconds <= q3 + 1.5 * (q3 - q1)),
+f7 AS (SELECT quantile_disc(tx_time_days, 0.25)::DOUBLE AS q1, quantile_disc(tx_time_days, 0.75)::DOUBLE AS q3 FROM s6),
+s7 AS (SELECT s6.* FROM s6, f7 WHERE tx_time_days <= q3 + 1.5 * (q3 - q1))
+"""
+
+CLEANSE_TRANSACTIONS_SQL = _FENCE_CHAIN + "SELECT * FROM s7"
+
+TRANSACTION_CLEANSING_AUDIT_SQL = _FENCE_CHAIN + """,
+c AS (SELECT (SELECT count(*) FROM transactions_raw) AS n0, (SELECT count(*) FROM s1) AS n1,
+             (SELECT count(*) FROM s2) AS n2, (SELECT count(*) FROM s3) AS n3,
+             (SELECT count(*) FROM s4) AS n4, (SELECT count(*) FROM s5) AS n5,
+             (SELECT count(*) FROM s6) AS n6, (SELECT count(*) FROM s7) AS n7)
+SELECT 0 AS step_no, 'input' AS step, n0 AS rows_in, 0 AS removed, n0 AS rows_out,
+       NULL::DOUBLE AS q1, NULL::DOUBLE AS q3, NULL::DOUBLE AS fence FROM c
+UNION ALL SELECT 1, 'duplicates', n0, n0 - n1, n1, NULL, NULL, NULL FROM c
+UNION ALL SELECT 2, 'date_format', n1, n1 - n2, n2, NULL, NULL, NULL FROM c
+UNION ALL SELECT 3, 'missing', n2, n2 - n3, n3, NULL, NULL, NULL FROM c
+UNION ALL SELECT 4, 'tx_amount', n3, n3 - n4, n4, q1, q3, q3 + 1.5 * (q3 - q1) FROM c, f4
+UNION ALL SELECT 5, 'terminal_id', n4, n4 - n5, n5, q1, q3, q3 + 1.5 * (q3 - q1) FROM c, f5
+UNION ALL SELECT 6, 'tx_time_seconds', n5, n5 - n6, n6, q1, q3, q3 + 1.5 * (q3 - q1) FROM c, f6
+UNION ALL SELECT 7, 'tx_time_days', n6, n6 - n7, n7, q1, q3, q3 + 1.5 * (q3 - q1) FROM c, f7
+"""
+
+PROFILE_RAW_TRANSACTIONS_SQL = " UNION ALL ".join(
+    f"SELECT {i + 1} AS column_no, '{c}' AS column_name, '{t}' AS spark_type, "
+    f"(SELECT count(*) FROM transactions_raw) AS rows, "
+    f"(SELECT count(*) FROM transactions_raw) - "
+    f"(SELECT count(*) FROM (SELECT DISTINCT {_ALL} FROM transactions_raw)) AS duplicate_rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL{m}) AS missing, count(DISTINCT {c}) AS distinct_values "
+    f"FROM transactions_raw"
+    for i, (c, t, m) in enumerate([
+        ("tranaction_id", "bigint", ""), ("tx_datetime", "string", " OR tx_datetime = ''"),
+        ("customer_id", "bigint", ""), ("terminal_id", "int", ""),
+        ("tx_amount", "double", " OR isnan(tx_amount)"), ("tx_time_seconds", "int", ""),
+        ("tx_time_days", "int", ""), ("tx_fraud", "int", ""), ("tx_fraud_scenario", "int", ""),
+        ("source_file", "string", " OR source_file = ''")]))
