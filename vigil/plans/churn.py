@@ -239,3 +239,86 @@ def score_churn_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     write_parquet(scored.agg(F.count(F.lit(1)).alias("all_count"),
                              F.count_if(F.col("pred") == 0).alias("zero_count")), f"{root}/totals")
     return scored
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over the views
+# ``bank_customers_raw`` and ``churn_requests``.
+
+_CUSTOMER_DATA = ", ".join(CUSTOMER_COLUMNS)
+_CUSTOMER_DOUBLES = ["Age", "Balance", "HasCrCard", "IsActiveMember", "EstimatedSalary"]
+_CUSTOMER_COMPLETE = " AND ".join(
+    [f"{c} IS NOT NULL" for c in CUSTOMER_COLUMNS] + [f"NOT isnan({c})" for c in _CUSTOMER_DOUBLES])
+
+
+def _zscore_keep_sql(source: str) -> str:
+    stats = ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in CHURN_NUMERIC)
+    keep = " AND ".join(f"(s_{c} = 0 OR abs({c} - m_{c}) / s_{c} < 3)" for c in CHURN_NUMERIC)
+    return f"SELECT {source}.* FROM {source}, (SELECT {stats} FROM {source}) WHERE {keep}"
+
+
+_CHURN_CHAIN = f"""
+WITH r AS (SELECT {_CUSTOMER_DATA} FROM bank_customers_raw WHERE starts_with(source_file, 'raw_data/train')),
+m AS (SELECT * FROM r WHERE {_CUSTOMER_COMPLETE}),
+d AS (SELECT DISTINCT * FROM m),
+z AS ({_zscore_keep_sql("d")})
+"""
+
+CLEANSE_CUSTOMERS_SQL = _CHURN_CHAIN + "SELECT * FROM z"
+
+CUSTOMER_CLEANSING_AUDIT_SQL = _CHURN_CHAIN + """,
+c AS (SELECT (SELECT count(*) FROM r) AS n0, (SELECT count(*) FROM m) AS n1,
+             (SELECT count(*) FROM d) AS n2, (SELECT count(*) FROM z) AS n3)
+SELECT 0 AS step_no, 'input' AS step, n0 AS rows_in, 0 AS removed, n0 AS rows_out FROM c
+UNION ALL SELECT 1, 'missing', n0, n0 - n1, n1 FROM c
+UNION ALL SELECT 2, 'duplicates', n1, n1 - n2, n2 FROM c
+UNION ALL SELECT 3, 'zscore', n2, n2 - n3, n3 FROM c
+"""
+
+_SIX_PRESENT = " AND ".join(
+    f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in _CUSTOMER_DOUBLES else "")
+    for c in CHURN_NUMERIC)
+ZSCORE_FILTER_CUSTOMERS_SQL = (
+    f"WITH b AS (SELECT * FROM bank_customers_raw WHERE {_SIX_PRESENT}) " + _zscore_keep_sql("b"))
+
+CHURN_LABEL_COUNTS_SQL = """
+SELECT source_file, Exited, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY source_file) AS share
+FROM bank_customers_raw GROUP BY source_file, Exited
+"""
+
+INDEX_GEOGRAPHY_SQL = """
+SELECT Geography AS geography, count(*) AS rows,
+       (row_number() OVER (ORDER BY count(*) DESC, Geography) - 1)::INT AS idx
+FROM bank_customers_raw WHERE Geography IS NOT NULL GROUP BY Geography
+"""
+
+PROFILE_RAW_CUSTOMERS_SQL = " UNION ALL ".join(
+    f"SELECT {i + 1} AS column_no, '{c}' AS column_name, "
+    f"(SELECT count(*) FROM bank_customers_raw) AS rows, "
+    f"(SELECT count(*) FROM bank_customers_raw) - (SELECT count(*) FROM "
+    f"(SELECT DISTINCT * FROM bank_customers_raw)) AS duplicate_rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if c in _CUSTOMER_DOUBLES else "")
+    + (f" OR {c} = ''" if c in ("Surname", "Geography", "Gender", "source_file") else "")
+    + f") AS missing, count(DISTINCT {c}) AS distinct_values FROM bank_customers_raw"
+    for i, c in enumerate(CUSTOMER_COLUMNS + ["source_file"]))
+
+CATEGORY_MODES_SQL = _CHURN_CHAIN + " UNION ALL ".join(
+    f"SELECT * FROM (SELECT '{c}' AS column_name, {c}::VARCHAR AS mode, count(*) AS rows FROM z "
+    f"WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)"
+    for c in CHURN_CATEGORICAL)
+
+_TRIM = "regexp_replace({}, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')"
+_INT_OK = "CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END"
+_DEC_OK = ("CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
+           "THEN TRY_CAST({t} AS DOUBLE) END")
+_TYPED = ([(src, dst, _INT_OK.format(t=_TRIM.format(src))) for src, dst in REQUEST_INTEGER_FIELDS.items()]
+          + [(src, dst, _DEC_OK.format(t=_TRIM.format(src))) for src, dst in REQUEST_DECIMAL_FIELDS.items()]
+          + [(src, dst, src) for src, dst in REQUEST_TEXT_FIELDS.items()])
+VALIDATE_CHURN_REQUESTS_SQL = f"""
+SELECT request_id, len(bad_fields) = 0 AS valid, bad_fields, {", ".join(d for _, d, _ in _TYPED)}
+FROM (SELECT request_id, {", ".join(f"{e} AS {d}" for _, d, e in _TYPED)},
+             list_filter([{", ".join(f"CASE WHEN ({e}) IS NULL THEN '{s}' END" for s, _, e in _TYPED)}],
+                         lambda x: x IS NOT NULL) AS bad_fields
+      FROM churn_requests)
+"""

@@ -52,3 +52,60 @@ def prediction_counters(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.count_if(F.col("prediction") == 0.0).alias("zero_count")],
                    f"{root}/totals", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/totals")
+
+
+# Reference SQL (DuckDB dialect) over the view ``tx_messages``.  A field is
+# kept only when its JSON token has the declared kind and the value is one
+# JSON object.
+
+_INT_FIELDS = {"tranaction_id": "BIGINT", "customer_id": "BIGINT", "terminal_id": "INTEGER",
+               "tx_time_seconds": "INTEGER", "tx_time_days": "INTEGER"}
+
+
+def _json_field(name: str) -> str:
+    path = f"'$.\"{name}\"'"
+    if name in _INT_FIELDS:
+        return (f"CASE WHEN json_type(v, {path}) IN ('BIGINT', 'UBIGINT') "
+                f"THEN TRY_CAST(json_extract_string(v, {path}) AS {_INT_FIELDS[name]}) END")
+    if name == "tx_amount":
+        return (f"CASE WHEN json_type(v, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+                f"THEN TRY_CAST(json_extract_string(v, {path}) AS DOUBLE) END")
+    return f"CASE WHEN json_type(v, {path}) = 'VARCHAR' THEN json_extract_string(v, {path}) END"
+
+
+def _decode_sql(keep: list[str]) -> str:
+    cols = ", ".join(keep)
+    return f"""
+SELECT {cols}, {", ".join(f"{_json_field(c)} AS {c}" for c in MESSAGE_COLUMNS)}
+FROM (SELECT {cols},
+             CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+                  THEN decode(value)::JSON END AS v
+      FROM tx_messages)
+"""
+
+
+DECODE_TRANSACTION_MESSAGES_SQL = _decode_sql(MESSAGE_KEYS)
+
+_COUNTED_SQL = f"""
+WITH d AS ({_decode_sql(ARRIVAL_ORDER)}),
+v AS (SELECT *, (terminal_id = 13)::INT AS r FROM d
+      WHERE {" AND ".join(f"{c} IS NOT NULL" for c in MESSAGE_COLUMNS)}),
+s AS (SELECT *, sum(r) OVER (ORDER BY msg_ts, msg_partition, msg_offset
+                             ROWS UNBOUNDED PRECEDING) AS seg FROM v),
+c AS (SELECT *, CASE WHEN r = 1 THEN 0
+                     WHEN seg = 0 THEN row_number() OVER w
+                     ELSE row_number() OVER w - 1 END AS counter
+      FROM s WINDOW w AS (PARTITION BY seg ORDER BY msg_ts, msg_partition, msg_offset))
+"""
+
+TERMINAL_RESET_COUNTER_SQL = _COUNTED_SQL + """
+SELECT msg_partition, msg_offset, terminal_id, counter FROM c
+"""
+
+COUNTER_THRESHOLD_ALERTS_SQL = _COUNTED_SQL + """
+SELECT msg_partition, msg_offset, 'fired' AS event, counter FROM c WHERE counter = 6
+UNION ALL
+SELECT msg_partition, msg_offset, 'cleared', counter FROM (
+  SELECT *, lag(counter) OVER (ORDER BY msg_ts, msg_partition, msg_offset) AS prev FROM c)
+WHERE r = 1 AND prev > 5
+"""
