@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from vigil.functions.predicates import any_missing
 from vigil.operators import monitor as mo
+from vigil.operators.partitioning import spread
 from vigil.schemas import MESSAGE_COLUMNS
-from vigil.session import scratch_path
+from vigil.session import materialize, scratch_path
 from vigil.sources.tables import read_table, table_path
 from vigil.streaming.ingest import running_totals
 from vigil.streaming.scoring import decode_messages
@@ -19,14 +20,19 @@ MESSAGE_KEYS = ["msg_partition", "msg_offset"]
 ARRIVAL_ORDER = ["msg_ts", "msg_partition", "msg_offset"]
 
 
+def messages_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's messages, spread over all cores before decoding."""
+    return spread(read_table(spark, data_dir, MESSAGES))
+
+
 def decode_transaction_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_messages(read_table(spark, data_dir, MESSAGES), keep=MESSAGE_KEYS)
+    return decode_messages(messages_table(spark, data_dir), keep=MESSAGE_KEYS)
 
 
 def counted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages (all seven fields present) with the counter after each."""
-    decoded = decode_messages(read_table(spark, data_dir, MESSAGES), keep=ARRIVAL_ORDER)
-    valid = decoded.where(~any_missing(decoded, MESSAGE_COLUMNS))
+    decoded = decode_messages(messages_table(spark, data_dir), keep=ARRIVAL_ORDER)
+    valid = materialize(decoded.where(~any_missing(decoded, MESSAGE_COLUMNS)))
     return mo.reset_counter(valid, F.col("terminal_id") == mo.RESET_TERMINAL, ARRIVAL_ORDER)
 
 

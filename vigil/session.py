@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every job in the library expects.  AQE coalesces small shuffle
 # partitions and splits skewed ones at run time; UTC keeps month and date
@@ -66,3 +66,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from
+    there.  Multi-pass algorithms read their input several times; this keeps
+    upstream work (decoding, parsing) to one pass and lets a lost executor's
+    share be reread instead of recomputed from the source."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
