@@ -36,12 +36,14 @@ def poisson_thresholds(mean: float = 1.0, resolution: float = 1.0 / TWO_POW_32)
 
 
 def poisson_weight(u: Column, mean: float = 1.0) -> Column:
-    """Inverse-CDF Poisson draw: the number of k >= 1 with u >= P(X <= k-1)."""
-    terms = [F.when(u >= F.lit(c), 1).otherwise(0) for c in poisson_thresholds(mean)]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total.cast("int")
+    """Inverse-CDF Poisson draw: the number of k >= 1 with u >= P(X <= k-1),
+    i.e. the first k with u < P(X <= k).  Pass ``u`` as a column reference so
+    it is computed once; most rows stop at the first or second test."""
+    thresholds = poisson_thresholds(mean)
+    out = F.when(u < F.lit(thresholds[0]), F.lit(0))
+    for k, c in enumerate(thresholds[1:], start=1):
+        out = out.when(u < F.lit(c), F.lit(k))
+    return out.otherwise(F.lit(len(thresholds))).cast("int")
 
 
 def row_hash(seed: int, salt: str, *cols: Column | str) -> Column:

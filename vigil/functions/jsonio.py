@@ -48,13 +48,17 @@ def decode_json(df: DataFrame, schema: T.StructType, column: str = "value",
 
     ``keep`` lists input columns carried in front of the decoded fields.
     """
+    keep = list(keep or [])
     text = F.col(column).cast("string")
     parsed = "__parsed__"
-    staged = df.select(*(keep or []),
-                       F.when(text.rlike(_ONE_OBJECT), F.try_parse_json(text)).alias(parsed))
-    is_object = F.expr(f"schema_of_variant({parsed})").startswith("OBJECT")
-    return staged.select(*(keep or []),
-                         *[F.when(is_object, _field(parsed, f)).alias(f.name) for f in schema.fields])
+    staged = df.select(*keep, F.when(text.rlike(_ONE_OBJECT), F.try_parse_json(text)).alias(parsed))
+    staged = staged.select(*keep, parsed, F.expr(f"schema_of_variant({parsed})")
+                           .startswith("OBJECT").alias("__object__"))
+    # The fields come out of a generator: a later filter on them stays above
+    # it, so the optimizer cannot copy the parsing into the filter.
+    fields = F.struct(*[F.when(F.col("__object__"), _field(parsed, f)).alias(f.name)
+                        for f in schema.fields])
+    return staged.select(*keep, F.inline(F.array(fields)))
 
 
 def encode_json(df: DataFrame, columns: list[str] | None = None,

@@ -177,9 +177,9 @@ def bootstrap_metrics(scored: DataFrame, by: list[str], id_col: str, replicates:
     rows = rows.repartition(max(parts, scored.sparkSession.sparkContext.defaultParallelism), id_col)
     expanded = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1)))
                            .alias("replicate"))
-    w = poisson_weight(md5_uniform(F.lit(str(seed)), F.col("replicate"), F.col(id_col))) \
-        * F.col("_copies")
-    counts = expanded.groupBy(*by, "replicate").agg(
-        *confusion_counts(F.col(label), F.col(prediction), w))
+    drawn = expanded.withColumn("_u", md5_uniform(F.lit(str(seed)), F.col("replicate"), F.col(id_col)))
+    weighted = drawn.withColumn("_w", poisson_weight(F.col("_u")) * F.col("_copies"))
+    counts = weighted.groupBy(*by, "replicate").agg(
+        *confusion_counts(F.col(label), F.col(prediction), F.col("_w")))
     return with_rates(counts).select(*by, F.col("replicate").cast("int"), "f1", "precision",
                                      "recall", "auc")

@@ -120,7 +120,7 @@ def bootstrap_weights(df: DataFrame, id_col: str, replicates: int = 100, seed: i
     ids = df.select(id_col).where(F.col(id_col).isNotNull()).distinct()
     expanded = ids.select(F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"),
                           id_col)
-    weighted = expanded.withColumn(
-        "weight", poisson_weight(md5_uniform(F.lit(str(seed)), F.col("replicate"), F.col(id_col))))
+    drawn = expanded.withColumn("_u", md5_uniform(F.lit(str(seed)), F.col("replicate"), F.col(id_col)))
+    weighted = drawn.withColumn("weight", poisson_weight(F.col("_u")))
     return weighted.where(F.col("weight") > 0).select(
         F.col("replicate").cast("int"), id_col, "weight")

@@ -32,7 +32,8 @@ def decode_transaction_messages(spark: SparkSession, data_dir: str) -> DataFrame
 def counted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages (all seven fields present) with the counter after each."""
     decoded = decode_messages(messages_table(spark, data_dir), keep=ARRIVAL_ORDER)
-    valid = materialize(decoded.where(~any_missing(decoded, MESSAGE_COLUMNS)))
+    decoded = materialize(decoded)
+    valid = decoded.where(~any_missing(decoded, MESSAGE_COLUMNS))
     return mo.reset_counter(valid, F.col("terminal_id") == mo.RESET_TERMINAL, ARRIVAL_ORDER)
 
 
