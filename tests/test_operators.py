@@ -246,3 +246,14 @@ def test_prefix_read_aligns_columns_by_name(spark, tmp_path):
     rows = sorted(tuple(r) for r in read_csv_prefix(spark, str(tmp_path), "raw_data/train",
                                                     schema=schema).collect())
     assert rows == [(1, " Ann ", 2.5, "raw_data/train_a.csv"), (2, "Bo", None, "raw_data/train_b.csv")]
+
+
+def test_exact_quantiles_fallback_refinement(spark, monkeypatch):
+    # A coarse sketch and a tiny gather limit force the bucketed refinement.
+    monkeypatch.setattr(qt, "LOCAL_FINISH_LIMIT", 5)
+    monkeypatch.setattr(qt, "BRACKET_ACCURACY", 4)
+    rng = random.Random(9)
+    values = [float(rng.randint(-1000, 1000)) / 7 for _ in range(2000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(5)
+    probs = [0.1, 0.25, 0.75, 0.9]
+    assert qt.exact_quantiles(df, "x", probs, buckets=8) == [lower_quantile(values, p) for p in probs]

@@ -5,12 +5,13 @@ error is bounded by ``rel_error``; it is what the cleansing fences use at scale.
 
 ``exact_quantiles`` returns the smallest value v with at least p*n values <= v
 (an actual value, never interpolated).  It never sorts or collects the column:
-each pass buckets the values between the current bounds into a fixed number of
-equal-width buckets with one partial aggregation (at most ``buckets`` rows reach
-the driver), keeps the bucket that holds the wanted rank, and narrows the
-bounds to that bucket's own min and max.  When few enough values remain, they
-are gathered as (value, count) pairs.  Passes are few in practice (two or three
-for doubles), and every pass is a scan plus a tiny shuffle.
+a quantile sketch first brackets each wanted rank, and one pass gathers the
+(value, count) pairs inside the bracket (bounded in number).  Should the
+bracket be too wide or miss, each further pass buckets the values between the
+current bounds into a fixed number of equal-width buckets with one partial
+aggregation (at most ``buckets`` rows reach the Spark driver), keeps the
+bucket that holds the wanted rank and narrows the bounds to that bucket's own
+min and max.  Every pass is a scan plus a tiny shuffle.
 """
 
 from __future__ import annotations
@@ -65,14 +66,51 @@ def _bucket_expr(v: Column, lo, hi, buckets: int, integral: bool) -> Column:
     return F.least(b.cast("int"), F.lit(buckets - 1))
 
 
+# Accuracy of the sketch used to bracket exact ranks (rank error n / accuracy).
+BRACKET_ACCURACY = 10000
+
+
 def exact_quantiles(df: DataFrame, column: str, probs: list[float],
                     buckets: int = 4096) -> list:
     """Exact lower quantiles of ``column`` (None for each p if it has no values)."""
-    values, integral = _value_column(df, column)
-    n, lo, hi = values.agg(F.count(F.lit(1)), F.min("v"), F.max("v")).first()
-    if not n:
-        return [None] * len(probs)
-    return _select(values, integral, lo, hi, n, [target_rank(p, n) for p in probs], buckets)
+    return exact_quantiles_many(df, {column: probs}, buckets)[column]
+
+
+def exact_quantiles_many(df: DataFrame, requests: dict[str, list[float]],
+                         buckets: int = 4096) -> dict[str, list]:
+    """Exact lower quantiles of several columns, sharing passes.
+
+    One aggregation gives every column's count, extremes and a sketch bracket
+    around each wanted rank; then each column needs one more pass that gathers
+    the values inside its brackets, unless a bracket is too wide or the sketch
+    missed, in which case bucketed refinement takes over.
+    """
+    cols = list(requests)
+    fracs = {c: sorted({min(1.0, max(0.0, p + d)) for p in requests[c]
+                        for d in (-2.0 / BRACKET_ACCURACY, 2.0 / BRACKET_ACCURACY)}) for c in cols}
+    aggs = []
+    for i, c in enumerate(cols):
+        v = _valid_value(df, c)
+        aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
+                 F.percentile_approx(v, fracs[c], BRACKET_ACCURACY).alias(f"q{i}")]
+    row = df.agg(*aggs).first()
+    out = {}
+    for i, c in enumerate(cols):
+        n, lo, hi = row[f"n{i}"], row[f"lo{i}"], row[f"hi{i}"]
+        if not n:
+            out[c] = [None] * len(requests[c])
+            continue
+        sketch = dict(zip(fracs[c], row[f"q{i}"]))
+        searches = []
+        for p in requests[c]:
+            r = target_rank(p, n)
+            b_lo = sketch[min(1.0, max(0.0, p - 2.0 / BRACKET_ACCURACY))]
+            b_hi = sketch[min(1.0, max(0.0, p + 2.0 / BRACKET_ACCURACY))]
+            searches.append(_Search(rank=r, below=-1, lo=b_lo, hi=b_hi, count=-1))
+        values, integral = _value_column(df, c)
+        _bracket(values, searches, lo, hi, n)
+        out[c] = _run(values, integral, searches, buckets)
+    return out
 
 
 def kth_smallest(df: DataFrame, column: str, ranks: list[int], buckets: int = 4096) -> list:
@@ -81,15 +119,54 @@ def kth_smallest(df: DataFrame, column: str, ranks: list[int], buckets: int = 40
     n, lo, hi = values.agg(F.count(F.lit(1)), F.min("v"), F.max("v")).first()
     if not n:
         return [None] * len(ranks)
-    return _select(values, integral, lo, hi, n, [min(max(1, r), n) for r in ranks], buckets)
+    searches = [_Search(rank=min(max(1, r), n), below=0, lo=lo, hi=hi, count=n) for r in ranks]
+    return _run(values, integral, searches, buckets)
+
+
+def _valid_value(df: DataFrame, column: str) -> Column:
+    dt = df.schema[column].dataType
+    v = F.col(column)
+    if isinstance(dt, (T.DoubleType, T.FloatType)):
+        v = F.when(~F.isnan(v), v)
+    return v
 
 
-def _select(values: DataFrame, integral: bool, lo, hi, n: int, ranks: list[int],
-            buckets: int) -> list:
-    searches = [_Search(rank=r, below=0, lo=lo, hi=hi, count=n) for r in ranks]
+def _bracket(values: DataFrame, searches: list[_Search], lo, hi, n: int) -> None:
+    """Count values below each bracket and gather those inside it (at most
+    LOCAL_FINISH_LIMIT per bracket); settle searches whose rank lies inside."""
+    v = F.col("v")
+    tagged = F.array_compact(F.array(*[
+        F.when(v <= F.lit(s.hi), F.struct(F.lit(i).alias("i"),
+                                          F.when(v >= F.lit(s.lo), v).alias("x")))
+        for i, s in enumerate(searches)]))
+    cap = (LOCAL_FINISH_LIMIT + 1) * len(searches)
+    rows = (values.select(F.explode(tagged).alias("t")).groupBy("t.i", "t.x")
+            .agg(F.count(F.lit(1)).alias("c")).limit(cap + 1).collect())
+    per: dict[int, list] = {}
+    for r in rows:
+        per.setdefault(r["i"], []).append((r["x"], r["c"]))
+    complete = len(rows) <= cap
+    for i, s in enumerate(searches):
+        items = per.get(i, [])
+        below = sum(c for x, c in items if x is None)
+        inside = sorted((x, c) for x, c in items if x is not None)
+        count_in = sum(c for _, c in inside)
+        if complete and below < s.rank <= below + count_in:
+            seen = below
+            for x, c in inside:
+                seen += c
+                if seen >= s.rank:
+                    s.result, s.done = x, True
+                    break
+        else:
+            # The sketch missed or the bracket was too wide: search everything.
+            s.below, s.lo, s.hi, s.count = 0, lo, hi, n
+
+
+def _run(values: DataFrame, integral: bool, searches: list[_Search], buckets: int) -> list:
     for s in searches:
-        if lo == hi:
-            s.result, s.done = lo, True
+        if not s.done and s.lo == s.hi:
+            s.result, s.done = s.lo, True
     for _ in range(64):
         open_ = [i for i, s in enumerate(searches) if not s.done]
         if not open_:

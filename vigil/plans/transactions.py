@@ -10,7 +10,7 @@ from vigil.operators import cleanse as cl
 from vigil.operators import profile as pr
 from vigil.operators import sampling as sm
 from vigil.operators.features import assemble_array
-from vigil.operators.quantiles import approx_quantiles, exact_quantiles, quantile_table
+from vigil.operators.quantiles import approx_quantiles, exact_quantiles_many, quantile_table
 from vigil.schemas import FRAUD_FEATURES, MESSAGE_COLUMNS, SOURCE_FILE, TRANSACTION_COLUMNS
 from vigil.session import scratch_path
 from vigil.sources.snapshots import new_run_id, read_snapshot, write_snapshot
@@ -119,9 +119,10 @@ def approx_transaction_quartiles(spark: SparkSession, data_dir: str,
 def exact_transaction_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact Q1, Q3 and upper fence of the four fenced columns."""
     raw = raw_transactions(spark, data_dir)
+    found = exact_quantiles_many(raw, {c: [0.25, 0.75] for c in QUARTILE_COLUMNS})
     rows = []
     for c in QUARTILE_COLUMNS:
-        q1, q3 = exact_quantiles(raw, c, [0.25, 0.75])
+        q1, q3 = found[c]
         fence = None if q1 is None else float(q3) + cl.IQR_K * (float(q3) - float(q1))
         rows.append((c, q1, q3, fence))
     return quantile_table(spark, rows, ["q1", "q3", "fence"])
