@@ -121,10 +121,19 @@ def filter_zscore(df: DataFrame, columns: list[str] = CHURN_NUMERIC,
 
 @dataclass
 class CleanseResult:
-    """Output of a cleansing job: the clean rows and the per-step audit."""
+    """Output of a cleansing job: the clean rows and the per-step audit.
+
+    ``clean`` reads a persisted table of distinct rows; call :meth:`release`
+    once it has been written or is no longer needed.
+    """
     clean: DataFrame
     audit: DataFrame
     fences: list[dict]
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 _AUDIT_SCHEMA = T.StructType([
@@ -190,7 +199,7 @@ def cleanse_transactions(raw: DataFrame, outlier_columns: list[str] = TRANSACTIO
              [a[c] or 0 for c in outlier_columns]
     audit = _audit_frame(spark, steps, counts, raw_rows, stats, with_fences=True)
     return CleanseResult(survivors.drop(COPIES), audit,
-                         [{"column": c, **stats[c]} for c in outlier_columns])
+                         [{"column": c, **stats[c]} for c in outlier_columns], distinct)
 
 
 def cleanse_customers(raw: DataFrame, numeric: list[str] = CHURN_NUMERIC,
@@ -220,4 +229,4 @@ def cleanse_customers(raw: DataFrame, numeric: list[str] = CHURN_NUMERIC,
     steps = ["input", "missing", "duplicates", "zscore"]
     counts = [0, raw_rows - n_complete, n_complete - n_distinct, n_distinct - n_kept]
     audit = _audit_frame(spark, steps, counts, raw_rows, {}, with_fences=False)
-    return CleanseResult(kept.drop(COPIES), audit, [])
+    return CleanseResult(kept.drop(COPIES), audit, [], grouped)

@@ -116,10 +116,18 @@ def exact_quantiles_many(df: DataFrame, requests: dict[str, list[float]],
 def kth_smallest(df: DataFrame, column: str, ranks: list[int], buckets: int = 4096) -> list:
     """The values at 1-based ``ranks`` in ascending order of ``column``."""
     values, integral = _value_column(df, column)
-    n, lo, hi = values.agg(F.count(F.lit(1)), F.min("v"), F.max("v")).first()
+    n = values.count()
     if not n:
         return [None] * len(ranks)
-    searches = [_Search(rank=min(max(1, r), n), below=0, lo=lo, hi=hi, count=n) for r in ranks]
+    ranks = [min(max(1, r), n) for r in ranks]
+    margin = 2.0 / BRACKET_ACCURACY
+    fracs = sorted({min(1.0, max(0.0, r / n + d)) for r in ranks for d in (-margin, margin)})
+    row = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"),
+                     F.percentile_approx("v", fracs, BRACKET_ACCURACY).alias("q")).first()
+    sketch = dict(zip(fracs, row["q"]))
+    searches = [_Search(rank=r, below=-1, lo=sketch[min(1.0, max(0.0, r / n - margin))],
+                        hi=sketch[min(1.0, max(0.0, r / n + margin))], count=-1) for r in ranks]
+    _bracket(values, searches, row["lo"], row["hi"], n)
     return _run(values, integral, searches, buckets)
 
 

@@ -60,7 +60,9 @@ def cleansed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleanse the training extracts and write the result as one Parquet
     table (replacing a previous one); returns the written table."""
     path = scratch_path(spark, "cleansed_customers")
-    write_parquet(run_cleanse(spark, data_dir).clean, path, mode="overwrite")
+    result = run_cleanse(spark, data_dir)
+    write_parquet(result.clean, path, mode="overwrite")
+    result.release()
     return spark.read.parquet(path)
 
 
@@ -69,7 +71,9 @@ def cleanse_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_cleansing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_cleanse(spark, data_dir).audit
+    result = run_cleanse(spark, data_dir)
+    result.release()
+    return result.audit
 
 
 def zscore_filter_customers(spark: SparkSession, data_dir: str) -> DataFrame:

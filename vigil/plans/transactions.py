@@ -41,12 +41,15 @@ def cleanse_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "cleansed_transactions")
     run_id = new_run_id()
     write_snapshot(result.clean, root, run_id)
+    result.release()
     return read_snapshot(spark, root, run_id).drop("run_id")
 
 
 def transaction_cleansing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed by each cleansing step, with each fence's exact quartiles."""
-    return run_cleanse(spark, data_dir).audit
+    result = run_cleanse(spark, data_dir)
+    result.release()
+    return result.audit
 
 
 def cleansed_snapshot_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +57,11 @@ def cleansed_snapshot_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     again, and read back run r2."""
     raw = raw_transactions(spark, data_dir)
     root = scratch_path(spark, "cleansed_runs")
-    write_snapshot(cl.cleanse_transactions(raw, rel_error=0.0).clean, root, "r1")
     early = raw.where(F.col(SOURCE_FILE) <= F.lit("2023-06-30.csv"))
-    write_snapshot(cl.cleanse_transactions(early, rel_error=0.0).clean, root, "r2")
-    write_snapshot(cl.cleanse_transactions(raw, rel_error=0.0).clean, root, "r1")
+    for run_id, rows in (("r1", raw), ("r2", early), ("r1", raw)):
+        result = cl.cleanse_transactions(rows, rel_error=0.0)
+        write_snapshot(result.clean, root, run_id)
+        result.release()
     return read_snapshot(spark, root, "r2").select(*TRANSACTION_COLUMNS, "run_id")
 
 
