@@ -257,3 +257,11 @@ def test_exact_quantiles_fallback_refinement(spark, monkeypatch):
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(5)
     probs = [0.1, 0.25, 0.75, 0.9]
     assert qt.exact_quantiles(df, "x", probs, buckets=8) == [lower_quantile(values, p) for p in probs]
+
+
+def test_removal_audit_charges_first_failing_rule(spark):
+    df = spark.createDataFrame([(1, "a"), (None, "b"), (3, None), (None, None), (5, "e")],
+                               "x int, s string")
+    audit = {r["step"]: (r["rows_in"], r["removed"], r["rows_out"]) for r in cl.removal_audit(
+        df, [("x_present", F.col("x").isNotNull()), ("s_present", F.col("s").isNotNull())]).collect()}
+    assert audit == {"input": (5, 0, 5), "x_present": (5, 2, 3), "s_present": (3, 1, 2)}

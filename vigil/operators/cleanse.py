@@ -119,6 +119,24 @@ def filter_zscore(df: DataFrame, columns: list[str] = CHURN_NUMERIC,
     return zscore_keep(drop_missing(df, columns), columns, limit)
 
 
+def removal_audit(df: DataFrame, steps: list[tuple[str, "Column"]]) -> DataFrame:
+    """Rows removed by each of an ordered list of row rules, in one pass.
+
+    ``steps`` pairs a name with the condition a row must meet to survive that
+    rule.  Each row is charged to the first rule it fails; one aggregation
+    counts all rules, instead of one count per step.
+    """
+    spark = df.sparkSession
+    passed, aggs = F.lit(True), [F.count(F.lit(1)).alias("_n")]
+    for i, (_, keep) in enumerate(steps):
+        aggs.append(F.count_if(passed & ~F.coalesce(keep, F.lit(False))).alias(f"_s{i}"))
+        passed = passed & F.coalesce(keep, F.lit(False))
+    row = df.agg(*aggs).first()
+    names = ["input"] + [name for name, _ in steps]
+    counts = [0] + [row[f"_s{i}"] for i in range(len(steps))]
+    return _audit_frame(spark, names, counts, row["_n"], {}, with_fences=False)
+
+
 @dataclass
 class CleanseResult:
     """Output of a cleansing job: the clean rows and the per-step audit.

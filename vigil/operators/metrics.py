@@ -44,6 +44,12 @@ def confusion_counts(label: Column, prediction: Column, weight: Column | None =
             s(pos & ~pred).alias("fn"), s(~pos & ~pred).alias("tn")]
 
 
+def false_negatives(scored: DataFrame, label: str = "tx_fraud",
+                    prediction: str = "prediction") -> DataFrame:
+    """Rows of fraud (label 1) that the model predicted as genuine (0.0)."""
+    return scored.where((F.col(label) == 1) & (F.col(prediction) == 0.0))
+
+
 def counted(scored: DataFrame, label: str = "tx_fraud", prediction: str = "prediction") -> DataFrame:
     """Rows that can be counted: both label and prediction present."""
     return scored.where(F.col(label).isNotNull() & F.col(prediction).isNotNull())
@@ -52,11 +58,12 @@ def counted(scored: DataFrame, label: str = "tx_fraud", prediction: str = "predi
 def confusion_matrix(scored: DataFrame, by: list[str] = (), label: str = "tx_fraud",
                      prediction: str = "prediction", with_skipped: bool = False) -> DataFrame:
     """tp, fp, fn, tn per group; ``skipped`` counts rows lacking label or prediction."""
+    if not with_skipped:
+        return scored.groupBy(*by).agg(*confusion_counts(F.col(label), F.col(prediction)))
     ok = F.col(label).isNotNull() & F.col(prediction).isNotNull()
     aggs = confusion_counts(F.when(ok, F.col(label)), F.when(ok, F.col(prediction)),
                             F.when(ok, F.lit(1)).otherwise(0))
-    if with_skipped:
-        aggs.append(F.count_if(~ok).cast("long").alias("skipped"))
+    aggs.append(F.count_if(~ok).cast("long").alias("skipped"))
     return scored.groupBy(*by).agg(*aggs)
 
 

@@ -52,8 +52,7 @@ def roc_auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def false_negative_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = eval_predictions(spark, data_dir)
-    return df.where((F.col("tx_fraud") == 1) & (F.col("prediction") == 0.0))
+    return mt.false_negatives(eval_predictions(spark, data_dir))
 
 
 def monthly_error_rate_kpis(spark: SparkSession, data_dir: str,

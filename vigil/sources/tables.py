@@ -28,3 +28,9 @@ def read_parquet(spark: SparkSession, path: str | list[str],
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write Parquet; fails if ``path`` exists unless ``mode='overwrite'``."""
     df.write.mode(mode).parquet(path)
+
+
+def from_records(spark: SparkSession, rows, schema: T.StructType | str | None = None) -> DataFrame:
+    """A table from literal rows (tuples or dicts) or a pandas frame, with an
+    explicit schema so types do not depend on the values given."""
+    return spark.createDataFrame(rows, schema)
