@@ -26,3 +26,7 @@ def test_prediction_counters(spark, sf_dir, duck):
         "SELECT model, count(*), count(*) FILTER (WHERE prediction = 0.0) "
         "FROM eval_predictions GROUP BY model").fetchall()}
     assert got == want
+
+
+def test_message_quality_report(spark, sf_dir, duck):
+    assert_same_rows(ms.message_quality_report(spark, sf_dir), duck.sql(ms.MESSAGE_QUALITY_REPORT_SQL))

@@ -74,3 +74,7 @@ def test_publish_round_trip(spark, sf_dir):
         assert amount is None or isinstance(amount, (int, float))
         if isinstance(amount, float) and math.isnan(amount):
             assert "NaN" in r["value"] and '"NaN"' not in r["value"]
+
+
+def test_late_arrival_profile(spark, sf_dir, duck):
+    assert_same_rows(tx.late_arrival_profile(spark, sf_dir), duck.sql(tx.LATE_ARRIVAL_PROFILE_SQL))

@@ -61,6 +61,34 @@ def prediction_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/totals")
 
 
+# Messages later than this after their event time count as late.
+LATE_AFTER_SECONDS = 600
+
+
+def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: messages, redeliveries (repeats of an earlier
+    key and value), unreadable values (not one JSON object), incomplete
+    messages (readable, some field missing) and late messages (appended more
+    than ten minutes after their event time).  Grouping by message content
+    and by partition are both partial aggregations."""
+    messages = messages_table(spark, data_dir)
+    repeats = messages.groupBy("msg_partition", "key", "value").agg(F.count(F.lit(1)).alias("_n")) \
+        .groupBy("msg_partition").agg(F.sum(F.col("_n") - 1).alias("redelivered"))
+    decoded = decode_messages(messages, keep=["msg_partition", "msg_ts", "value"])
+    all_null = ~F.greatest(*[F.col(c).isNotNull() for c in MESSAGE_COLUMNS])
+    some_null = F.greatest(*[F.col(c).isNull() for c in MESSAGE_COLUMNS])
+    event = F.try_to_timestamp(F.col("tx_datetime"))
+    lag = F.unix_micros(F.col("msg_ts")) - F.unix_micros(event)
+    stats = decoded.groupBy("msg_partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(all_null).alias("unreadable"),
+        F.count_if(some_null & ~all_null).alias("incomplete"),
+        F.count_if(lag > LATE_AFTER_SECONDS * 1_000_000).alias("late"))
+    return stats.join(repeats, "msg_partition").select(
+        "msg_partition", "messages", F.col("redelivered").cast("long"), "unreadable", "incomplete",
+        "late")
+
+
 # Reference SQL (DuckDB dialect) over the view ``tx_messages``.  A field is
 # kept only when its JSON token has the declared kind and the value is one
 # JSON object.
@@ -116,3 +144,17 @@ SELECT msg_partition, msg_offset, 'cleared', counter FROM (
   SELECT *, lag(counter) OVER (ORDER BY msg_ts, msg_partition, msg_offset) AS prev FROM c)
 WHERE r = 1 AND prev > 5
 """
+
+MESSAGE_QUALITY_REPORT_SQL = f"""
+WITH d AS ({_decode_sql(["msg_partition", "msg_ts"])}),
+r AS (SELECT msg_partition, sum(n - 1) AS redelivered
+      FROM (SELECT msg_partition, key, value, count(*) AS n FROM tx_messages GROUP BY ALL)
+      GROUP BY msg_partition)
+SELECT d.msg_partition, count(*) AS messages, any_value(r.redelivered)::BIGINT AS redelivered,
+       count(*) FILTER (WHERE {" AND ".join(f"{c} IS NULL" for c in MESSAGE_COLUMNS)}) AS unreadable,
+       count(*) FILTER (WHERE ({" OR ".join(f"{c} IS NULL" for c in MESSAGE_COLUMNS)})
+                        AND NOT ({" AND ".join(f"{c} IS NULL" for c in MESSAGE_COLUMNS)})) AS incomplete,
+       count(*) FILTER (WHERE epoch(msg_ts) - epoch(TRY_CAST(tx_datetime AS TIMESTAMP))
+                        > {LATE_AFTER_SECONDS}) AS late
+FROM d JOIN r ON d.msg_partition = r.msg_partition GROUP BY d.msg_partition
+"""

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from vigil.functions.jsonio import encode_json
+from vigil.functions.predicates import datetime_shape_ok
 from vigil.operators import cleanse as cl
 from vigil.operators import profile as pr
 from vigil.operators import sampling as sm
@@ -308,3 +310,35 @@ PROFILE_RAW_TRANSACTIONS_SQL = " UNION ALL ".join(
         ("tx_amount", "double", " OR isnan(tx_amount)"), ("tx_time_seconds", "int", ""),
         ("tx_time_days", "int", ""), ("tx_fraud", "int", ""), ("tx_fraud_scenario", "int", ""),
         ("source_file", "string", " OR source_file = ''")]))
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the event transactions land in a daily file.
+
+    Over rows with a well-formed time and a dated file name: days_late (file
+    date minus event date), the rows and fraud rows with that delay, and the
+    share of all such rows.  It tells how far back an incremental cleansing
+    must look to catch late files.
+    """
+    raw = raw_transactions(spark, data_dir)
+    event_day = F.try_to_date(F.substring("tx_datetime", 1, 10), "yyyy-MM-dd")
+    file_day = F.try_to_date(F.substring(SOURCE_FILE, 1, 10), "yyyy-MM-dd")
+    dated = raw.where(datetime_shape_ok("tx_datetime")).select(
+        F.datediff(file_day, event_day).alias("days_late"), "tx_fraud") \
+        .where(F.col("days_late").isNotNull())
+    counts = dated.groupBy("days_late").agg(F.count(F.lit(1)).alias("rows"),
+                                            F.count_if(F.col("tx_fraud") == 1).alias("fraud_rows"))
+    # One row per distinct delay: the total spans only those few rows.
+    total = F.sum("rows").over(Window.partitionBy())
+    return counts.select(F.col("days_late").cast("int"), "rows", "fraud_rows",
+                         (F.col("rows") / total).alias("share"))
+
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+SELECT days_late, rows, fraud_rows, rows / sum(rows) OVER () AS share FROM (
+  SELECT date_diff('day', try_strptime(substr(tx_datetime, 1, 10), '%Y-%m-%d'),
+                   try_strptime(substr(source_file, 1, 10), '%Y-%m-%d'))::INT AS days_late,
+         count(*) AS rows, count(*) FILTER (WHERE tx_fraud = 1) AS fraud_rows
+  FROM transactions_raw WHERE coalesce({_SHAPE}, false) GROUP BY 1)
+WHERE days_late IS NOT NULL
+"""
