@@ -46,20 +46,30 @@ def impute_constant(columns: list[str], value: float = 0.0, suffix: str = IMPUTE
     return SQLTransformer(statement=f"SELECT *, {exprs} FROM __THIS__")
 
 
-def category_modes(df: DataFrame, columns: list[str]) -> dict[str, object]:
-    """Most frequent non-missing value per column; ties go to the smallest
-    value (text order for strings, numeric order for numbers).  NaN counts as
-    missing.  Each column is one grouped count followed by a top-1."""
-    modes = {}
-    for c in columns:
-        dt = df.schema[c].dataType
-        present = F.col(c).isNotNull()
-        if isinstance(dt, (T.DoubleType, T.FloatType)):
-            present = present & ~F.isnan(c)
-        row = (df.where(present).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
-               .orderBy(F.col("_n").desc(), F.col(c).asc()).limit(1).first())
-        modes[c] = (row[c], row["_n"]) if row is not None else (None, 0)
-    return modes
+def _present(df: DataFrame, c: str):
+    x = F.col(c)
+    if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+        return F.when(~F.isnan(x), x)
+    return x
+
+
+def mode_values(df: DataFrame, columns: list[str]) -> dict[str, object]:
+    """Most frequent non-missing value of every column in one aggregation;
+    ties go to the smallest value (text order for strings, numeric order for
+    numbers) and NaN counts as missing.  Meant for categorical columns, whose
+    distinct values are few."""
+    row = df.agg(*[F.mode(_present(df, c), deterministic=True).alias(f"m{i}")
+                   for i, c in enumerate(columns)]).first()
+    return {c: row[f"m{i}"] for i, c in enumerate(columns)}
+
+
+def category_modes(df: DataFrame, columns: list[str]) -> dict[str, tuple]:
+    """(mode, rows holding it) per column: one pass for the modes, one for
+    their counts."""
+    modes = mode_values(df, columns)
+    row = df.agg(*[F.count_if(F.col(c) == F.lit(modes[c])).alias(f"n{i}") if modes[c] is not None
+                   else F.lit(0).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    return {c: (modes[c], row[f"n{i}"]) for i, c in enumerate(columns)}
 
 
 class ModeImputer(Estimator):
@@ -75,10 +85,10 @@ class ModeImputer(Estimator):
         self.suffix = suffix
 
     def _fit(self, dataset: DataFrame) -> SQLTransformer:
-        modes = category_modes(dataset, self.columns)
+        modes = mode_values(dataset, self.columns)
         parts = []
         for c in self.columns:
-            mode = modes[c][0]
+            mode = modes[c]
             dt = dataset.schema[c].dataType
             lit = "NULL" if mode is None else _sql_literal(mode)
             if isinstance(dt, (T.DoubleType, T.FloatType)):
@@ -100,16 +110,15 @@ def one_hot_stages(columns: list[str], style: str = "sorted") -> list:
     the encoder drops).  ``style='frequency'``: values indexed by falling
     frequency and the last slot dropped, the usual k - 1 encoding.
     """
-    stages = []
-    for c in columns:
-        if style == "sorted":
-            idx = StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep",
-                                stringOrderType="alphabetAsc")
-        else:
-            idx = StringIndexer(inputCol=c, outputCol=f"{c}_idx",
-                                stringOrderType="frequencyDesc")
-        stages += [idx, OneHotEncoder(inputCol=f"{c}_idx", outputCol=f"{c}_vec")]
-    return stages
+    # Multi-column stages fit every column in one pass over the data.
+    idx_cols, vec_cols = [f"{c}_idx" for c in columns], [f"{c}_vec" for c in columns]
+    if style == "sorted":
+        idx = StringIndexer(inputCols=list(columns), outputCols=idx_cols, handleInvalid="keep",
+                            stringOrderType="alphabetAsc")
+    else:
+        idx = StringIndexer(inputCols=list(columns), outputCols=idx_cols,
+                            stringOrderType="frequencyDesc")
+    return [idx, OneHotEncoder(inputCols=idx_cols, outputCols=vec_cols)]
 
 
 def index_categories(df: DataFrame, column: str) -> DataFrame:
