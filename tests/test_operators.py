@@ -265,3 +265,13 @@ def test_removal_audit_charges_first_failing_rule(spark):
     audit = {r["step"]: (r["rows_in"], r["removed"], r["rows_out"]) for r in cl.removal_audit(
         df, [("x_present", F.col("x").isNotNull()), ("s_present", F.col("s").isNotNull())]).collect()}
     assert audit == {"input": (5, 0, 5), "x_present": (5, 2, 3), "s_present": (3, 1, 2)}
+
+
+def test_profile_sketch_distinct_counts_are_close(spark):
+    from vigil.operators.profile import column_profile
+    df = spark.range(0, 20000).selectExpr("id", "id % 97 AS m", "cast(id % 5 AS string) AS s")
+    exact = {r["column_name"]: r["distinct_values"] for r in column_profile(df).collect()}
+    approx = {r["column_name"]: r["distinct_values"] for r in column_profile(df, exact=False).collect()}
+    assert exact == {"id": 20000, "m": 97, "s": 5}
+    for c, n in exact.items():
+        assert abs(approx[c] - n) <= 0.05 * n

@@ -68,19 +68,24 @@ def missing_profile(df: DataFrame, empty_strings: bool = True) -> DataFrame:
     return wide.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
 
 
-def column_profile(df: DataFrame, with_types: bool = False) -> DataFrame:
+def column_profile(df: DataFrame, with_types: bool = False, exact: bool = True,
+                   rsd: float = 0.01) -> DataFrame:
     """Per column (``column_no`` from 1): rows and duplicate rows of the table,
     missing values and distinct non-null values (NaN counts as one value).
 
     The raw rows are grouped once by all columns; missing counts are weighted
-    by copies, and distinct counts read the already distinct rows.
+    by copies, and distinct counts read the already distinct rows.  Exact
+    distinct counts of many columns make Spark expand every row once per
+    column before deduplicating; ``exact=False`` uses HyperLogLog sketches with
+    relative error ``rsd`` instead, one pass without the expansion.
     """
     fields = df.schema.fields
     grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
     aggs = [F.sum(COPIES).alias("_rows"), F.count(F.lit(1)).alias("_distinct")]
     for i, f in enumerate(fields):
         aggs.append(F.sum(F.when(value_missing(f, True), F.col(COPIES)).otherwise(0)).alias(f"m{i}"))
-        aggs.append(F.count_distinct(F.col(f.name)).alias(f"d{i}"))
+        aggs.append(F.count_distinct(F.col(f.name)).alias(f"d{i}") if exact
+                    else F.approx_count_distinct(F.col(f.name), rsd).alias(f"d{i}"))
     wide = grouped.agg(*aggs)
     items = []
     for i, f in enumerate(fields):

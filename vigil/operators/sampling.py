@@ -92,16 +92,22 @@ def train_test_split(df: DataFrame, test_size: float, seed: int, key: list[str],
             .unionByName(train.withColumn(column, F.lit("train"))))
 
 
+# Upper bound on the rows one (label, bucket) window sorts when assigning folds.
+ROWS_PER_FOLD_BUCKET = 1_000_000
+
+
 def stratified_folds(df: DataFrame, label: str, k: int, seed: int, key: list[str],
-                     column: str = "fold", buckets: int = 1024) -> DataFrame:
+                     column: str = "fold", buckets: int | None = None) -> DataFrame:
     """Assign folds 0..k-1 so that, within each label, fold sizes differ by at
     most one and the assignment is a random permutation.
 
-    Rows are spread over ``buckets`` hash buckets per label; a row's rank within
-    its label is its rank inside its bucket plus the sizes of the label's
-    earlier buckets (a table of at most labels x buckets rows).  No window ever
-    spans a whole label.
+    Rows are spread over ``buckets`` hash buckets per label (by default enough
+    for about a million rows each); a row's rank within its label is its rank
+    inside its bucket plus the sizes of the label's earlier buckets (a table of
+    at most labels x buckets rows).  No window ever spans a whole label.
     """
+    if buckets is None:
+        buckets = max(64, -(-df.count() // ROWS_PER_FOLD_BUCKET))
     h = row_hash(seed, "folds", *key)
     hashed = df.withColumn(_HASH, h).withColumn("_b", F.pmod(F.col(_HASH), F.lit(buckets)))
     sizes = hashed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
