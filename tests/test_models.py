@@ -17,6 +17,7 @@ from vigil.schemas import FRAUD_FEATURES
 
 
 def toy_transactions(spark, n=600, seed=4):
+    # Transactions made up for the test; fraud follows two simple rules.
     rng = np.random.default_rng(seed)
     rows = []
     for i in range(n):

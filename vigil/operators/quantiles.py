@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Candidate values gathered to the driver in the final step are bounded by this.
+# Candidate values gathered to the Spark driver in the final step are bounded by this.
 LOCAL_FINISH_LIMIT = 50_000
 
 
