@@ -116,3 +116,12 @@ def test_churn_encoding_unseen_and_missing(spark):
     # n, then g slots [A, B], then c slots [0.0, 1.0]; unseen ' b ' is all zeros,
     # missing g takes the mode B, missing c takes the mode 1.0.
     assert out == [[0.0, 0.0, 0.0, 0.0, 1.0], [5.0, 0.0, 1.0, 0.0, 1.0]]
+
+
+def test_positive_f1_handles_folds_without_positives(spark):
+    from vigil.operators.tuning import positive_f1
+    ev = positive_f1("y")
+    none = spark.createDataFrame([(0, 0.0), (0, 0.0)], "y int, prediction double")
+    some = spark.createDataFrame([(1, 1.0), (1, 0.0), (0, 1.0), (0, 0.0)], "y int, prediction double")
+    assert ev.evaluate(none) == 0.0
+    assert abs(ev.evaluate(some) - 0.5) < 1e-12
