@@ -11,10 +11,14 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from vigil.operators.monitor import ALERT_LIMIT
+from vigil.functions.predicates import any_missing
+from vigil.operators.monitor import ALERT_LIMIT, RESET_TERMINAL
+from vigil.schemas import MESSAGE_COLUMNS
+from vigil.streaming.scoring import decode_messages
 
 STATE_SCHEMA = "counter LONG, alert BOOLEAN"
 
@@ -72,3 +76,33 @@ def counter_stream(stream: DataFrame, key_cols: list[str], order_cols: list[str]
 
     return stream.groupBy(*key_cols).applyInPandasWithState(
         update, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def start_counter_stream(messages: DataFrame, fmt: str, options: dict[str, str], checkpoint: str,
+                         by: list[str] | None = None, reset_terminal: int | None = None,
+                         limit: int = ALERT_LIMIT, available_now: bool = True):
+    """Run the monitoring counter over a message stream and write each valid
+    message's counter and alert event to a sink.
+
+    ``by`` keys the counter (empty: one counter for the whole stream, as a
+    single service instance keeps it; ``['msg_partition']`` or
+    ``['terminal_id']`` spread the state over tasks).  Records are ordered by
+    append time, partition and offset within each micro-batch.
+    """
+    order = ["msg_ts", "msg_partition", "msg_offset"]
+    decoded = decode_messages(messages, keep=order)
+    valid = decoded.where(~any_missing(decoded, MESSAGE_COLUMNS))
+    keys = list(by or [])
+    if not keys:
+        valid = valid.withColumn("_counter_key", F.lit(0))
+        keys = ["_counter_key"]
+    terminal = RESET_TERMINAL if reset_terminal is None else reset_terminal
+    valid = valid.withColumn("_is_reset", F.col("terminal_id") == F.lit(terminal))
+    carry = [c for c in ["msg_partition", "msg_offset", "terminal_id"] if c not in keys]
+    counted = counter_stream(valid, keys, order, "_is_reset", carry, limit)
+    out = counted.drop("_counter_key") if "_counter_key" in counted.columns else counted
+    writer = (out.writeStream.format(fmt).options(**options)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
