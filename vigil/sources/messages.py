@@ -9,7 +9,6 @@ about a particular broker or credential is built in.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MESSAGE_FILE_SCHEMA = T.StructType([

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vigil.functions.jsonio import decode_json, encode_json
 from vigil.functions.predicates import any_missing
