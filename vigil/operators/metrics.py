@@ -175,13 +175,15 @@ def bootstrap_metrics(scored: DataFrame, by: list[str], id_col: str, replicates:
     most groups x replicates x 4 counts to the shuffle.
     """
     rows = scored.where(F.col(label).isNotNull()).select(*by, id_col, label, prediction)
-    # Identical rows share their weights: collapse them first.
-    rows = rows.groupBy(*by, id_col, label, prediction).agg(F.count(F.lit(1)).alias("_copies"))
-    # The expansion multiplies rows by the replicate count: spread the collapsed
-    # rows over a fixed number of partitions so adaptive execution does not fold
-    # a small input into one task.
-    parts = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    rows = rows.repartition(max(parts, scored.sparkSession.sparkContext.defaultParallelism), id_col)
+    # One shuffle by id, with a fixed partition count so adaptive execution
+    # does not fold a small input into one task before the 100-fold expansion;
+    # it also satisfies the grouping below, which collapses identical rows
+    # (they share their weights) without a second shuffle.
+    spark = scored.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
+                spark.sparkContext.defaultParallelism)
+    rows = rows.repartition(parts, id_col) \
+        .groupBy(*by, id_col, label, prediction).agg(F.count(F.lit(1)).alias("_copies"))
     expanded = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1)))
                            .alias("replicate"))
     drawn = expanded.withColumn("_u", md5_uniform(F.lit(str(seed)), F.col("replicate"), F.col(id_col)))
