@@ -275,3 +275,16 @@ def test_profile_sketch_distinct_counts_are_close(spark):
     assert exact == {"id": 20000, "m": 97, "s": 5}
     for c, n in exact.items():
         assert abs(approx[c] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("limit", [50_000, 3])
+def test_kth_smallest_counts_values_below(spark, monkeypatch, limit):
+    monkeypatch.setattr(qt, "LOCAL_FINISH_LIMIT", limit)
+    rng = random.Random(21)
+    values = [rng.randint(-20, 20) for _ in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "x long").repartition(3)
+    ranks = [1, 2, 137, 250, 499, 500]
+    got = qt.kth_smallest_with_counts(df, "x", ranks, buckets=4)
+    ordered = sorted(values)
+    for r, (v, less) in zip(ranks, got):
+        assert v == ordered[r - 1] and less == sum(1 for x in values if x < v)

@@ -53,6 +53,7 @@ class _Search:
     count: int       # values within [lo, hi]
     result: object = None
     done: bool = False
+    less: int = -1   # values strictly below the result, once found
 
 
 def _bucket_expr(v: Column, lo, hi, buckets: int, integral: bool) -> Column:
@@ -113,12 +114,21 @@ def exact_quantiles_many(df: DataFrame, requests: dict[str, list[float]],
     return out
 
 
-def kth_smallest(df: DataFrame, column: str, ranks: list[int], buckets: int = 4096) -> list:
+def kth_smallest(df: DataFrame, column: str, ranks: list[int], buckets: int = 4096,
+                 n: int | None = None) -> list:
     """The values at 1-based ``ranks`` in ascending order of ``column``."""
+    return [v for v, _ in kth_smallest_with_counts(df, column, ranks, buckets, n)]
+
+
+def kth_smallest_with_counts(df: DataFrame, column: str, ranks: list[int], buckets: int = 4096,
+                             n: int | None = None) -> list[tuple]:
+    """(value, number of values strictly below it) at each 1-based rank.
+    ``n``, the count of non-null values, may be passed when already known."""
     values, integral = _value_column(df, column)
-    n = values.count()
+    if n is None:
+        n = values.count()
     if not n:
-        return [None] * len(ranks)
+        return [(None, 0)] * len(ranks)
     ranks = [min(max(1, r), n) for r in ranks]
     margin = 2.0 / BRACKET_ACCURACY
     fracs = sorted({min(1.0, max(0.0, r / n + d)) for r in ranks for d in (-margin, margin)})
@@ -128,7 +138,8 @@ def kth_smallest(df: DataFrame, column: str, ranks: list[int], buckets: int = 40
     searches = [_Search(rank=r, below=-1, lo=sketch[min(1.0, max(0.0, r / n - margin))],
                         hi=sketch[min(1.0, max(0.0, r / n + margin))], count=-1) for r in ranks]
     _bracket(values, searches, row["lo"], row["hi"], n)
-    return _run(values, integral, searches, buckets)
+    _run(values, integral, searches, buckets)
+    return [(s.result, s.less) for s in searches]
 
 
 def _valid_value(df: DataFrame, column: str) -> Column:
@@ -162,10 +173,10 @@ def _bracket(values: DataFrame, searches: list[_Search], lo, hi, n: int) -> None
         if complete and below < s.rank <= below + count_in:
             seen = below
             for x, c in inside:
-                seen += c
-                if seen >= s.rank:
-                    s.result, s.done = x, True
+                if seen + c >= s.rank:
+                    s.result, s.done, s.less = x, True, seen
                     break
+                seen += c
         else:
             # The sketch missed or the bracket was too wide: search everything.
             s.below, s.lo, s.hi, s.count = 0, lo, hi, n
@@ -173,8 +184,8 @@ def _bracket(values: DataFrame, searches: list[_Search], lo, hi, n: int) -> None
 
 def _run(values: DataFrame, integral: bool, searches: list[_Search], buckets: int) -> list:
     for s in searches:
-        if not s.done and s.lo == s.hi:
-            s.result, s.done = s.lo, True
+        if not s.done and s.lo == s.hi and s.below >= 0:
+            s.result, s.done, s.less = s.lo, True, s.below
     for _ in range(64):
         open_ = [i for i, s in enumerate(searches) if not s.done]
         if not open_:
@@ -210,7 +221,7 @@ def _refine(values: DataFrame, searches: list[_Search], idx: list[int],
             if seen + r["c"] >= s.rank:
                 s.below, s.lo, s.hi, s.count = seen, r["mn"], r["mx"], r["c"]
                 if s.lo == s.hi:
-                    s.result, s.done = s.lo, True
+                    s.result, s.done, s.less = s.lo, True, seen
                 break
             seen += r["c"]
 
@@ -229,10 +240,10 @@ def _finish_locally(values: DataFrame, searches: list[_Search], idx: list[int])
         for value, c in pairs:
             if value < s.lo or value > s.hi:
                 continue
-            seen += c
-            if seen >= s.rank:
-                s.result, s.done = value, True
+            if seen + c >= s.rank:
+                s.result, s.done, s.less = value, True, seen
                 break
+            seen += c
 
 
 def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float],

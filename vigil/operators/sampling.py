@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 from vigil.functions.hashing import md5_uniform, poisson_weight, row_hash
 from vigil.operators.joins import join_small
-from vigil.operators.quantiles import kth_smallest
+from vigil.operators.quantiles import kth_smallest_with_counts
 
 ROW_KEY = "_row_key"
 _HASH = "_h"
@@ -49,22 +49,21 @@ def round_half_up(x: Fraction) -> int:
     return math.floor(x + Fraction(1, 2))
 
 
-def _take_smallest(df: DataFrame, k: int, seed: int, salt: str, key: list[str]
+def _take_smallest(df: DataFrame, k: int, n: int, seed: int, salt: str, key: list[str]
                    ) -> tuple[DataFrame, DataFrame]:
-    """Split ``df`` into (the k rows with smallest hash, the rest).
+    """Split ``df`` (``n`` rows) into (the k rows with smallest hash, the rest).
 
     Ties at the k-th hash (only possible between rows with equal keys) are
     broken by the key itself within that tiny set.
     """
     hashed = df.withColumn(_HASH, row_hash(seed, salt, *key))
-    n = df.count() if k > 0 else 0
     if k <= 0:
         return hashed.where(F.lit(False)).drop(_HASH), hashed.drop(_HASH)
     if k >= n:
         return hashed.drop(_HASH), hashed.where(F.lit(False)).drop(_HASH)
-    (t,) = kth_smallest(hashed, _HASH, [k])
+    ((t, less),) = kth_smallest_with_counts(hashed, _HASH, [k], n=n)
     below = hashed.where(F.col(_HASH) < F.lit(t))
-    need = k - below.count()
+    need = k - less
     ties = hashed.where(F.col(_HASH) == F.lit(t)).withColumn(
         "_tie", F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in key])))
     chosen = below.drop(_HASH).unionByName(ties.where(F.col("_tie") <= need).drop(_HASH, "_tie"))
@@ -77,7 +76,7 @@ def sample_exact(df: DataFrame, fraction: float, seed: int, key: list[str]) -> D
     """Exactly round(fraction * n) rows (halves up), uniformly without replacement."""
     n = df.count()
     k = round_half_up(Fraction(str(fraction)) * n)
-    chosen, _ = _take_smallest(df, k, seed, "exact", key)
+    chosen, _ = _take_smallest(df, k, n, seed, "exact", key)
     return chosen
 
 
@@ -87,7 +86,7 @@ def train_test_split(df: DataFrame, test_size: float, seed: int, key: list[str],
     rows chosen uniformly at random, else 'train'."""
     n = df.count()
     k = math.ceil(Fraction(str(test_size)) * n)
-    test, train = _take_smallest(df, k, seed, "split", key)
+    test, train = _take_smallest(df, k, n, seed, "split", key)
     return (test.withColumn(column, F.lit("test"))
             .unionByName(train.withColumn(column, F.lit("train"))))
 
