@@ -1,7 +1,9 @@
 """Repeatable sampling, splitting, folding and bootstrap weights.
 
 Every draw is a hash of the seed, an operator salt and a row key, so results
-do not depend on partitioning or on the order rows arrive in.  Exact-size
+do not depend on partitioning or on the order rows arrive in.  The key should
+identify rows (a file position, or all columns of a deduplicated table): rows
+sharing a key share their draw, and only such rows can tie at a cut.  Exact-size
 samples pick the k rows with the smallest hashes; the k-th hash is found by
 distributed selection (see :mod:`vigil.operators.quantiles`), so no step sorts
 the table or gathers it in one task.
