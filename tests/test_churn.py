@@ -19,6 +19,7 @@ CASES = [
     ("profile_raw_customers", ch.PROFILE_RAW_CUSTOMERS_SQL),
     ("category_modes", ch.CATEGORY_MODES_SQL),
     ("validate_churn_requests", ch.VALIDATE_CHURN_REQUESTS_SQL),
+    ("churn_feature_matrix", ch.CHURN_FEATURE_MATRIX_SQL),
 ]
 
 

@@ -326,3 +326,32 @@ FROM (SELECT request_id, {", ".join(f"{e} AS {d}" for _, d, e in _TYPED)},
                          lambda x: x IS NOT NULL) AS bad_fields
       FROM churn_requests)
 """
+
+
+def _numeric_slot(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR isnan({c}::DOUBLE) THEN 0.0 ELSE {c}::DOUBLE END"
+
+
+def _category_present(c: str) -> str:
+    return f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in _CUSTOMER_DOUBLES else "")
+
+
+def _category_params(c: str) -> str:
+    present = _category_present(c)
+    return (f"(SELECT list(DISTINCT {c} ORDER BY {c}) FROM z WHERE {present}) AS lv_{c}, "
+            f"(SELECT {c} FROM z WHERE {present} GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)"
+            f" AS md_{c}")
+
+
+def _category_block(c: str) -> str:
+    value = f"CASE WHEN {_category_present(c)} THEN {c} ELSE md_{c} END"
+    return f"list_transform(lv_{c}, lambda lv: (lv = {value})::DOUBLE)"
+
+
+CHURN_FEATURE_MATRIX_SQL = _CHURN_CHAIN + f""",
+p AS (SELECT {", ".join(_category_params(c) for c in CHURN_CATEGORICAL)})
+SELECT CustomerId, source_file,
+       list_concat([{", ".join(_numeric_slot(c) for c in CHURN_NUMERIC)}],
+                   {", ".join(_category_block(c) for c in CHURN_CATEGORICAL)}) AS features
+FROM bank_customers_raw, p
+"""
