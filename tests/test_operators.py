@@ -288,3 +288,16 @@ def test_kth_smallest_counts_values_below(spark, monkeypatch, limit):
     ordered = sorted(values)
     for r, (v, less) in zip(ranks, got):
         assert v == ordered[r - 1] and less == sum(1 for x in values if x < v)
+
+
+def test_exact_quantiles_many_mixed_types(spark):
+    rng = random.Random(17)
+    rows = [(rng.randint(-50, 50), rng.gauss(0, 3), rng.randint(-(2 ** 62), 2 ** 62))
+            for _ in range(1500)] + [(None, float("nan"), None)]
+    df = spark.createDataFrame(rows, "i int, d double, l long").repartition(4)
+    probs = [0.25, 0.5, 0.75]
+    got = qt.exact_quantiles_many(df, {"i": probs, "d": probs, "l": probs})
+    for c, idx in (("i", 0), ("d", 1), ("l", 2)):
+        clean = [r[idx] for r in rows if r[idx] is not None and r[idx] == r[idx]]
+        assert got[c] == [lower_quantile(clean, p) for p in probs]
+    assert all(isinstance(v, int) for v in got["i"] + got["l"])

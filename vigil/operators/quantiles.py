@@ -95,9 +95,9 @@ def exact_quantiles_many(df: DataFrame, requests: dict[str, list[float]],
         aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
                  F.percentile_approx(v, fracs[c], BRACKET_ACCURACY).alias(f"q{i}")]
     row = df.agg(*aggs).first()
-    out = {}
+    out, pending = {}, {}
     for i, c in enumerate(cols):
-        n, lo, hi = row[f"n{i}"], row[f"lo{i}"], row[f"hi{i}"]
+        n = row[f"n{i}"]
         if not n:
             out[c] = [None] * len(requests[c])
             continue
@@ -108,12 +108,46 @@ def exact_quantiles_many(df: DataFrame, requests: dict[str, list[float]],
             b_lo = sketch[min(1.0, max(0.0, p - 2.0 / BRACKET_ACCURACY))]
             b_hi = sketch[min(1.0, max(0.0, p + 2.0 / BRACKET_ACCURACY))]
             searches.append(_Search(rank=r, below=-1, lo=b_lo, hi=b_hi, count=-1))
+        pending[c] = (searches, row[f"lo{i}"], row[f"hi{i}"], n)
+    # Columns whose values are exact as doubles share one gathering pass.
+    shared = [c for c in pending if _exact_as_double(df, c)]
+    if shared:
+        _bracket_columns(df, {c: pending[c] for c in shared})
+    for c, (searches, lo, hi, n) in pending.items():
         values, integral = _value_column(df, c)
-        _bracket(values, searches, lo, hi, n)
-        out[c] = _run(values, integral, searches, buckets)
+        if c not in shared:
+            _bracket(values, searches, lo, hi, n)
+        found = _run(values, integral, searches, buckets)
+        out[c] = [int(v) if integral and v is not None else v for v in found]
     return out
 
 
+def _exact_as_double(df: DataFrame, column: str) -> bool:
+    return isinstance(df.schema[column].dataType,
+                      (T.DoubleType, T.FloatType, T.IntegerType, T.ShortType, T.ByteType))
+
+
+def _bracket_columns(df: DataFrame, pending: dict) -> None:
+    """:func:`_bracket` for several columns in one pass; values travel as
+    doubles, which is exact for the column types admitted here."""
+    items, owners = [], []
+    for c, (searches, _, _, _) in pending.items():
+        v = _valid_value(df, c).cast("double")
+        for s in searches:
+            k = len(owners)
+            owners.append(s)
+            items.append(F.when(v <= F.lit(float(s.hi)), F.struct(
+                F.lit(k).alias("i"), F.when(v >= F.lit(float(s.lo)), v).alias("x"))))
+    cap = (LOCAL_FINISH_LIMIT + 1) * len(owners)
+    rows = (df.select(F.explode(F.array_compact(F.array(*items))).alias("t"))
+            .groupBy("t.i", "t.x").agg(F.count(F.lit(1)).alias("c")).limit(cap + 1).collect())
+    per: dict[int, list] = {}
+    for r in rows:
+        per.setdefault(r["i"], []).append((r["x"], r["c"]))
+    _settle(owners, per, len(rows) <= cap, [(pending[c][1], pending[c][2], pending[c][3])
+                                            for c in pending for _ in pending[c][0]])
+
+
 def kth_smallest(df: DataFrame, column: str, ranks: list[int], buckets: int = 4096,
                  n: int | None = None) -> list:
     """The values at 1-based ``ranks`` in ascending order of ``column``."""
@@ -164,8 +198,14 @@ def _bracket(values: DataFrame, searches: list[_Search], lo, hi, n: int) -> None
     per: dict[int, list] = {}
     for r in rows:
         per.setdefault(r["i"], []).append((r["x"], r["c"]))
-    complete = len(rows) <= cap
+    _settle(searches, per, len(rows) <= cap, [(lo, hi, n)] * len(searches))
+
+
+def _settle(searches: list[_Search], per: dict, complete: bool, ranges: list[tuple]) -> None:
+    """Resolve searches from gathered (value, count) pairs; a search whose
+    rank falls outside its bracket reverts to the full range ``ranges[i]``."""
     for i, s in enumerate(searches):
+        lo, hi, n = ranges[i]
         items = per.get(i, [])
         below = sum(c for x, c in items if x is None)
         inside = sorted((x, c) for x, c in items if x is not None)
