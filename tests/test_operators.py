@@ -237,6 +237,7 @@ def test_staged_csv_binds_by_position(spark, tmp_path):
 
 def test_prefix_read_aligns_columns_by_name(spark, tmp_path):
     from vigil.sources.files import read_csv_prefix
+    # Extracts made up for the test: two layouts of the same columns.
     (tmp_path / "raw_data").mkdir()
     (tmp_path / "raw_data" / "train_a.csv").write_text("id,name,score\n1, Ann ,2.5\n")
     (tmp_path / "raw_data" / "train_b.csv").write_text("name,id\nBo,2\n")
