@@ -11,6 +11,7 @@ CASES = [
     ("decode_transaction_messages", ms.DECODE_TRANSACTION_MESSAGES_SQL),
     ("terminal_reset_counter", ms.TERMINAL_RESET_COUNTER_SQL),
     ("counter_threshold_alerts", ms.COUNTER_THRESHOLD_ALERTS_SQL),
+    ("terminal_counter_by_partition", ms.TERMINAL_COUNTER_BY_PARTITION_SQL),
 ]
 
 

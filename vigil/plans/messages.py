@@ -37,6 +37,17 @@ def counted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return mo.reset_counter(valid, F.col("terminal_id") == mo.RESET_TERMINAL, ARRIVAL_ORDER)
 
 
+def terminal_counter_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitoring counter kept separately for each topic partition, in
+    append-time and offset order within it: the form whose state spreads over
+    as many tasks as the topic has partitions."""
+    decoded = materialize(decode_messages(messages_table(spark, data_dir), keep=ARRIVAL_ORDER))
+    valid = decoded.where(~any_missing(decoded, MESSAGE_COLUMNS))
+    counted = mo.reset_counter(valid, F.col("terminal_id") == mo.RESET_TERMINAL,
+                               ["msg_ts", "msg_offset"], by=["msg_partition"])
+    return counted.select(*MESSAGE_KEYS, "terminal_id", "counter")
+
+
 def terminal_reset_counter(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted_messages(spark, data_dir).select(*MESSAGE_KEYS, "terminal_id", "counter")
 
@@ -158,3 +169,15 @@ SELECT d.msg_partition, count(*) AS messages, any_value(r.redelivered)::BIGINT A
                         > {LATE_AFTER_SECONDS}) AS late
 FROM d JOIN r ON d.msg_partition = r.msg_partition GROUP BY d.msg_partition
 """
+
+TERMINAL_COUNTER_BY_PARTITION_SQL = f"""
+WITH d AS ({_decode_sql(ARRIVAL_ORDER)}),
+v AS (SELECT *, (terminal_id = 13)::INT AS r FROM d
+      WHERE {" AND ".join(f"{c} IS NOT NULL" for c in MESSAGE_COLUMNS)}),
+s AS (SELECT *, sum(r) OVER (PARTITION BY msg_partition ORDER BY msg_ts, msg_offset
+                             ROWS UNBOUNDED PRECEDING) AS seg FROM v)
+SELECT msg_partition, msg_offset, terminal_id,
+       CASE WHEN r = 1 THEN 0 WHEN seg = 0 THEN row_number() OVER w
+            ELSE row_number() OVER w - 1 END AS counter
+FROM s WINDOW w AS (PARTITION BY msg_partition, seg ORDER BY msg_ts, msg_offset)
+"""
