@@ -184,8 +184,8 @@ def cleanse_transactions(raw: DataFrame, outlier_columns: list[str] = TRANSACTIO
     """Duplicates, then time format, then missing values, then upper fences.
 
     ``raw`` must have the nine transaction data columns; others are ignored.
-    The distinct rows (with their multiplicity) are persisted once; the caller
-    owns the returned frames and may ``unpersist`` via ``result.clean``'s plan.
+    The distinct rows (with their multiplicity) are persisted once; call
+    ``release()`` on the result after writing or reading ``clean``.
     """
     spark = raw.sparkSession
     data = raw.select(*TRANSACTION_COLUMNS)
