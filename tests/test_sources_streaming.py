@@ -4,6 +4,7 @@ built in the tests."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from vigil.operators import features as ft
@@ -80,3 +81,48 @@ def test_request_scoring_running_counts(spark, sf_dir, tmp_path):
     for i, r in enumerate(rows, start=1):
         zeros += r["pred"] == 0
         assert r["all_count"] == i and r["zero_count"] == zeros and r["pred"] in (0, 1)
+
+
+def test_running_totals_keep_state_across_restarts(spark, tmp_path):
+    from vigil.streaming.ingest import running_totals
+    schema = "model string, prediction double"
+    landing, target, chk = tmp_path / "in", str(tmp_path / "totals"), str(tmp_path / "chk")
+    batches = [[("a", 0.0), ("a", 1.0), ("b", 0.0)], [("a", 0.0), ("b", None)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).write.parquet(str(landing / f"b{i}"))
+        stream = spark.readStream.schema(schema).parquet(str(landing / "*"))
+        running_totals(stream, ["model"], [F.count(F.lit(1)).alias("all_count"),
+                                          F.count_if(F.col("prediction") == 0.0).alias("zero_count")],
+                       target, chk)
+    got = {r["model"]: (r["all_count"], r["zero_count"]) for r in spark.read.parquet(target).collect()}
+    assert got == {"a": (3, 2), "b": (2, 1)}
+
+
+def test_stream_scoring_scores_each_message_once(spark, tmp_path):
+    import json
+
+    from vigil.streaming.scoring import score_messages, start_scoring
+    model = md.fit(spark.createDataFrame(
+        [(float(t), float(a), float(s), float(d), int(a > 100)) for t, a, s, d in
+         [(1, 10, 5, 0), (2, 200, 6, 0), (3, 15, 7, 1), (4, 300, 8, 1)] * 5],
+        "terminal_id double, tx_amount double, tx_time_seconds double, tx_time_days double, "
+        "tx_fraud int").selectExpr("cast(terminal_id as int) terminal_id", "tx_amount",
+                                   "cast(tx_time_seconds as int) tx_time_seconds",
+                                   "cast(tx_time_days as int) tx_time_days", "tx_fraud"),
+        ft.fraud_features(["terminal_id", "tx_amount", "tx_time_seconds", "tx_time_days"])
+        + [md.random_forest("tx_fraud", 3, 3)])
+    # Messages made up for the test; one lacks a feature and one is not JSON.
+    values = [json.dumps({"tranaction_id": i, "tx_datetime": "2023-01-01T00:00:00", "customer_id": 1,
+                          "terminal_id": i % 5, "tx_amount": 50.0 * i, "tx_time_seconds": i,
+                          "tx_time_days": 0}) for i in range(1, 9)]
+    values += ['{"tranaction_id": 99, "tx_amount": 1.0}', "not json"]
+    rows = [(i % 2, i, v.encode()) for i, v in enumerate(values)]
+    schema = "msg_partition int, msg_offset long, value binary"
+    out, chk = str(tmp_path / "out"), str(tmp_path / "chk")
+    for part, chunk in enumerate([rows[:5], rows[5:]]):
+        spark.createDataFrame(chunk, schema).write.parquet(str(tmp_path / "in" / f"p{part}"))
+        stream = spark.readStream.schema(schema).parquet(str(tmp_path / "in" / "*"))
+        start_scoring(stream, model, "text", {"path": out}, chk).awaitTermination()
+    streamed = sorted(json.loads(r["value"])["tranaction_id"] for r in spark.read.text(out).collect())
+    batch = score_messages(spark.createDataFrame(rows, schema), model)
+    assert streamed == sorted(r["tranaction_id"] for r in batch.collect()) == list(range(1, 9))
