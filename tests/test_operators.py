@@ -302,3 +302,11 @@ def test_exact_quantiles_many_mixed_types(spark):
         clean = [r[idx] for r in rows if r[idx] is not None and r[idx] == r[idx]]
         assert got[c] == [lower_quantile(clean, p) for p in probs]
     assert all(isinstance(v, int) for v in got["i"] + got["l"])
+
+
+def test_bernoulli_sample_with_and_without_key(spark):
+    df = spark.range(0, 20000).withColumnRenamed("id", "k")
+    keyed = sm.sample_bernoulli(df, 0.1, 3, ["k"]).count()
+    unkeyed = sm.sample_bernoulli(df, 0.1, 3, None).count()
+    for k in (keyed, unkeyed):
+        assert abs(k - 2000) <= 4 * (0.09 * 20000) ** 0.5

@@ -42,8 +42,15 @@ def uniform(seed: int, salt: str, key: list[str]) -> Column:
     return F.shiftrightunsigned(row_hash(seed, salt, *key), 11).cast("double") / F.lit(TWO_POW_53)
 
 
-def sample_bernoulli(df: DataFrame, fraction: float, seed: int, key: list[str]) -> DataFrame:
-    """Keep each row independently with probability ``fraction``."""
+def sample_bernoulli(df: DataFrame, fraction: float, seed: int,
+                     key: list[str] | None) -> DataFrame:
+    """Keep each row independently with probability ``fraction``.
+
+    Without a ``key`` this is Spark's own seeded sample, which is repeatable
+    only for the same partitioning of the input.
+    """
+    if not key:
+        return df.sample(withReplacement=False, fraction=float(fraction), seed=seed)
     return df.where(uniform(seed, "bernoulli", key) < F.lit(float(fraction)))
 
 
