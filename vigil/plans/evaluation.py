@@ -138,7 +138,7 @@ count(*) FILTER (WHERE tx_fraud = 1 AND prediction <> 1.0) AS fn,
 count(*) FILTER (WHERE tx_fraud <> 1 AND prediction <> 1.0) AS tn"""
 
 
-def _rates(tp="tp", fp="fp", fn="fn", tn="tn") -> str:
+def _rates(tp="tp", fp="fp", fn="fn") -> str:
     return (f"CASE WHEN {tp} + {fp} = 0 THEN 0.0 ELSE {tp} / ({tp} + {fp}) END AS precision, "
             f"CASE WHEN {tp} + {fn} = 0 THEN 0.0 ELSE {tp} / ({tp} + {fn}) END AS recall, "
             f"CASE WHEN 2 * {tp} + {fp} + {fn} = 0 THEN 0.0 "
@@ -243,14 +243,12 @@ c AS (SELECT model, replicate,
              coalesce(sum(weight) FILTER (WHERE tx_fraud = 1 AND prediction <> 1.0), 0) AS fn,
              coalesce(sum(weight) FILTER (WHERE tx_fraud <> 1 AND prediction <> 1.0), 0) AS tn
       FROM w GROUP BY model, replicate)
-SELECT model, replicate, {_rates().replace(" AS precision", " AS precision_")
-                                   .replace(" AS recall", " AS recall_").replace(" AS f1", " AS f1_")},
-       CASE WHEN tp + fn = 0 OR tn + fp = 0 THEN NULL
-            ELSE (tp / (tp + fn) + tn / (tn + fp)) / 2 END AS auc
-FROM c
+SELECT model, replicate, f1, precision, recall, auc FROM (
+  SELECT model, replicate, {_rates()},
+         CASE WHEN tp + fn = 0 OR tn + fp = 0 THEN NULL
+              ELSE (tp / (tp + fn) + tn / (tn + fp)) / 2 END AS auc
+  FROM c)
 """
-BOOTSTRAP_METRICS_SQL = (f"SELECT model, replicate, f1_ AS f1, precision_ AS precision, "
-                         f"recall_ AS recall, auc FROM ({BOOTSTRAP_METRICS_SQL})")
 
 BOOTSTRAP_METRIC_MOMENTS_SQL = f"""
 WITH b AS ({BOOTSTRAP_METRICS_SQL}),
