@@ -58,10 +58,12 @@ def run_cleanse(spark: SparkSession, data_dir: str) -> cl.CleanseResult:
 
 def cleansed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleanse the training extracts and write the result as one Parquet
-    table (replacing a previous one); returns the written table."""
+    table (replacing a previous one), with its audit of removed rows beside
+    it; returns the written table."""
     path = scratch_path(spark, "cleansed_customers")
     result = run_cleanse(spark, data_dir)
     write_parquet(result.clean, path, mode="overwrite")
+    write_parquet(result.audit, f"{path}_audit", mode="overwrite")
     result.release()
     return spark.read.parquet(path)
 

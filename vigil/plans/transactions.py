@@ -34,7 +34,8 @@ def run_cleanse(spark: SparkSession, data_dir: str, rel_error: float = 0.0) -> c
 
 
 def cleanse_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleanse raw transactions and store the survivors as a new snapshot run.
+    """Cleanse raw transactions and store the survivors as a new snapshot run,
+    with the run's audit of removed rows stored as a run of its own table.
 
     Returns the stored run read back, so later stages start from the written
     table instead of the cleansing lineage.
@@ -43,6 +44,7 @@ def cleanse_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "cleansed_transactions")
     run_id = new_run_id()
     write_snapshot(result.clean, root, run_id)
+    write_snapshot(result.audit, f"{root}_audit", run_id)
     result.release()
     return read_snapshot(spark, root, run_id).drop("run_id")
 
