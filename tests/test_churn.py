@@ -1,4 +1,4 @@
-"""Churn jobs against reference SQL, plus split, fold and feature properties."""
+"""Churn jobs against oracle SQL, plus split, fold and feature properties."""
 
 from __future__ import annotations
 

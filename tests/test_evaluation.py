@@ -1,4 +1,4 @@
-"""Evaluation jobs against reference SQL evaluated by DuckDB."""
+"""Evaluation jobs against oracle SQL evaluated by DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Message decoding and the monitoring counter against reference SQL."""
+"""Message decoding and the monitoring counter against oracle SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Transaction jobs against reference SQL evaluated by DuckDB on the same tables."""
+"""Transaction jobs against oracle SQL evaluated by DuckDB on the same tables."""
 
 from __future__ import annotations
 

@@ -247,7 +247,7 @@ def score_churn_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
-# Reference SQL (DuckDB dialect) for the jobs above, over the views
+# Oracle SQL (DuckDB dialect) for the jobs above, over the views
 # ``bank_customers_raw`` and ``churn_requests``.
 
 _CUSTOMER_DATA = ", ".join(CUSTOMER_COLUMNS)

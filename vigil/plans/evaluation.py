@@ -127,7 +127,7 @@ def compare_fraud_models(spark: SparkSession, data_dir: str, alpha: float = 0.01
     return st.two_sample_ttest(boot, "model", BASELINE, CANDIDATE, ["f1", "precision"], alpha)
 
 
-# Reference SQL (DuckDB dialect) for the jobs above, over the view
+# Oracle SQL (DuckDB dialect) for the jobs above, over the view
 # ``eval_predictions``.  Fraud (1) is positive; prediction 1.0 is positive.
 
 _COUNTED = "tx_fraud IS NOT NULL AND prediction IS NOT NULL"

@@ -100,7 +100,7 @@ def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "late")
 
 
-# Reference SQL (DuckDB dialect) over the view ``tx_messages``.  A field is
+# Oracle SQL (DuckDB dialect) over the view ``tx_messages``.  A field is
 # kept only when its JSON token has the declared kind and the value is one
 # JSON object.
 

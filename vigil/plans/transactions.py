@@ -178,7 +178,7 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published(spark, path)
 
 
-# Reference SQL (DuckDB dialect) stating what several of the jobs above return,
+# Oracle SQL (DuckDB dialect) stating what several of the jobs above return,
 # over the raw table registered as a view named ``transactions_raw``.  The
 # exact quartile of rank ceil(p*n) is DuckDB's ``quantile_disc``.
 
