@@ -24,7 +24,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, name, sql):
+def test_matches_oracle_sql(spark, sf_dir, duck, name, sql):
     assert_same_rows(getattr(ch, name)(spark, sf_dir), duck.sql(sql))
 
 

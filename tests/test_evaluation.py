@@ -27,7 +27,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql,digits", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, name, sql, digits):
+def test_matches_oracle_sql(spark, sf_dir, duck, name, sql, digits):
     assert_same_rows(getattr(ev, name)(spark, sf_dir), duck.sql(sql), digits)
 
 
