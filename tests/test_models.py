@@ -125,3 +125,15 @@ def test_positive_f1_handles_folds_without_positives(spark):
     some = spark.createDataFrame([(1, 1.0), (1, 0.0), (0, 1.0), (0, 0.0)], "y int, prediction double")
     assert ev.evaluate(none) == 0.0
     assert abs(ev.evaluate(some) - 0.5) < 1e-12
+
+
+def test_regression_tuning_laws(spark, sf_dir):
+    rows = rg.train_bp_regression(spark, sf_dir).collect()
+    assert len(rows) == 50
+    assert sum(r["is_best"] for r in rows) == 1
+    best = next(r for r in rows if r["is_best"])
+    assert best["val_rmse"] == min(r["val_rmse"] for r in rows)
+    assert all(r["val_rmse"] >= 0 for r in rows)
+    lasso = md.fit(spark.read.parquet(f"{sf_dir}/diabetes_features.parquet"),
+                   rg.encoding_stages() + [md.linear_regression("bp", reg=10.0, elastic_net=1.0)])
+    assert all(c == 0.0 for c in lasso.stages[-1].coefficients.toArray())
