@@ -88,7 +88,9 @@ def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = decode_messages(messages, keep=["msg_partition", "msg_ts", "value"])
     all_null = ~F.greatest(*[F.col(c).isNotNull() for c in MESSAGE_COLUMNS])
     some_null = F.greatest(*[F.col(c).isNull() for c in MESSAGE_COLUMNS])
-    event = F.try_to_timestamp(F.col("tx_datetime"))
+    # Event times are UTC text without a zone; the suffix keeps the parse
+    # independent of the session's time zone.
+    event = F.try_to_timestamp(F.concat(F.col("tx_datetime"), F.lit("Z")))
     lag = F.unix_micros(F.col("msg_ts")) - F.unix_micros(event)
     stats = decoded.groupBy("msg_partition").agg(
         F.count(F.lit(1)).alias("messages"),
