@@ -11,8 +11,6 @@ from pyspark.sql import types as T
 # Shape of a well-formed event time: "dddd-dd-dd dd:dd:dd" with ASCII digits and
 # nothing after it.  Only the shape is tested, so hour 24 or month 13 pass.
 DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-# The calendar form used when a real date and time is required.
-DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def datetime_shape_ok(column: Column | str) -> Column:
@@ -22,9 +20,17 @@ def datetime_shape_ok(column: Column | str) -> Column:
 
 
 def real_datetime_ok(column: Column | str) -> Column:
-    """True when the text also names a real calendar date and time."""
+    """True when the text also names a real calendar date and time: a valid
+    date, hour 0-23, minute and second 0-59.  Checked field by field, so the
+    result does not depend on the session's time zone (no daylight-saving
+    gaps)."""
     c = F.col(column) if isinstance(column, str) else column
-    return datetime_shape_ok(c) & F.try_to_timestamp(c, F.lit(DATETIME_FORMAT)).isNotNull()
+
+    def part(start: int, upper: int) -> Column:
+        return F.coalesce(F.substring(c, start, 2).try_cast("int") <= F.lit(upper), F.lit(False))
+
+    date_ok = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd").isNotNull()
+    return datetime_shape_ok(c) & date_ok & part(12, 23) & part(15, 59) & part(18, 59)
 
 
 def _is_floating(data_type: T.DataType) -> bool:
