@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm.matrices import smallest_reached
 from vigil.llm.memo import Memo
-from vigil.llm.tables import linked_groups, look_up, stored
+from vigil.llm.tables import groups, linked_groups, look_up, stored
 from vigil.sources.tables import read_table
 
 SHINGLE = 5
@@ -153,19 +154,13 @@ def _shared(owner: np.ndarray, value: np.ndarray, m: int) -> np.ndarray:
     return shared + out + out.T
 
 
-def _roots(links: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric link matrix the smallest id it reaches."""
-    label = np.argsort(np.argsort(ids))
-    while True:
-        low = np.minimum(label, np.where(links, label[None, :], len(ids)).min(1))
-        if (low == label).all():
-            return np.sort(ids)[label]
-        label = low
-
-
 def _compare(rows: dict[str, list], bucket: int, cross: bool, threshold: float):
     """Links within one bucket's tile, or across two: (id, links, root) of those
     that have any.  A pair that shares several buckets counts in the smallest."""
+    # A repeated row follows the first and adds nothing.
+    new = [k for k in range(len(rows["id"])) if not k or (rows["id"][k], rows["found"][k])
+           != (rows["id"][k - 1], rows["found"][k - 1])]
+    rows = {name: [column[k] for k in new] for name, column in rows.items()}
     sets = [np.frombuffer(s, "<u4") for s in rows["found"]]
     sizes, m = np.array([len(s) for s in sets]), len(sets)
     if m < 2 or (cross and len({*rows["side"]}) < 2):
@@ -191,32 +186,19 @@ def _compare(rows: dict[str, list], bucket: int, cross: bool, threshold: float):
         k, b = np.array(before).T
         met = _shared(k, b, len(any_))
         counted = links & (met < 0.5)
-    yield from zip(ids.tolist(), (counted @ copies).tolist(), _roots(links, ids).tolist())
+    yield from zip(ids.tolist(), (counted @ copies).tolist(),
+                   smallest_reached(links, ids, ids)[0].tolist())
 
 
 def _compare_all(threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by bucket and tile; one such group is held at a time."""
-        names, key, group, out = ["id", "copies", "buckets", "found", "side"], None, {}, []
-
-        def close():
-            if key is not None:
-                out.extend(_compare(group, key[0], key[1] != key[2], threshold))
-        for batch in batches:
-            part = batch.to_pydict()
-            for k, row in zip(zip(part["bucket"], part["tile_a"], part["tile_b"]),
-                              zip(*(part[n] for n in names))):
-                if k != key:
-                    close()
-                    key, group = k, {n: [] for n in names}
-                if group["id"] and group["id"][-1] == row[0] and group["found"][-1] == row[3]:
-                    continue  # a repeated row
-                for n, v in zip(names, row):
-                    group[n].append(v)
+        out = []
+        for (bucket, first, second), rows in groups(batches, ["bucket", "tile_a", "tile_b"]):
+            if rows.num_rows > 1:
+                out.extend(_compare(rows.to_pydict(), bucket, first != second, threshold))
             if len(out) > 10_000:
                 yield _table(out)
                 out.clear()
-        close()
         yield _table(out)
     return run
 

@@ -3,6 +3,10 @@ linked rows."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,3 +67,24 @@ def linked_groups(edges: DataFrame) -> DataFrame:
         found = look_up(found, "component", pointers.withColumnRenamed("a", "component"))
         found = found.select("id", F.coalesce("to", "component").alias("component"))
     return found
+
+
+def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.Table]]:
+    """Each run of rows with equal ``keys`` (numbers or strings) in sorted batches, as
+    (key, table).  One run is held at a time."""
+    key, held = None, []
+    for batch in batches:
+        n = batch.num_rows
+        if not n:
+            continue
+        values = [batch.column(k).to_numpy(zero_copy_only=False) for k in keys]
+        cuts = np.flatnonzero(np.any([v[1:] != v[:-1] for v in values], 0)) + 1
+        for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), n]):
+            own = tuple(v[start] for v in values)
+            if own != key:
+                if held:
+                    yield key, pa.Table.from_batches(held)
+                key, held = own, []
+            held.append(batch.slice(start, stop - start))
+    if held:
+        yield key, pa.Table.from_batches(held)
