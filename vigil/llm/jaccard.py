@@ -45,7 +45,7 @@ def _word(chunk: str) -> bytes:
     return hashlib.blake2b(word.encode(), digest_size=8).digest() if word else b""
 
 
-_words = Memo(_word)
+_words = Memo(_word, 200_000)
 
 
 def words_of(text: str | None) -> bytes:

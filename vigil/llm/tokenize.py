@@ -87,7 +87,7 @@ class MergeAutomaton:
                 at = refused.get(part)
                 known = at is None or (until is not None and at > until)
                 until, part = self.made.get(part), self.left.get(part)
-            if len(self._arc) < 1_000_000:
+            if len(self._arc) < 250_000:
                 self._arc[label, following] = known
         return known
 
@@ -115,8 +115,8 @@ class TokenCodec:
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self._white = regex.compile(f"[{WHITE_SPACE}]+")
         self._symbols = byte_symbols()
-        self._words = Memo(self._word, 400_000)
-        self._chunks = Memo(self._chunk, 500_000)
+        self._words = Memo(self._word, 300_000)
+        self._chunks = Memo(self._chunk, 400_000)
 
     def spell(self, symbols: str) -> list[str]:
         """The labels on the automaton's only path that spells ``symbols``.

@@ -23,8 +23,8 @@ from vigil.llm import crf
 from vigil.llm.memo import Memo
 from vigil.sources.tables import read_table
 
-ROWS_PER_CLASS = 1500      # labelled documents that the model is fitted on, at most
-FIELD_ROWS = 1000          # of these, per label, the field's own weights are
+ROWS_PER_CLASS = 1000      # labelled documents that the model is fitted on, at most
+FIELD_ROWS = 600           # of these, per label, the field's own weights are
 FEATURES = 1 << 18
 STEMS = (4, 5, 6, 7)         # lengths of the beginnings that may mark a word
 EVIDENCE = 24.0            # least log-likelihood ratio of an offending word or stem
@@ -113,10 +113,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows_per_class: int =
     toxic = np.array([r.toxic for r in rows], int)
     if len(set(toxic)) < 2:
         return ToxicityModel(np.zeros(FEATURES), np.ones((2, 2)), np.array([0, 0, 5.0 if toxic.any() else -5.0]))
-    texts = [[*map(word_of, (r.text or "").split())] for r in rows]
     number: dict[str, int] = {}
-    words = np.array([number.setdefault(w, len(number)) for t in texts for w in t], int)
-    sizes = np.array([len(t) for t in texts])
+    number_of = lambda chunk: number.setdefault(word_of(chunk), len(number))
+    texts = [np.fromiter(map(number_of, (r.text or "").split()), int) for r in rows]
+    words, sizes = np.concatenate(texts), np.array([len(t) for t in texts])
     owner = np.repeat(np.arange(len(sizes)), sizes)
     bad = offending_words(list(number), words, owner, toxic).astype(int)
     # Words offend only where the document does.
@@ -140,7 +140,7 @@ def tag(texts: list[str | None], model: ToxicityModel) -> tuple[np.ndarray, list
     if id(model) not in _emissions:
         _emissions.clear()
         weights = model.weights
-        _emissions[id(model)] = Memo(lambda c: np.float32(weights[word_features(word_of(c))].sum()).tobytes(), 500_000)
+        _emissions[id(model)] = Memo(lambda c: np.float32(weights[word_features(word_of(c))].sum()).tobytes(), 250_000)
     memo = _emissions[id(model)]
     parts = [b"".join(map(memo.__getitem__, (t or "").split())) for t in texts]
     sizes = np.array([len(p) // 4 for p in parts], int)

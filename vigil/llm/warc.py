@@ -127,7 +127,9 @@ def normalise(listed: DataFrame, source: str, target: str) -> DataFrame:
                     places.append((name, start, start + size))
                     start += size
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*places)], ["archive", "start", "stop"])
-    return (listed.select("archive", "position", "refers_to").repartition("archive")
+    # The rows are small but the work isn't, so the number of tasks follows the archives.
+    archives = max(1, listed.select("archive").distinct().count())
+    return (listed.select("archive", "position", "refers_to").repartition(archives, "archive")
             .sortWithinPartitions("archive", "position")
             .mapInArrow(rewrite, "archive string, start long, stop long"))
 
