@@ -47,13 +47,16 @@ def linked_groups(edges: DataFrame) -> DataFrame:
     ``component``, the smallest id reachable, for every id with an edge.
 
     Each round points every id to its smallest neighbour and replaces the ends of
-    each edge by what they point to, which at least halves the ids left; the
-    pointers of all rounds are then followed in turn."""
+    each edge by what they point to, until no edge is left; the pointers of all rounds
+    are then followed in turn."""
     both = lambda e: e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
     edges = stored(edges.select("a", "b").where("a <> b").distinct(), "edges")
     steps = []
     while (total := edges.count()):
         pointers = stored(both(edges).groupBy("a").agg(F.least("a", F.min("b")).alias("to")), "pointers")
+        for _ in steps:  # later rounds point ahead further, or long chains would take long
+            ahead = pointers.select(F.col("a").alias("to"), F.col("to").alias("next"))
+            pointers = stored(look_up(pointers, "to", ahead).select("a", F.coalesce("next", "to").alias("to")), "pointers")
         steps.append(pointers)
         moved = look_up(edges, "a", pointers, total).select(F.col("to").alias("c"), "b")
         moved = look_up(stored(moved, "moved"), "b", pointers.withColumnRenamed("a", "b"), total)
