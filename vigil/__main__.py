@@ -24,6 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder holding the input tables as Parquet")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--overwrite", action="store_true", help="replace an existing output")
+    parser.add_argument("--model", help="stored model to score with, for jobs that take one")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     args = parser.parse_args(argv)
     module_name, _, func_name = args.job.partition(".")
@@ -33,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     if job is None:
         parser.error(f"no job {func_name} in vigil.plans.{module_name}")
     spark = build_session(f"vigil-{func_name}")
-    result = job(spark, args.data_dir)
+    result = job(spark, args.data_dir, **({"model_path": args.model} if args.model else {}))
     if args.output:
         result.write.mode("overwrite" if args.overwrite else "errorifexists").parquet(args.output)
     else:

@@ -51,7 +51,12 @@ def decode_json(df: DataFrame, schema: T.StructType, column: str = "value",
     keep = list(keep or [])
     text = F.col(column).cast("string")
     parsed = "__parsed__"
-    staged = df.select(*keep, F.when(text.rlike(_ONE_OBJECT), F.try_parse_json(text)).alias(parsed))
+    # The parser stops after the first value, so text behind an object shows only when
+    # the object stands inside another value.  No text can close both of these early.
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    one = F.when(text.rlike(_ONE_OBJECT) & in_array.isNotNull(), F.variant_get(in_object, "$.v", "variant"))
+    staged = df.select(*keep, one.alias(parsed))
     staged = staged.select(*keep, parsed, F.expr(f"schema_of_variant({parsed})")
                            .startswith("OBJECT").alias("__object__"))
     # The fields come out of a generator: a later filter on them stays above

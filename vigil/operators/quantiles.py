@@ -226,10 +226,8 @@ def _run(values: DataFrame, integral: bool, searches: list[_Search], buckets: in
     for s in searches:
         if not s.done and s.lo == s.hi and s.below >= 0:
             s.result, s.done, s.less = s.lo, True, s.below
-    for _ in range(64):
-        open_ = [i for i, s in enumerate(searches) if not s.done]
-        if not open_:
-            break
+    # Every pass puts a bracket's ends into different buckets and so narrows it.
+    while open_ := [i for i, s in enumerate(searches) if not s.done]:
         small = [i for i in open_ if searches[i].count <= LOCAL_FINISH_LIMIT]
         wide = [i for i in open_ if i not in small]
         if small:

@@ -27,14 +27,15 @@ _HASH = "_h"
 TWO_POW_53 = float(2 ** 53)
 
 
-def with_file_row_key(df: DataFrame) -> DataFrame:
-    """Add ``_row_key``: the file name and row position of each scanned row.
+def with_copy_number(df: DataFrame) -> DataFrame:
+    """Add ``_row_key``: 1 to n for the n copies of each distinct row.
 
-    Only valid directly on a file scan.  It identifies rows (even exact copies)
-    without a shuffle and independently of how the scan is split.
-    """
-    return df.withColumn(ROW_KEY, F.concat_ws("#", F.col("_metadata.file_name"),
-                                              F.col("_metadata.row_index").cast("string")))
+    Together with the other columns it identifies every row by its content, so what
+    is drawn by it doesn't depend on how the table is stored.  Copies are counted
+    before they are spread out again, so no row's copies meet in one task."""
+    columns = [F.col(c) for c in df.columns]
+    return (df.groupBy(*columns).agg(F.count(F.lit(1)).alias(ROW_KEY))
+            .withColumn(ROW_KEY, F.explode(F.sequence(F.lit(1), F.col(ROW_KEY)))))
 
 
 def uniform(seed: int, salt: str, key: list[str]) -> Column:
@@ -100,32 +101,32 @@ def train_test_split(df: DataFrame, test_size: float, seed: int, key: list[str],
             .unionByName(train.withColumn(column, F.lit("train"))))
 
 
-# Upper bound on the rows one (label, bucket) window sorts when assigning folds.
-ROWS_PER_FOLD_BUCKET = 1_000_000
+# Hash buckets per label when folds are assigned; a fixed number, so that the folds of
+# a row don't depend on the table's size.
+FOLD_BUCKETS = 4096
 
 
 def stratified_folds(df: DataFrame, label: str, k: int, seed: int, key: list[str],
-                     column: str = "fold", buckets: int | None = None) -> DataFrame:
+                     column: str = "fold", buckets: int = FOLD_BUCKETS) -> DataFrame:
     """Assign folds 0..k-1 so that, within each label, fold sizes differ by at
-    most one and the assignment is a random permutation.
+    most one and the assignment is a random permutation.  A null label counts as
+    a label of its own.
 
-    Rows are spread over ``buckets`` hash buckets per label (by default enough
-    for about a million rows each); a row's rank within its label is its rank
-    inside its bucket plus the sizes of the label's earlier buckets (a table of
-    at most labels x buckets rows).  No window ever spans a whole label.
+    Rows are spread over ``buckets`` hash buckets per label; a row's rank within its
+    label is its rank inside its bucket plus the sizes of the label's earlier buckets
+    (a table of at most labels x buckets rows).  No window ever spans a whole label.
     """
-    if buckets is None:
-        buckets = max(64, -(-df.count() // ROWS_PER_FOLD_BUCKET))
     h = row_hash(seed, "folds", *key)
-    hashed = df.withColumn(_HASH, h).withColumn("_b", F.pmod(F.col(_HASH), F.lit(buckets)))
-    sizes = hashed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(label, "_b", (F.sum("_n").over(
-        Window.partitionBy(label).orderBy("_b")) - F.col("_n")).alias("_off"))
+    hashed = df.withColumn(_HASH, h).withColumn("_b", F.pmod(F.col(_HASH), F.lit(buckets))) \
+        .withColumn("_l", F.to_json(F.struct(label)))
+    sizes = hashed.groupBy("_l", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_l", "_b", (F.sum("_n").over(
+        Window.partitionBy("_l").orderBy("_b")) - F.col("_n")).alias("_off"))
     ranked = hashed.withColumn("_r", F.row_number().over(
-        Window.partitionBy(label, "_b").orderBy(_HASH, *key)))
-    joined = join_small(ranked, offsets, on=[label, "_b"])
+        Window.partitionBy("_l", "_b").orderBy(_HASH, *key)))
+    joined = join_small(ranked, offsets, on=["_l", "_b"])
     return joined.withColumn(column, F.pmod(F.col("_off") + F.col("_r") - 1, F.lit(k)).cast("int")) \
-        .drop(_HASH, "_b", "_r", "_off")
+        .drop(_HASH, "_l", "_b", "_r", "_off")
 
 
 def bootstrap_weights(df: DataFrame, id_col: str, replicates: int = 100, seed: int = 42) -> DataFrame:

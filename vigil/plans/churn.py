@@ -145,7 +145,7 @@ def churn_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("CustomerId", SOURCE_FILE, vector_to_array("features").alias("features"))
 
 
-def train_churn(clean: DataFrame, model_path: str, parallelism: int = FOLDS) -> DataFrame:
+def train_churn(clean: DataFrame, model_path: str, parallelism: int = FOLDS + 1) -> DataFrame:
     """Split 67/33, tune boosted trees by cross-validated ROC AUC over class-
     balanced folds of the train rows, refit, save, and report test accuracy."""
     split = sm.train_test_split(clean, TEST_SIZE, SEED, CUSTOMER_COLUMNS) \
@@ -154,12 +154,10 @@ def train_churn(clean: DataFrame, model_path: str, parallelism: int = FOLDS) ->
     test = split.where(F.col("split") == "test").drop("split")
     train = sm.stratified_folds(train, CHURN_LABEL, FOLDS, SEED, CUSTOMER_COLUMNS)
     gbt = md.boosted_trees(CHURN_LABEL)
-    pipeline = ft.feature_pipeline(ft.churn_preprocessing(CHURN_NUMERIC, CHURN_CATEGORICAL), gbt)
     params = tu.grid([(gbt.maxDepth, GRID_DEPTH), (gbt.maxIter, GRID_ROUNDS)])
-    cv_model, metrics = tu.tune_cv(train, pipeline, params, tu.roc_auc(CHURN_LABEL), "fold",
-                                   FOLDS, parallelism)
+    best, metrics = tu.tune_boosting(train, ft.churn_preprocessing(CHURN_NUMERIC, CHURN_CATEGORICAL),
+                                     gbt, params, tu.roc_auc(CHURN_LABEL), "fold", FOLDS, parallelism)
     best_i = max(range(len(metrics)), key=lambda i: metrics[i])
-    best = cv_model.bestModel
     md.save_model(best, model_path)
     scored = best.transform(test)
     acc = scored.agg(F.avg((F.col("prediction") == F.col(CHURN_LABEL)).cast("double")).alias("a"),
@@ -206,9 +204,11 @@ def score_churn(raw: DataFrame, model_path: str) -> DataFrame:
                                        F.col("prediction").cast("int").alias("prediction"))
 
 
-def score_churn_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_churn_files(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score the training extracts with the stored model at ``model_path``, or with
+    the session's champion, which is trained if there is none yet."""
     raw = training_extracts(raw_customers(spark, data_dir))
-    return score_churn(raw, champion_path(spark, data_dir))
+    return score_churn(raw, model_path or champion_path(spark, data_dir))
 
 
 def score_requests(checked: DataFrame, model_path: str) -> DataFrame:
@@ -231,16 +231,17 @@ def score_requests(checked: DataFrame, model_path: str) -> DataFrame:
                       (F.col("before__zero") + F.col("_zero")).cast("long").alias("zero_count"))
 
 
-def score_churn_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_churn_requests(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Validate requests, write the rejects with their bad fields, score the
-    valid ones with the champion, and publish the final totals."""
+    valid ones with the stored model at ``model_path`` (without one, the session's
+    champion), and publish the final totals."""
     reqs = read_table(spark, data_dir, REQUESTS)
     checked = validate_records(reqs, REQUEST_INTEGER_FIELDS, REQUEST_DECIMAL_FIELDS,
                                REQUEST_TEXT_FIELDS, keep=["request_id", "received_at"])
     root = scratch_path(spark, "churn_requests_scored")
     write_parquet(checked.where(~F.col("valid")).select("request_id", "bad_fields"),
                   f"{root}/rejected")
-    write_parquet(score_requests(checked, champion_path(spark, data_dir)), f"{root}/scored")
+    write_parquet(score_requests(checked, model_path or champion_path(spark, data_dir)), f"{root}/scored")
     scored = spark.read.parquet(f"{root}/scored")
     write_parquet(scored.agg(F.count(F.lit(1)).alias("all_count"),
                              F.count_if(F.col("pred") == 0).alias("zero_count")), f"{root}/totals")

@@ -62,8 +62,9 @@ def prediction_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     all and zero predictions in checkpointed state; return the final totals."""
     source = table_path(data_dir, "eval_predictions")
     schema = spark.read.parquet(source).schema
+    # As a pattern the path stands for a single file as well as for a folder of them.
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-              .option("pathGlobFilter", "eval_predictions.parquet").parquet(data_dir))
+              .parquet(source.removesuffix("t") + "[t]"))
     root = scratch_path(spark, "prediction_counters")
     running_totals(stream, ["model"],
                    [F.count(F.lit(1)).alias("all_count"),

@@ -142,9 +142,9 @@ def preview_transactions(spark: SparkSession, data_dir: str, n: int = 20) -> Dat
 
 def sample_transactions_bernoulli(spark: SparkSession, data_dir: str, fraction: float = 0.1,
                                   seed: int = 3) -> DataFrame:
-    """Each row kept with probability ``fraction``, keyed by its file position."""
+    """Each row kept with probability ``fraction``, keyed by its content."""
     raw = raw_transactions(spark, data_dir)
-    return sm.sample_bernoulli(sm.with_file_row_key(raw), fraction, seed, [sm.ROW_KEY]) \
+    return sm.sample_bernoulli(sm.with_copy_number(raw), fraction, seed, [*raw.columns, sm.ROW_KEY]) \
         .drop(sm.ROW_KEY)
 
 
@@ -152,7 +152,7 @@ def sample_exact_fraction(spark: SparkSession, data_dir: str, fraction: float =
                           seed: int = 1) -> DataFrame:
     """Exactly round(fraction * n) rows, uniformly without replacement."""
     raw = raw_transactions(spark, data_dir)
-    return sm.sample_exact(sm.with_file_row_key(raw), fraction, seed, [sm.ROW_KEY]) \
+    return sm.sample_exact(sm.with_copy_number(raw), fraction, seed, [*raw.columns, sm.ROW_KEY]) \
         .drop(sm.ROW_KEY)
 
 
