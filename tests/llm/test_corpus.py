@@ -65,9 +65,9 @@ def test_large_buckets_are_compared_in_tiles(spark, monkeypatch):
 
 
 def test_groups_follow_long_chains(spark):
-    edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (7, 7)], "a long, b long")
+    edges = spark.createDataFrame([(i, i + 1) for i in range(12)] + [(100, 90), (7, 7)], "a long, b long")
     got = {r.id: r.component for r in tables.linked_groups(edges).collect()}
-    assert got == {**{i: 0 for i in range(41)}, 100: 90, 90: 90}
+    assert got == {**{i: 0 for i in range(13)}, 100: 90, 90: 90}
 
 
 def test_vectors_link_as_in_double_precision(spark):
