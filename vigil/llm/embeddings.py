@@ -36,17 +36,24 @@ class Tile:
 
 def linked(a: Tile, b: Tile, threshold: float) -> np.ndarray:
     """Which rows of two tiles have a cosine of at least ``threshold``."""
-    # Products of 8-bit numbers are whole; single precision holds their sums exactly
-    # up to a thousand dimensions, and the margin covers the rounding beyond that.
-    near = (a.small.astype(np.float32) @ b.small.astype(np.float32).T).astype(np.float64)
-    near *= a.scale[:, None] * b.scale[None, :]
-    # |xy - x'y'| <= |x - x'| |y'| + |x| |y - y'|
-    bound = a.error[:, None] * (1 + b.error[None, :]) + b.error[None, :] + 1e-6
-    links = near - bound >= threshold
-    i, j = np.nonzero((near + bound >= threshold) & ~links)
+    near = a.small.astype(np.float32) @ b.small.astype(np.float32).T
+    # What single precision may lose of the sums.
+    margin = 1e-6 + a.small.shape[1] * 2.0 ** -24
+    # |xy - x'y'| <= |x - x'| |y'| + |x| |y - y'|.  The second tile's largest error and
+    # scale give each row one limit, which leaves few pairs to look at singly.
+    worst = b.error.max()
+    floor = threshold - (a.error * (1 + worst) + worst + margin)
+    limit = floor / (a.scale * np.where(floor > 0, b.scale.max(), b.scale.min()))
+    i, j = np.nonzero(near >= limit.astype(np.float32)[:, None])
+    links = np.zeros(near.shape, bool)
     for part in range(0, len(i), 100_000):
         p, q = i[part:part + 100_000], j[part:part + 100_000]
-        links[p, q] = np.einsum("ij,ij->i", a.unit[p], b.unit[q]) >= threshold
+        cosine = near[p, q] * a.scale[p] * b.scale[q]
+        bound = a.error[p] * (1 + b.error[q]) + b.error[q] + margin
+        found = cosine - bound >= threshold
+        unsure = np.flatnonzero((cosine + bound >= threshold) & ~found)
+        found[unsure] = np.einsum("ij,ij->i", a.unit[p[unsure]], b.unit[q[unsure]]) >= threshold
+        links[p, q] = found
     return links
 
 
@@ -56,13 +63,13 @@ def _compare(threshold: float):
             side = rows["side"].to_numpy()
             part = [np.flatnonzero(side == t) for t in sorted({first, second})]
             ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
-            vectors = np.array(rows["vector"].to_pylist(), np.float64)
+            vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+            if not all(map(len, part)):
+                continue
             tiles = [Tile(vectors[p]) for p in part]
             links = linked(tiles[0], tiles[-1], threshold)
             if first == second:
                 np.fill_diagonal(links, False)
-            elif not len(part[0]) or not len(part[1]):
-                continue
             x, y = np.flatnonzero(links.any(1)), np.flatnonzero(links.any(0))
             if not len(x):
                 continue
