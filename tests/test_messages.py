@@ -33,22 +33,24 @@ def test_message_quality_report(spark, sf_dir, duck):
     assert_same_rows(ms.message_quality_report(spark, sf_dir), duck.sql(ms.MESSAGE_QUALITY_REPORT_SQL))
 
 
-def test_counter_stream_job_equals_batch(spark, sf_dir, tmp_path):
-    """The streaming counter over messages landed in two batches in arrival
-    order ends with the same per-message counters as the batch job."""
+def counters(df):
+    return {(r["msg_partition"], r["msg_offset"]): r["counter"] for r in df.collect()}
+
+
+def test_counters_go_on_after_a_restart(spark, sf_dir, tmp_path):
+    """Counters over messages landed in two parts, each taken by a run of its own,
+    equal the batch results."""
     from pyspark.sql import functions as F
 
-    from vigil.streaming.counters import start_counter_stream
+    from vigil.streaming.counters import count_messages, start_counter_stream
     raw = spark.read.parquet(f"{sf_dir}/tx_messages.parquet")
     cut = raw.agg(F.percentile_approx("msg_ts", 0.5, 10000)).first()[0]
-    schema = raw.schema
+    one, each = str(tmp_path / "one"), str(tmp_path / "each")
     for i, half in enumerate([raw.where(F.col("msg_ts") <= cut), raw.where(F.col("msg_ts") > cut)]):
         half.write.parquet(str(tmp_path / "landing" / f"h{i}"))
-        stream = spark.readStream.schema(schema).parquet(str(tmp_path / "landing" / "*"))
-        start_counter_stream(stream, "parquet", {"path": str(tmp_path / "out")},
-                             str(tmp_path / "chk")).awaitTermination()
-    streamed = {(r["msg_partition"], r["msg_offset"]): r["counter"]
-                for r in spark.read.parquet(str(tmp_path / "out")).collect()}
-    batch = {(r["msg_partition"], r["msg_offset"]): r["counter"]
-             for r in ms.terminal_reset_counter(spark, sf_dir).collect()}
-    assert streamed == batch
+        stream = spark.readStream.schema(raw.schema).parquet(str(tmp_path / "landing" / "*"))
+        count_messages(stream, one, str(tmp_path / "one_checkpoint"))
+        start_counter_stream(stream, "parquet", {"path": each}, str(tmp_path / "each_checkpoint"),
+                             ["msg_partition"]).awaitTermination()
+    assert counters(spark.read.parquet(one)) == counters(ms.counted_messages(spark, sf_dir))
+    assert counters(spark.read.parquet(each)) == counters(ms.terminal_counter_by_partition(spark, sf_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.hashing import md5_uniform, poisson_weight
 from vigil.operators.ordered import running_sums
+from vigil.operators.partitioning import spread
 
 # Business limits on monthly errors, as shares of all transactions, and on the
 # monthly amount of missed fraud.
@@ -174,20 +175,11 @@ def bootstrap_metrics(scored: DataFrame, by: list[str], id_col: str, replicates:
     inside the scan and combined by a partial aggregation, so each task ships at
     most groups x replicates x 4 counts to the shuffle.
     """
-    rows = scored.where(F.col(label).isNotNull()).select(*by, id_col, label, prediction)
-    # One shuffle by id, with a fixed partition count so adaptive execution
-    # does not fold a small input into one task before the 100-fold expansion;
-    # it also satisfies the grouping below, which collapses identical rows
-    # (they share their weights) without a second shuffle.
-    spark = scored.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
-                spark.sparkContext.defaultParallelism)
-    rows = rows.repartition(parts, id_col) \
-        .groupBy(*by, id_col, label, prediction).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = spread(scored.where(F.col(label).isNotNull()).select(*by, id_col, label, prediction))
     expanded = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1)))
                            .alias("replicate"))
     drawn = expanded.withColumn("_u", md5_uniform(F.lit(str(seed)), F.col("replicate"), F.col(id_col)))
-    weighted = drawn.withColumn("_w", poisson_weight(F.col("_u")) * F.col("_copies"))
+    weighted = drawn.withColumn("_w", poisson_weight(F.col("_u")))
     counts = weighted.groupBy(*by, "replicate").agg(
         *confusion_counts(F.col(label), F.col(prediction), F.col("_w")))
     return with_rates(counts).select(*by, F.col("replicate").cast("int"), "f1", "precision",

@@ -28,9 +28,10 @@ ALERT_LIMIT = 5
 
 
 def reset_counter(df: DataFrame, reset_when: Column, order_by: list[str], by: list[str] = (),
-                  out: str = "counter", partitions: int | None = None) -> DataFrame:
+                  out: str = "counter", partitions: int | None = None, start: int = 0) -> DataFrame:
     """Add ``counter`` (its value after each row) and ``previous`` (its value
-    just before the row) per group.  ``order_by`` must order rows uniquely."""
+    just before the row) per group.  ``order_by`` must order rows uniquely;
+    ``start`` is the counter before a group's first row."""
     by = list(by)
     groups = by or ["_g"]
     parts = partitions or default_parts(df)
@@ -55,7 +56,7 @@ def reset_counter(df: DataFrame, reset_when: Column, order_by: list[str], by: li
     last = F.last(F.when(F.col("_has_reset") == 1, F.struct(
         F.col("_trail").alias("t"), (F.col("_s") + F.col("_nr")).alias("e"))), ignorenulls=True)
     summary = summary.withColumn("_lr", last.over(before))
-    carry = F.when(F.col("_lr").isNull(), F.col("_s")).otherwise(
+    carry = F.when(F.col("_lr").isNull(), F.col("_s") + F.lit(start)).otherwise(
         F.col("_lr.t") + F.col("_s") - F.col("_lr.e"))
     carries = summary.select(*groups, "_part", carry.alias("_carry"))
     joined = join_small(local, carries, on=[*groups, "_part"])

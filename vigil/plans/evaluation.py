@@ -14,7 +14,7 @@ from vigil.operators import metrics as mt
 from vigil.operators import sampling as sm
 from vigil.operators import stats as st
 from vigil.operators.profile import column_moments
-from vigil.session import scratch_path
+from vigil.session import materialize, scratch_path
 from vigil.sources.tables import read_table, write_parquet
 
 EVAL = "eval_predictions"
@@ -99,7 +99,8 @@ def bootstrap_metric_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bootstrap_f1_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
-    return st.histogram(bootstrap_metrics(spark, data_dir), "f1", bins, by=MODEL)
+    # The histogram reads the replicates three times, so they are computed first.
+    return st.histogram(materialize(bootstrap_metrics(spark, data_dir)), "f1", bins, by=MODEL)
 
 
 def f1_normal_fit(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame:

@@ -10,14 +10,14 @@ from vigil.operators import monitor as mo
 from vigil.operators.partitioning import spread
 from vigil.schemas import MESSAGE_COLUMNS
 from vigil.session import materialize, scratch_path
+from vigil.sources.messages import read_messages
 from vigil.sources.tables import read_table, table_path
+from vigil.streaming.counters import ARRIVAL_ORDER, count_messages
 from vigil.streaming.ingest import running_totals
 from vigil.streaming.scoring import decode_messages
 
 MESSAGES = "tx_messages"
 MESSAGE_KEYS = ["msg_partition", "msg_offset"]
-# Arrival order of messages on the topic.
-ARRIVAL_ORDER = ["msg_ts", "msg_partition", "msg_offset"]
 
 
 def messages_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +48,20 @@ def terminal_counter_by_partition(spark: SparkSession, data_dir: str) -> DataFra
     return counted.select(*MESSAGE_KEYS, "terminal_id", "counter")
 
 
+def table_stream(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    """A table read as a stream of the files that it gains."""
+    source = table_path(data_dir, name)
+    # As a pattern the path stands for a single file as well as for a folder of them.
+    return read_messages(spark, "parquet", {"path": source.removesuffix("t") + "[t]", **options},
+                         spark.read.parquet(source).schema)
+
+
 def terminal_reset_counter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counted_messages(spark, data_dir).select(*MESSAGE_KEYS, "terminal_id", "counter")
+    """Run the monitoring counter over the topic's messages as a stream and return
+    its value after each valid message."""
+    root = scratch_path(spark, "terminal_counter")
+    count_messages(table_stream(spark, data_dir, MESSAGES), f"{root}/counted", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/counted").select(*MESSAGE_KEYS, "terminal_id", "counter")
 
 
 def counter_threshold_alerts(spark: SparkSession, data_dir: str,
@@ -60,11 +72,7 @@ def counter_threshold_alerts(spark: SparkSession, data_dir: str,
 def prediction_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the evaluated predictions as a stream and keep per-model totals of
     all and zero predictions in checkpointed state; return the final totals."""
-    source = table_path(data_dir, "eval_predictions")
-    schema = spark.read.parquet(source).schema
-    # As a pattern the path stands for a single file as well as for a folder of them.
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-              .parquet(source.removesuffix("t") + "[t]"))
+    stream = table_stream(spark, data_dir, "eval_predictions", maxFilesPerTrigger="1")
     root = scratch_path(spark, "prediction_counters")
     running_totals(stream, ["model"],
                    [F.count(F.lit(1)).alias("all_count"),

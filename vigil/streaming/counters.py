@@ -1,9 +1,13 @@
-"""The resettable monitoring counter and its alerts as a stateful stream.
+"""The resettable monitoring counter and its alerts as streams.
 
-State per key is two numbers: the counter and whether an alert is raised.
-Each micro-batch of a key is sorted by the ordering columns and processed with
-vectorised NumPy; the result per row equals the batch computation in
-:mod:`vigil.operators.monitor` when records arrive in order.
+One counter for a whole topic runs through :func:`count_messages`: each
+micro-batch is counted in parallel by :mod:`vigil.operators.monitor`, and only the
+counter's last value passes from one batch to the next.
+
+Counters per key run through :func:`start_counter_stream`.  State per key is two
+numbers: the counter and whether an alert is raised.  Each micro-batch of a key is
+sorted by the ordering columns and processed with vectorised NumPy; the result per
+row equals the batch computation when records arrive in order.
 """
 
 from __future__ import annotations
@@ -16,11 +20,40 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from vigil.functions.predicates import any_missing
-from vigil.operators.monitor import ALERT_LIMIT, RESET_TERMINAL
+from vigil.operators.monitor import ALERT_LIMIT, RESET_TERMINAL, reset_counter
 from vigil.schemas import MESSAGE_COLUMNS
+from vigil.session import materialize
 from vigil.streaming.scoring import decode_messages
 
 STATE_SCHEMA = "counter LONG, alert BOOLEAN"
+# Arrival order of messages on the topic.
+ARRIVAL_ORDER = ["msg_ts", "msg_partition", "msg_offset"]
+
+
+def count_messages(messages: DataFrame, target: str, checkpoint: str,
+                   reset_terminal: int = RESET_TERMINAL) -> None:
+    """Run one counter over all valid messages that have arrived since the last
+    run with this ``checkpoint``, and write each message's counter below ``target``.
+
+    A micro-batch reads the counter that the one before it left beside the
+    checkpoint, so the count goes on after a restart.  A batch that is repeated
+    after a failure replaces what its first attempt wrote."""
+    def count(batch: DataFrame, number: int) -> None:
+        state, start = f"{checkpoint}/counter/batch=", 0
+        if number:
+            start = batch.sparkSession.read.parquet(f"{state}{number - 1}").first()["counter"]
+        decoded = materialize(decode_messages(batch, keep=ARRIVAL_ORDER))
+        valid = decoded.where(~any_missing(decoded, MESSAGE_COLUMNS))
+        counted = reset_counter(valid, F.col("terminal_id") == reset_terminal, ARRIVAL_ORDER, start=start)
+        path = f"{target}/batch={number}"
+        counted.select(*ARRIVAL_ORDER, "terminal_id", "counter").write.mode("overwrite").parquet(path)
+        last = batch.sparkSession.read.parquet(path).agg(
+            F.coalesce(F.max_by("counter", F.struct(*ARRIVAL_ORDER)), F.lit(start)).alias("counter"))
+        last.write.mode("overwrite").parquet(f"{state}{number}")
+
+    query = (messages.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def advance(counter0: int, alert0: bool, reset: np.ndarray, limit: int):
@@ -54,9 +87,7 @@ def counter_stream(stream: DataFrame, key_cols: list[str], order_cols: list[str]
     """Per key, the counter after each record and any alert event.
 
     ``reset_col`` is a boolean column marking reset records; ``carry`` columns
-    are passed through.  A single global counter is a single key, which is
-    inherently sequential; pass finer keys (per terminal, per partition) to
-    spread the work.
+    are passed through.  A key's records of one micro-batch are held by one task.
     """
     fields = [stream.schema[c] for c in key_cols + carry]
     out_schema = T.StructType(fields + [T.StructField("counter", T.LongType()),
@@ -79,29 +110,20 @@ def counter_stream(stream: DataFrame, key_cols: list[str], order_cols: list[str]
 
 
 def start_counter_stream(messages: DataFrame, fmt: str, options: dict[str, str], checkpoint: str,
-                         by: list[str] | None = None, reset_terminal: int | None = None,
+                         by: list[str], reset_terminal: int = RESET_TERMINAL,
                          limit: int = ALERT_LIMIT, available_now: bool = True):
-    """Run the monitoring counter over a message stream and write each valid
+    """Run a monitoring counter per key over a message stream and write each valid
     message's counter and alert event to a sink.
 
-    ``by`` keys the counter (empty: one counter for the whole stream, as a
-    single service instance keeps it; ``['msg_partition']`` or
-    ``['terminal_id']`` spread the state over tasks).  Records are ordered by
+    ``by`` names the key, such as ``['msg_partition']``.  Records are ordered by
     append time, partition and offset within each micro-batch.
     """
-    order = ["msg_ts", "msg_partition", "msg_offset"]
-    decoded = decode_messages(messages, keep=order)
+    decoded = decode_messages(messages, keep=ARRIVAL_ORDER)
     valid = decoded.where(~any_missing(decoded, MESSAGE_COLUMNS))
-    keys = list(by or [])
-    if not keys:
-        valid = valid.withColumn("_counter_key", F.lit(0))
-        keys = ["_counter_key"]
-    terminal = RESET_TERMINAL if reset_terminal is None else reset_terminal
-    valid = valid.withColumn("_is_reset", F.col("terminal_id") == F.lit(terminal))
-    carry = [c for c in ["msg_partition", "msg_offset", "terminal_id"] if c not in keys]
-    counted = counter_stream(valid, keys, order, "_is_reset", carry, limit)
-    out = counted.drop("_counter_key") if "_counter_key" in counted.columns else counted
-    writer = (out.writeStream.format(fmt).options(**options)
+    valid = valid.withColumn("_is_reset", F.col("terminal_id") == F.lit(reset_terminal))
+    carry = [c for c in ["msg_partition", "msg_offset", "terminal_id"] if c not in by]
+    counted = counter_stream(valid, by, ARRIVAL_ORDER, "_is_reset", carry, limit)
+    writer = (counted.writeStream.format(fmt).options(**options)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     if available_now:
         writer = writer.trigger(availableNow=True)
