@@ -114,6 +114,12 @@ def test_field_equals_enumeration():
         assert np.allclose(got[start:stop], weight @ np.array(paths) / weight.sum())
 
 
+def test_texts_are_scored_in_portions_of_bounded_length():
+    texts = ["ab", None, "c" * 5, "", "d"]
+    assert list(toxicity.portions(texts, 3)) == [["ab", None, "c" * 5], ["", "d"]]
+    assert list(toxicity.portions([])) == []
+
+
 def test_toxicity_and_quality_on_held_out_rows(spark):
     rng = random.Random(7)
     texts, labels = [], []

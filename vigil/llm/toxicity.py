@@ -28,6 +28,7 @@ FIELD_ROWS = 600           # of these, per label, the field's own weights are
 FEATURES = 1 << 18
 STEMS = (4, 5, 6, 7)         # lengths of the beginnings that may mark a word
 EVIDENCE = 24.0            # least log-likelihood ratio of an offending word or stem
+CHARACTERS_AT_ONCE = 1_000_000  # texts are scored together up to about this length
 RESULT = "struct<score:double,spans:array<struct<start:int,stop:int>>>"
 
 
@@ -158,6 +159,22 @@ def tag(texts: list[str | None], model: ToxicityModel) -> tuple[np.ndarray, list
     return 1 / (1 + np.exp(-np.clip(x, -30, 30))), spans
 
 
+def portions(texts: list[str | None], size: int = CHARACTERS_AT_ONCE) -> Iterator[list[str | None]]:
+    """Runs of ``texts`` in order, each closed once it holds ``size`` characters.
+
+    The field needs some hundred bytes a word while it scores, so a whole Arrow
+    batch of long texts at once would take far more memory than the texts."""
+    held, length = [], 0
+    for text in texts:
+        held.append(text)
+        length += len(text or "")
+        if length >= size:
+            yield held
+            held, length = [], 0
+    if held:
+        yield held
+
+
 def toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> Column:
     """A column with each document's ``score`` (0 to 1) and the ``spans`` of its
     offending words (code point offsets).  Null and empty texts score as clean."""
@@ -166,8 +183,9 @@ def toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") ->
     @F.arrow_udf(RESULT)
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            scores, spans = tag(batch.to_pylist(), shared.value)
-            spans = pa.array([[{"start": a, "stop": b} for a, b in s] for s in spans],
+            tagged = [tag(part, shared.value) for part in portions(batch.to_pylist())]
+            scores = np.concatenate([np.zeros(0), *(s for s, _ in tagged)])
+            spans = pa.array([[{"start": a, "stop": b} for a, b in s] for _, part in tagged for s in part],
                              pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))
             yield pa.StructArray.from_arrays([pa.array(scores), spans], ["score", "spans"])
     return scored(F.col(text))
