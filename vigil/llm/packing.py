@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.tables import stored
-from vigil.llm.tokenize import codec, read_vocabulary
+from vigil.llm.tokenize import codec, read_vocabulary, share
 from vigil.sources.tables import read_table
 
 WINDOW = 4096
@@ -70,14 +70,14 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int
 def cut(df: DataFrame, vocabulary: str, key: str, text: str, capacity: int) -> DataFrame:
     """The pieces of every document: where they start, their lengths and the CRC-32
     of their ids (little-endian 32-bit numbers)."""
-    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(df.sparkSession, vocabulary)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tool, end = codec(shared.value), END_ID.to_bytes(4, "little")
+        tool, end = codec(shared), END_ID.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for key_, text_ in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = memoryview(tool.encode_bytes(text_) + end)
+            for key_, text_ in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = memoryview(tool.encode_bytes(text_.as_py()) + end)  # one text at a time
                 for start in range(0, len(ids), 4 * capacity):
                     part = ids[start:start + 4 * capacity]
                     rows.append((key_, start // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4))
@@ -102,12 +102,12 @@ def pack(df: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text"
                                  "length long, low long, high long, n long, window long, base long")
     # A third of all pieces may have one length, so each length is ranked in shares.
     shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    share = F.pmod(F.xxhash64("id", "start"), F.lit(shares)).alias("share")
-    before = (pieces.groupBy("length", share).agg(F.count("*").alias("before"))
+    own_share = F.pmod(F.xxhash64("id", "start"), F.lit(shares)).alias("share")
+    before = (pieces.groupBy("length", own_share).agg(F.count("*").alias("before"))
               .withColumn("before", F.sum("before").over(Window.partitionBy("length").orderBy("share"))
                           - F.col("before")))
     order = Window.partitionBy("length", "share").orderBy("id", "start", "ids_crc32")
-    ranked = (pieces.select("*", share).withColumn("rank", F.row_number().over(order) - 1)
+    ranked = (pieces.select("*", own_share).withColumn("rank", F.row_number().over(order) - 1)
               .join(before, ["length", "share"]).withColumn("rank", F.col("rank") + F.col("before")))
     # At most a few runs per length: a bounded table, whatever the documents.
     placed = ranked.join(F.broadcast(runs), "length").where("rank >= low and rank < high")

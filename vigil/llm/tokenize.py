@@ -15,12 +15,13 @@ import hashlib
 import json
 import os
 import unicodedata
+import weakref
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,8 +116,10 @@ class TokenCodec:
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self._white = regex.compile(f"[{WHITE_SPACE}]+")
         self._symbols = byte_symbols()
-        self._words = Memo(self._word, 300_000)
-        self._chunks = Memo(self._chunk, 400_000)
+        # The memos don't hold the codec, so that its memory is free once it is let go.
+        own = weakref.proxy(self)
+        self._words = Memo(lambda word: own._word(word), 100_000)
+        self._chunks = Memo(lambda chunk: own._chunk(chunk), 400_000)
 
     def spell(self, symbols: str) -> list[str]:
         """The labels on the automaton's only path that spells ``symbols``.
@@ -157,14 +160,19 @@ class TokenCodec:
 
     def _chunk(self, chunk: str) -> bytes:
         """Ids of a stretch without white space, as little-endian 32-bit numbers."""
+        given = chunk
         if not chunk.isascii():
             chunk = unicodedata.normalize("NFC", chunk)
         # Letter by letter where the end of a word would change the result.
         lowered = "".join(c.lower() for c in chunk) if "Σ" in chunk else chunk.lower()
         letters = lowered.rstrip(".,!?")
         if letters.isalpha():  # the common case, without the pattern
+            if letters == given:
+                return self._word(letters)  # remembered as a stretch, so not as a word too
+            steady = letters.lower() == letters and unicodedata.is_normalized("NFC", letters)
+            ids = (self._chunks if steady else self._words)[letters]
             mark = lowered[len(letters):]
-            return self._words[letters] + self._words[mark] if mark else self._words[letters]
+            return ids + self._words[mark] if mark else ids
         return b"".join(map(self._words.__getitem__, self._pieces.findall(lowered)))
 
     def encode_bytes(self, text: str | None) -> bytes:
@@ -186,10 +194,20 @@ class TokenCodec:
         return " ".join(map(self.labels.__getitem__, ids))
 
 
-@lru_cache(maxsize=2)
-def codec(vocabulary: str) -> TokenCodec:
-    """The codec of a vocabulary; each worker process compiles it once."""
-    return TokenCodec(vocabulary)
+def share(spark: SparkSession, vocabulary: str) -> Broadcast:
+    """Broadcast a vocabulary (a few MB, whatever the data) for ``codec``."""
+    return spark.sparkContext.broadcast({"vocabulary": vocabulary})
+
+
+def codec(shared: Broadcast) -> TokenCodec:
+    """The codec of a shared vocabulary.
+
+    It is kept with the broadcast value: each worker process compiles it once, and
+    drops it with the broadcast when it goes on to tasks that don't need it."""
+    held = shared.value
+    if "codec" not in held:
+        held["codec"] = TokenCodec(held["vocabulary"])
+    return held["codec"]
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -204,25 +222,25 @@ def encode(df: DataFrame, vocabulary: str, text: str = "text", out: str = "token
     """Add the token ids of ``text`` as ``out`` (array<int>).
 
     A null or empty text gives an empty array.  An existing column named ``out``
-    is replaced.  ``vocabulary`` (a few MB, whatever the data) is broadcast."""
-    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
+    is replaced."""
+    shared = share(df.sparkSession, vocabulary)
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tool = codec(shared.value)
+        tool = codec(shared)
         for texts in batches:
-            yield pa.array([np.frombuffer(tool.encode_bytes(t), "<i4") for t in texts.to_pylist()],
+            yield pa.array([np.frombuffer(tool.encode_bytes(t.as_py()), "<i4") for t in texts],
                            pa.list_(pa.int32()))
     return df.withColumn(out, ids(F.col(text)))
 
 
 def decode(df: DataFrame, vocabulary: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
     """Add the text of the token ids as ``out``; null ids give an empty text."""
-    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(df.sparkSession, vocabulary)
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tool = codec(shared.value)
+        tool = codec(shared)
         for lists in batches:
             yield pa.array([tool.decode(x or ()) for x in lists.to_pylist()], pa.string())
     return df.withColumn(out, texts(F.col(ids)))
@@ -233,14 +251,14 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``ids_sha256`` covers the decimal ids joined by spaces, ``decoded_sha256`` the
     decoded text.  Both are made where the ids are, so that ids never travel."""
-    shared = spark.sparkContext.broadcast(read_vocabulary())
+    shared = share(spark, read_vocabulary())
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tool = codec(shared.value)
+        tool = codec(shared)
         for batch in batches:
             counts, of_ids, of_texts = [], [], []
-            for text in batch.column("text").to_pylist():
-                ids = tool.encode(text)
+            for text in batch.column("text"):
+                ids = tool.encode(text.as_py())
                 counts.append(len(ids))
                 of_ids.append(hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest())
                 of_texts.append(hashlib.sha256(tool.decode(ids).encode()).hexdigest())

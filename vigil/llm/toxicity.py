@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -159,7 +159,7 @@ def tag(texts: list[str | None], model: ToxicityModel) -> tuple[np.ndarray, list
     return 1 / (1 + np.exp(-np.clip(x, -30, 30))), spans
 
 
-def portions(texts: list[str | None], size: int = CHARACTERS_AT_ONCE) -> Iterator[list[str | None]]:
+def portions(texts: Iterable[str | None], size: int = CHARACTERS_AT_ONCE) -> Iterator[list[str | None]]:
     """Runs of ``texts`` in order, each closed once it holds ``size`` characters.
 
     The field needs some hundred bytes a word while it scores, so a whole Arrow
@@ -183,7 +183,7 @@ def toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") ->
     @F.arrow_udf(RESULT)
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            tagged = [tag(part, shared.value) for part in portions(batch.to_pylist())]
+            tagged = [tag(part, shared.value) for part in portions(t.as_py() for t in batch)]
             scores = np.concatenate([np.zeros(0), *(s for s, _ in tagged)])
             spans = pa.array([[{"start": a, "stop": b} for a, b in s] for _, part in tagged for s in part],
                              pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))
