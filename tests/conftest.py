@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["transactions_raw", "tx_messages", "bank_customers_raw", "churn_requests",
-          "diabetes_features", "eval_predictions"]
+          "diabetes_features", "eval_predictions", "tx_fraud_labels"]
 
 
 @pytest.fixture(scope="session")

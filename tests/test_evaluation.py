@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows
+from vigil.operators.thresholds import choose_threshold
 from vigil.plans import evaluation as ev
 
 CASES = [
@@ -22,6 +23,7 @@ CASES = [
     ("bootstrap_f1_histogram", ev.BOOTSTRAP_F1_HISTOGRAM_SQL, 9),
     ("f1_normal_fit", ev.F1_NORMAL_FIT_SQL, 6),
     ("f1_confidence_interval", ev.F1_CONFIDENCE_INTERVAL_SQL, 6),
+    ("choose_fraud_threshold", ev.CHOOSE_FRAUD_THRESHOLD_SQL, 9),
     ("required_sample_size", ev.REQUIRED_SAMPLE_SIZE_SQL, 9),
 ]
 
@@ -47,3 +49,18 @@ def test_compare_models_t_test(spark, sf_dir):
         assert abs(r["difference"] - (statistics.mean(b) - statistics.mean(a))) < 1e-12
         assert 0.0 <= r["p_value"] <= 1.0
         assert r["reject"] == (r["p_value"] < 0.01)
+
+
+def test_threshold_keeps_every_limit(spark):
+    """Made-up scores: a month's refund brings its missed amount back below the cap."""
+    rows = [("m", "2023-01-01", 600000.0, 1, 0.1), ("m", "2023-01-02", -200000.0, 1, 0.2),
+            ("m", "2023-02-01", 10.0, 0, 0.2), ("m", "2023-02-01", 10.0, 1, 0.3),
+            ("m", "2023-02-01", 10.0, 1, None), ("m", "2023-02-01", 10.0, None, 0.3),
+            ("none", "2023-02-01", 10.0, 0, 0.5)]
+    scored = spark.createDataFrame(
+        rows, "model string, tx_datetime string, tx_amount double, tx_fraud int, probability double")
+    best = lambda **limits: {r.model: tuple(r)[1:] for r in choose_threshold(scored, **limits).collect()}
+    assert best(missed_limit=1, decline_limit=1)["m"] == (4, 0.1, 0, 1, 0.25)
+    assert best(missed_limit=1, decline_limit=0)["m"] == (4, 0.3, 2, 0, 0.5)
+    assert best(missed_limit=1, decline_limit=0, amount_limit=300000)["m"] == (4, None, None, None, None)
+    assert best()["none"] == (1, None, None, None, None)

@@ -11,6 +11,7 @@ CASES = [
     ("decode_transaction_messages", ms.DECODE_TRANSACTION_MESSAGES_SQL),
     ("terminal_reset_counter", ms.TERMINAL_RESET_COUNTER_SQL),
     ("counter_threshold_alerts", ms.COUNTER_THRESHOLD_ALERTS_SQL),
+    ("backfill_transactions_from_stream", ms.BACKFILL_TRANSACTIONS_FROM_STREAM_SQL),
     ("terminal_counter_by_partition", ms.TERMINAL_COUNTER_BY_PARTITION_SQL),
 ]
 
@@ -54,3 +55,11 @@ def test_counters_go_on_after_a_restart(spark, sf_dir, tmp_path):
                              ["msg_partition"]).awaitTermination()
     assert counters(spark.read.parquet(one)) == counters(ms.counted_messages(spark, sf_dir))
     assert counters(spark.read.parquet(each)) == counters(ms.terminal_counter_by_partition(spark, sf_dir))
+
+
+def test_backfill_keeps_unusable_messages_apart(spark, small_dir, tmp_path):
+    rows = ms.backfill_transactions_from_stream(spark, small_dir, str(tmp_path / "rows"), str(tmp_path / "rejects"))
+    assert rows.count() > 0 and rows.where("tx_datetime not rlike '^.{10} .{8}$'").count() == 0
+    rejects = spark.read.parquet(str(tmp_path / "rejects"))
+    decoded = ms.decode_messages(rejects, keep=ms.MESSAGE_KEYS)
+    assert decoded.where(~ms.any_missing(decoded, ms.MESSAGE_COLUMNS) & ms.F.col("tx_datetime").rlike(ms.EVENT_TIME)).count() == 0

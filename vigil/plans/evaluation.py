@@ -14,6 +14,7 @@ from vigil.operators import metrics as mt
 from vigil.operators import sampling as sm
 from vigil.operators import stats as st
 from vigil.operators.profile import column_moments
+from vigil.operators.thresholds import choose_threshold
 from vigil.session import materialize, scratch_path
 from vigil.sources.tables import read_table, write_parquet
 
@@ -39,6 +40,11 @@ def confusion_matrix_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.confusion_matrix(eval_predictions(spark, data_dir), MODEL, with_skipped=True)
 
 
+def choose_fraud_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's threshold with the fewest errors within the business limits."""
+    return choose_threshold(eval_predictions(spark, data_dir))
+
+
 def accuracy_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.accuracy(eval_predictions(spark, data_dir), MODEL)
 
@@ -297,3 +303,28 @@ SELECT model, stddev_samp(f1) AS sigma,
          AS n_required
 FROM b GROUP BY model
 """
+
+# Every probability of a model against every month, with the amounts missed below it.
+CHOOSE_FRAUD_THRESHOLD_SQL = """
+WITH r AS (SELECT *, substr(tx_datetime, 1, 7) AS month FROM eval_predictions
+           WHERE tx_fraud IS NOT NULL AND probability IS NOT NULL AND NOT isnan(probability)),
+p AS (SELECT model, probability AS t, count(*) FILTER (WHERE tx_fraud = 1) AS fraud,
+             count(*) FILTER (WHERE tx_fraud = 0) AS clean, count(*) AS n FROM r GROUP BY ALL),
+e AS (SELECT model, t, sum(n) OVER (PARTITION BY model) AS n,
+             sum(fraud) OVER (PARTITION BY model ORDER BY t) - fraud AS fn,
+             sum(clean) OVER (PARTITION BY model ORDER BY t DESC) AS fp FROM p),
+a AS (SELECT model, month, probability AS t, sum(tx_amount::DECIMAL(18,2)) AS amount
+      FROM r WHERE tx_fraud = 1 GROUP BY ALL),
+g AS (SELECT p.model, p.t, m.month, coalesce(a.amount, 0) AS amount
+      FROM p JOIN (SELECT DISTINCT model, month FROM r) m USING (model)
+      LEFT JOIN a ON a.model = p.model AND a.month = m.month AND a.t = p.t),
+l AS (SELECT model, t, sum(amount) OVER (PARTITION BY model, month ORDER BY t) - amount AS missed FROM g),
+w AS (SELECT model, t, max(missed) AS missed FROM l GROUP BY ALL),
+b AS (SELECT e.*, row_number() OVER (PARTITION BY model ORDER BY fn + fp, t) AS place
+      FROM e JOIN w USING (model, t)
+      WHERE fn / n <= 0.02 AND fp / n <= 0.05 AND missed <= 500000)
+SELECT k.model, k.n::BIGINT AS n, b.t AS threshold, b.fn::BIGINT AS fn, b.fp::BIGINT AS fp,
+       (b.fn + b.fp) / b.n AS error_rate
+FROM (SELECT model, sum(n) AS n FROM p GROUP BY model) k
+LEFT JOIN b ON b.model = k.model AND b.place = 1
+"""

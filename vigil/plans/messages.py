@@ -11,13 +11,14 @@ from vigil.operators.partitioning import spread
 from vigil.schemas import MESSAGE_COLUMNS
 from vigil.session import materialize, scratch_path
 from vigil.sources.messages import read_messages
-from vigil.sources.tables import read_table, table_path
+from vigil.sources.tables import read_parquet, read_table, table_path, write_parquet
 from vigil.streaming.counters import ARRIVAL_ORDER, count_messages
 from vigil.streaming.ingest import running_totals
 from vigil.streaming.scoring import decode_messages
 
 MESSAGES = "tx_messages"
 MESSAGE_KEYS = ["msg_partition", "msg_offset"]
+EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?\z"
 
 
 def messages_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +30,29 @@ def decode_transaction_messages(spark: SparkSession, data_dir: str) -> DataFrame
     return decode_messages(messages_table(spark, data_dir), keep=MESSAGE_KEYS)
 
 
+def backfill_transactions_from_stream(spark: SparkSession, data_dir: str, out: str | None = None,
+                                      rejects: str | None = None) -> DataFrame:
+    """Streamed transactions with their latest confirmed label, in the layout of raw
+    transactions, written to ``out``.
+
+    Messages with a missing field or a badly formed time go to ``rejects`` as they
+    came.  Redelivered messages count once; transactions wait until they have a label.
+    Both paths must be new; by default they lie in the shared scratch folder."""
+    out, rejects = out or scratch_path(spark, "backfill"), rejects or scratch_path(spark, "rejects")
+    kept = [*MESSAGE_KEYS, "value"]
+    decoded = materialize(decode_messages(messages_table(spark, data_dir), keep=kept))
+    usable = F.coalesce(~any_missing(decoded, MESSAGE_COLUMNS) & F.col("tx_datetime").rlike(EVENT_TIME), F.lit(False))
+    write_parquet(decoded.where(~usable).select(kept), rejects)
+    time = F.translate(F.substring("tx_datetime", 1, 19), "T", " ")
+    # Rows are told apart by the time as sent, fractions included.
+    transactions = decoded.where(usable).select(MESSAGE_COLUMNS).distinct().withColumn("tx_datetime", time)
+    labels = (read_table(spark, data_dir, "tx_fraud_labels").groupBy("tranaction_id")
+              .agg(F.max_by("tx_fraud", "labelled_at").alias("tx_fraud")).where("tx_fraud is not null"))
+    rows = transactions.join(labels, "tranaction_id").select(*MESSAGE_COLUMNS, "tx_fraud")
+    write_parquet(rows, out)
+    return read_parquet(spark, out, rows.schema)
+
+
 def counted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages (all seven fields present) with the counter after each."""
     decoded = decode_messages(messages_table(spark, data_dir), keep=ARRIVAL_ORDER)
@@ -143,6 +167,16 @@ FROM (SELECT {cols},
 
 DECODE_TRANSACTION_MESSAGES_SQL = _decode_sql(MESSAGE_KEYS)
 
+BACKFILL_TRANSACTIONS_FROM_STREAM_SQL = f"""
+WITH d AS (SELECT DISTINCT {", ".join(MESSAGE_COLUMNS)} FROM ({_decode_sql(MESSAGE_KEYS)})
+           WHERE {" AND ".join(f"{c} IS NOT NULL" for c in MESSAGE_COLUMNS)}
+             AND regexp_full_match(tx_datetime, '\\d{{4}}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d([.]\\d+)?')),
+l AS (SELECT tranaction_id, tx_fraud FROM tx_fraud_labels
+      QUALIFY row_number() OVER (PARTITION BY tranaction_id ORDER BY labelled_at DESC) = 1)
+SELECT d.* REPLACE (replace(left(tx_datetime, 19), 'T', ' ') AS tx_datetime), l.tx_fraud
+FROM d JOIN l USING (tranaction_id) WHERE l.tx_fraud IS NOT NULL
+"""
+
 _COUNTED_SQL = f"""
 WITH d AS ({_decode_sql(ARRIVAL_ORDER)}),
 v AS (SELECT *, (terminal_id = 13)::INT AS r FROM d
