@@ -78,3 +78,7 @@ def test_publish_round_trip(spark, sf_dir):
 
 def test_late_arrival_profile(spark, sf_dir, duck):
     assert_same_rows(tx.late_arrival_profile(spark, sf_dir), duck.sql(tx.LATE_ARRIVAL_PROFILE_SQL))
+
+
+def test_transaction_history_features(spark, sf_dir, duck):
+    assert_same_rows(tx.transaction_history_features(spark, sf_dir), duck.sql(tx.TRANSACTION_HISTORY_FEATURES_SQL), 6)

@@ -12,9 +12,10 @@ from vigil.operators import cleanse as cl
 from vigil.operators import profile as pr
 from vigil.operators import sampling as sm
 from vigil.operators.features import assemble_array
+from vigil.operators.history import past_totals
 from vigil.operators.quantiles import approx_quantiles, exact_quantiles_many, quantile_table
 from vigil.schemas import FRAUD_FEATURES, MESSAGE_COLUMNS, SOURCE_FILE, TRANSACTION_COLUMNS
-from vigil.session import scratch_path
+from vigil.session import materialize, scratch_path
 from vigil.sources.snapshots import new_run_id, read_snapshot, write_snapshot
 from vigil.sources.tables import read_table
 
@@ -84,6 +85,26 @@ def iqr_upper_fence_amount(spark: SparkSession, data_dir: str, column: str = "tx
     return kept
 
 
+def transaction_history_features(spark: SparkSession, data_dir: str, week: int = 604_800) -> DataFrame:
+    """Each valid transaction with its customer's spending of the last ``week`` (in
+    seconds, the row itself included) and its terminal's fraud share of the week
+    before that, since labels are known only a week later."""
+    raw = cl.drop_duplicates(raw_transactions(spark, data_dir).select(TRANSACTION_COLUMNS))
+    rows = materialize(cl.drop_missing(cl.filter_datetime_format(raw)))
+    time = "tx_time_seconds"
+    customers = past_totals(rows, "customer_id", time, "tx_amount", week - 1, 0).select(
+        "customer_id", time, F.col("count").alias("customer_count"),
+        (F.col("total") / F.col("count")).alias("customer_mean_amount"))
+    frauds = rows.withColumn("fraud", (F.col("tx_fraud") == 1).cast("int"))
+    terminals = past_totals(frauds, "terminal_id", time, "fraud", 2 * week - 1, week).select(
+        "terminal_id", time, F.col("count").alias("terminal_count"),
+        F.when(F.col("count") > 0, F.col("total") / F.col("count")).otherwise(0.0).alias("terminal_fraud_share"))
+    return (rows.select("tranaction_id", "customer_id", "terminal_id", "tx_amount", time)
+            .join(customers, ["customer_id", time]).join(terminals, ["terminal_id", time])
+            .select("tranaction_id", "customer_id", "terminal_id", "tx_amount", time, "customer_count",
+                    "customer_mean_amount", "terminal_count", "terminal_fraud_share"))
+
+
 def drop_duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.drop_duplicates(raw_transactions(spark, data_dir))
 
@@ -344,3 +365,13 @@ SELECT days_late, rows, fraud_rows, rows / sum(rows) OVER () AS share FROM (
   FROM transactions_raw WHERE coalesce({_SHAPE}, false) GROUP BY 1)
 WHERE days_late IS NOT NULL
 """
+
+TRANSACTION_HISTORY_FEATURES_SQL = _FENCE_CHAIN + """
+SELECT tranaction_id, customer_id, terminal_id, tx_amount, tx_time_seconds,
+       count(*) OVER c AS customer_count, avg(tx_amount) OVER c AS customer_mean_amount,
+       count(*) OVER t AS terminal_count,
+       coalesce(avg((tx_fraud = 1)::INT) OVER t, 0) AS terminal_fraud_share
+FROM s3
+WINDOW c AS (PARTITION BY customer_id ORDER BY tx_time_seconds RANGE BETWEEN 604799 PRECEDING AND CURRENT ROW),
+       t AS (PARTITION BY terminal_id ORDER BY tx_time_seconds RANGE BETWEEN 1209599 PRECEDING AND 604800 PRECEDING)
+"""
