@@ -176,6 +176,99 @@ def test_licenses_by_rule(spark):
     assert got == [["MIT"], ["MIT"], [], [], [], ["BSD-3-Clause"]]
 
 
+# The notices as their licenses give them; names and years are made up for the test.
+NOTICES = {
+    "MIT": """Copyright (c) 2020 A. Holder
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY.""",
+    "ISC": """Copyright (c) 2020 A. Holder
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES.""",
+    "BSD-2-Clause": """Copyright (c) 2020, A. Holder
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+""",
+    "Apache-2.0": """Copyright 2020 A. Holder
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.""",
+    "GPL-3.0": """Copyright (C) 2020  A. Holder
+
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License
+along with this program.  If not, see <https://www.gnu.org/licenses/>.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+}
+NOTICES["BSD-3-Clause"] = NOTICES["BSD-2-Clause"] + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+NOTICES["GPL-2.0"] = (NOTICES["GPL-3.0"].replace("software: you", "software; you")
+                      .replace("Foundation, either version 3", "Foundation; either version 2"))
+
+
+def test_every_license_is_found_by_its_notice(spark):
+    cases = [(text, license_) for license_, text in NOTICES.items()]
+    for mark in (" *", "#", "//"):
+        cases += [("\n".join(f"{mark} {line}".rstrip() for line in text.split("\n")), license_) for text, license_ in cases[:len(NOTICES)]]
+    cases += [(" ".join(text.split("A. Holder")[-1].split()), license_) for text, license_ in cases[:len(NOTICES)]]
+    cases += [(text.replace("http://", "https://"), license_) for text, license_ in cases if license_ == "Apache-2.0"]
+    short = [(license_, order[0]) for license_, order in licenses.RULES if len(order) == 1]
+    cases += [(f"Some text\n{licenses.SENTENCES[name]}\nMore", license_) for license_, name in short]
+    assert {license_ for _, license_ in cases} == {license_ for license_, _ in licenses.RULES}
+    # Another license that shares a part of a known sentence.
+    cases.append((NOTICES["GPL-3.0"].replace("GNU General", "GNU Affero General"), None))
+    got = licenses.licenses(table(spark, [text for text, _ in cases])).orderBy("doc_id").collect()
+    assert [r.licenses for r in got] == [[license_] if license_ else [] for _, license_ in cases]
+
+
 def test_fingerprints_are_free_of_context(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "ROWS_PER_RANGE", 3)
     rng = random.Random(9)

@@ -36,7 +36,7 @@ SENTENCES = {
     "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "gpl2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     "gpl-useful": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
-    "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
+    "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "cc-by-named": "Licensed under CC BY 4.0.",
     "cc-by-sa-named": "Licensed under CC BY-SA 4.0.",
     "cc-by-nc-named": "Licensed under CC BY-NC 4.0.",
@@ -72,6 +72,9 @@ MARKS = ["licen", "permission", "redistribut", "copyright", "software", "rights
 _LETTERS = r"[^\p{L}\p{N}]+"
 # A full stop, colon or the like before white space ends a sentence.
 _END = r"(?<=[.!?:])[^\p{L}\p{N}\s]*\s+"
+_EMPTY_LINE = r"\n\s*\n"
+# A link is a sentence of its own, as notices set it apart or not; its scheme doesn't count.
+_LINK = r"\s<?https?://(\S+)"
 
 
 def sentences(text: Column, lines: bool) -> Column:
@@ -79,17 +82,32 @@ def sentences(text: Column, lines: bool) -> Column:
     space.  Empty lines end a sentence; with ``lines`` every line does, as in lists
     of short notices, and without it long notices may be wrapped and commented."""
     if not lines:
-        text = F.regexp_replace(text, r"\n[ \t]*(?:[#*;]+|//+|--+)[ \t]*(?=\S)", " ")
-    parts = F.split(text, _END + (r"|\n" if lines else r"|\n\s*\n"))
+        text = F.regexp_replace(text, r"\n[ \t]*(?:[#*;]+|//+|--+)", "\n")
+    parts = F.split(F.regexp_replace(text, _LINK, "\n\n$1\n\n"), _END + "|" + (r"\n" if lines else _EMPTY_LINE))
     return F.transform(parts, lambda s: F.trim(F.regexp_replace(F.lower(s), _LETTERS, " ")))
 
 
+def cut(notice: str) -> list[str]:
+    """A known notice in the sentences that ``sentences`` makes of it."""
+    parts = regex.split(_END + "|" + _EMPTY_LINE, regex.sub(_LINK, r"\n\n\1\n\n", notice))
+    return [s for s in (regex.sub(_LETTERS, " ", p.lower()).strip() for p in parts) if s]
+
+
 def names(sentences_: Column, known: dict[str, str]) -> Column:
-    """A text's sentences as one string: ``<name>`` for a known one, ``.`` for others."""
-    table = F.create_map(*[F.lit(x) for name, sentence in known.items()
-                           for x in (regex.sub(_LETTERS, " ", sentence.lower()).strip(), f"<{name}>")])
-    return F.array_join(F.transform(F.filter(sentences_, lambda s: s != ""),
-                                    lambda s: F.coalesce(F.try_element_at(table, s), F.lit("."))), "")
+    """A text's sentences as one string: ``<name>`` for a known one, ``.`` for others.
+
+    A known one that the splitter cuts is found by all its parts, one after another."""
+    parts = {name: cut(sentence) for name, sentence in known.items()}
+    marks = {p[0]: f"<{name}>" for name, p in parts.items() if len(p) == 1}
+    for part in (x for p in parts.values() if len(p) > 1 for x in p):
+        marks.setdefault(part, f"{{{len(marks)}}}")
+    table = F.create_map(*[F.lit(x) for pair in marks.items() for x in pair])
+    found = F.array_join(F.transform(F.filter(sentences_, lambda s: s != ""),
+                                     lambda s: F.coalesce(F.try_element_at(table, s), F.lit("."))), "")
+    for name, p in parts.items():
+        if len(p) > 1:
+            found = F.replace(found, F.lit("".join(marks[x] for x in p)), F.lit(f"<{name}>"))
+    return F.regexp_replace(found, r"\{\d+\}", ".")
 
 
 def licenses(df: DataFrame, text: str = "text", known: dict[str, str] = SENTENCES,
