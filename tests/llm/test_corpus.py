@@ -176,6 +176,19 @@ def test_licenses_by_rule(spark):
     assert got == [["MIT"], ["MIT"], [], [], [], ["BSD-3-Clause"]]
 
 
+def test_hidden_elements_end_where_they_do():
+    def shown(html):
+        nodes = pages.Nodes()
+        nodes.read(html)
+        return " ".join(text for _, text in nodes.texts)
+    for tag in ("<svg-icon></svg-icon>", "<button-group></button-group>", "<title-bar></title-bar>", "<svg/>", '<math class="a" />',
+                "<button>", "<object data='a'>", "<svg><title/><svg>x</svg>x</svg>", "<SVG>x</svg >", "</button>",
+                "<button>x</button>", "<select><option>x</select>", "<script>'<p>x'</script>", "<style>x</style>"):
+        assert shown(f"<nav>{tag}</nav><p>One</p><svg><path/>x</svg><p>two") == "One two", tag
+    assert shown("<button><p>One</p><button>x</button><p>two") == "One two"
+    assert shown("<p>One <button>x</button>two</p><script>x<p>x") == "One two"
+
+
 # The notices as their licenses give them; names and years are made up for the test.
 NOTICES = {
     "MIT": """Copyright (c) 2020 A. Holder

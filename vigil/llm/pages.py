@@ -45,10 +45,13 @@ KINDS = {"heading": "h1 h2 h3 h4 h5 h6", "paragraph": "p blockquote pre figcapti
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q s samp "
              "small source span strike strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is no text of the page.
-RAW = "script|style|title|template|noscript|svg|iframe|object|select|button|textarea|canvas|math"
+# Elements whose content is no text of the page.  Those of the first kind hold no tags
+# and run to the end of the page if unclosed; those of the second hide nothing then.
+RAW = "script|style|title|textarea"
+HIDING = set("template noscript svg iframe object select button canvas math".split())
+SILENT = HIDING | set(RAW.split("|"))
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + RAW + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(" + RAW + r")(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<!/)>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
 ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|data-article|hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 # What an opening tag ends without its closing tag.
@@ -75,6 +78,22 @@ def _attributes(text: str) -> tuple[int, int]:
 _attribute_memo = Memo(_attributes, 50_000, 200)
 
 
+def _hidden(tags: list[re.Match]) -> dict[int, int]:
+    """Where each closed element that hides its content starts and ends."""
+    ends: dict[int, int] = {}
+    open_: dict[str, list[int]] = {tag: [] for tag in HIDING}
+    for m in tags:
+        tag = m[3] and m[3].lower()
+        if tag not in HIDING:
+            continue
+        if m[2]:
+            if open_[tag]:
+                ends[open_[tag].pop()] = m.end()
+        elif not (tag in ("svg", "math") and m[4].endswith("/")):
+            open_[tag].append(m.start())
+    return ends
+
+
 class Nodes:
     """The block elements of several pages in page order, and their texts."""
 
@@ -108,7 +127,11 @@ class Nodes:
             block.clear()
             linked = 0
 
-        for m in MARKUP.finditer(html):
+        tags = list(MARKUP.finditer(html))
+        hidden = _hidden(tags)
+        for m in tags:
+            if m.start() < at:
+                continue
             if m.start() > at:
                 text = html[at:m.start()]
                 block.append(unescape(text) if "&" in text else text)
@@ -118,7 +141,9 @@ class Nodes:
             if tag is None:
                 continue
             tag = tag.lower()
-            if tag in INLINE:
+            if tag in SILENT:
+                at = hidden.get(m.start(), at)
+            elif tag in INLINE:
                 in_link = (not m[2]) if tag == "a" else in_link
             elif tag == "br":
                 block.append(" ")
