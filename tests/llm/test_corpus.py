@@ -289,9 +289,22 @@ def test_fingerprints_are_free_of_context(spark, monkeypatch):
     got = fingerprints.with_next(table(spark, texts), "doc_id", "text", "next").orderBy("doc_id").collect()
     assert [r.next for r in got] == texts[1:] + texts[:1]
     shared = prose(rng, 30)
-    rows = table(spark, [shared, prose(rng, 7) + " " + shared]).withColumn("w", fingerprints.word_hashes(fingerprints.F.col("text")))
-    a, b = ({x.hash: x.at for x in r.a} for r in rows.select(fingerprints.anchors("w").alias("a")).collect())
-    assert a and all(b[h] == at + 7 for h, at in a.items())
+    before = prose(rng, 7) + " 🙂 "
+    rows = table(spark, [shared, before + shared]).withColumn("c", fingerprints.characters(fingerprints.F.col("text")))
+    rows = rows.withColumn("h", fingerprints.inner_hashes("c")).orderBy("doc_id")
+    a, b = ([(x.hash, x.at) for x in r.a] for r in rows.select(fingerprints.anchors("c", "h").alias("a")).collect())
+    assert a and {(h, at + len(before)) for h, at in a} <= set(b)
+
+
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    rng = random.Random(11)
+    short = [f"{prose(rng, n)} end" for n in (4, 5, 6, 7) for _ in range(10)]
+    short = [t for t in short if len(t) >= 32]
+    texts = ["a", "b", " ", "日本", "one two", "one two three four", "", None] + short + [t[:len(t) // 2 + 1] + "#" * 9 for t in short]
+    got = [r.fingerprint for r in fingerprints.with_fingerprint(table(spark, texts)).orderBy("doc_id").collect()]
+    assert [not f for f in got] == [not t for t in texts]
+    assert len({tuple(f) for f in got[:7]}) == 7
+    assert len(short) > 5 and all(set(a) & set(b) for a, b in zip(got[8:], got[8 + len(short):]))
 
 
 def test_pipeline_keeps_clean_documents_once(spark, tmp_path):

@@ -1,7 +1,7 @@
 """Document fingerprints from closed syncmers, as Spark expressions only.
 
-A text is a row of words.  Of every ``K`` successive words the run is chosen if its
-smallest inner word, by hash, is the first or the last one.  The choice looks at
+Of every ``K`` successive characters the run is chosen if the smallest of its inner
+runs of ``S`` characters, by hash, is the first or the last one.  The choice looks at
 nothing but the run itself, so texts that share a passage choose the same anchors
 in it, wherever it stands.  A fingerprint holds the smallest hashes of the chosen
 runs; the share that two fingerprints have in common estimates that of the runs.
@@ -9,40 +9,56 @@ runs; the share that two fingerprints have in common estimates that of the runs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.sources.tables import read_table
 
-K = 4        # words in a run
+K = 12       # characters in a run
+S = 8        # characters in an inner run
 SIZE = 64    # hashes in a fingerprint; all of a text with fewer
 ROWS_PER_RANGE = 5000
-# Scripts written without spaces, where every character counts as a word.
-UNSPACED = r"([฀-໿က-႟ក-៿぀-ヿ㐀-鿿])"
+WIDTH = 4    # bytes of a character in UTF-32
+
+
+def characters(text: Column) -> Column:
+    """A text's characters, four bytes each, so that any run is found at once.  White
+    space of any length and kind counts as one space."""
+    return F.encode(F.regexp_replace(text, r"[\t\n\x0B\f\r]\s*| \s+", " "), "UTF-32")
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once.  A binary column would be copied
+    whole at each look."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _hash(chars: Column, at: Column, size: int) -> Column:
+    return F.xxhash64(F.substring(chars, at * WIDTH + 1, F.lit(size * WIDTH)))
 
 
-def word_hashes(text: Column) -> Column:
-    """The hashes of a text's words, in order."""
-    text = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
-    words = F.filter(F.split(F.translate(text, "\n\t\r\f", "    "), " "), lambda w: w != "")
-    return F.transform(words, lambda w: F.xxhash64(w))
+def inner_hashes(chars: str) -> Column:
+    """The hashes of all runs of ``S`` characters, in order; none for texts shorter than ``K``."""
+    c = F.col(chars)
+    places = F.sequence(F.lit(0), (F.octet_length(c) / WIDTH).cast("int") - S)
+    return F.when(F.octet_length(c) >= K * WIDTH, _bound(c, lambda b: F.transform(places, lambda i: _hash(b, i, S)))).otherwise(F.array().cast("array<long>"))
 
 
-def anchors(hashes: str) -> Column:
-    """``at`` (number of the first word) and ``hash`` of each chosen run.
+def anchors(chars: str, inner: str) -> Column:
+    """``at`` (number of the first character) and ``hash`` of each chosen run.
 
-    ``hashes`` names a column of word hashes.  A text of fewer than ``K`` words has
-    one run: itself.  A text without words has none."""
-    h = F.col(hashes)
-    word = lambda i, j: F.get(h, i + j)
+    ``chars`` and ``inner`` name columns of characters and of their inner hashes.  A
+    text without a chosen run has one: itself.  An empty text has none."""
+    c, h, last = F.col(chars), F.col(inner), K - S
 
-    def run(i: Column) -> Column:
-        inner = F.least(*[word(i, j) for j in range(1, K - 1)])
-        return F.when(F.least(word(i, 0), word(i, K - 1)) <= inner,
-                      F.struct(i.alias("at"), F.xxhash64(*[word(i, j) for j in range(K)]).alias("hash")))
-    chosen = F.filter(F.transform(F.sequence(F.lit(0), F.size(h) - K), run), lambda r: r.isNotNull())
-    whole = F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(h).alias("hash")))
-    return F.when(F.size(h) >= K, chosen).when(F.size(h) > 0, whole).otherwise(F.slice(whole, 1, 0))
+    def chosen(i: Column) -> Column:
+        return F.least(F.get(h, i), F.get(h, i + last)) <= F.least(*[F.get(h, i + j) for j in range(1, last)])
+    starts = F.when(F.size(h) > 0, F.filter(F.sequence(F.lit(0), F.size(h) - 1 - last), chosen)).otherwise(F.array().cast("array<int>"))
+    runs = _bound(c, lambda b: F.transform(starts, lambda i: F.struct(i.alias("at"), _hash(b, i, K).alias("hash"))))
+    whole = F.filter(F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(c).alias("hash"))), lambda _: F.octet_length(c) > 0)
+    return _bound(runs, lambda r: F.when(F.size(r) > 0, r).otherwise(whole))
 
 
 def fingerprint(anchors_: Column) -> Column:
@@ -95,9 +111,9 @@ def with_fingerprint(df: DataFrame, text: str = "text", out: str = "fingerprint"
     """Add the fingerprint of ``text`` (array<long>); a null text has an empty one.
 
     The steps are columns of their own, or each use would repeat them."""
-    return (df.withColumn("_words", word_hashes(F.coalesce(F.col(text), F.lit(""))))
-            .withColumn("_anchors", anchors("_words")).withColumn(out, fingerprint(F.col("_anchors")))
-            .drop("_words", "_anchors"))
+    return (df.withColumn("_chars", characters(F.coalesce(F.col(text), F.lit(""))))
+            .withColumn("_inner", inner_hashes("_chars")).withColumn("_anchors", anchors("_chars", "_inner"))
+            .withColumn(out, fingerprint(F.col("_anchors"))).drop("_chars", "_inner", "_anchors"))
 
 
 def edited_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
