@@ -143,6 +143,16 @@ def test_toxicity_and_quality_on_held_out_rows(spark):
     assert docs.where(quality.quality(docs, quality.fit_quality(docs, nothing)) >= 0.5).count() == len(texts + ODD)
 
 
+def test_offensive_words_of_later_documents_have_weight(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "FIELD_ROWS", 60)
+    rng = random.Random(12)
+    # Both offensive words are made up for the test.
+    texts = [prose(rng, 30) + ("" if i % 2 else " vileword" if i < 200 else " grimterm") for i in range(400)]
+    known = spark.createDataFrame([(i, 1 - i % 2) for i in range(400)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(table(spark, texts), known)
+    assert all(toxicity.tag([f"ba lo {word} ti"], model)[1] == [[(6, 14)]] for word in ("vileword", "grimterm"))
+
+
 def test_archives_round_trip_and_revisit(spark):
     rows = [(3, "http://a/", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "u\r\nX: y", None), (4, "v", ""), (5, "w", "\r\n\r\nbody\r\n\r\n")]
     got = {r.page_id: r for r in warc.read_members(*warc.archive_pages(

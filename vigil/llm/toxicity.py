@@ -110,7 +110,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows_per_class: int =
         chosen = part if chosen is None else chosen.unionByName(part)
     chosen = documents.sparkSession.createDataFrame(chosen.collect(), "doc_id long, toxic int")
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .dropDuplicates(["doc_id"]).orderBy("doc_id").select("text", "toxic").collect())
+            .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "toxic").collect())
     toxic = np.array([r.toxic for r in rows], int)
     if len(set(toxic)) < 2:
         return ToxicityModel(np.zeros(FEATURES), np.ones((2, 2)), np.array([0, 0, 5.0 if toxic.any() else -5.0]))
