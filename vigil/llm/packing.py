@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.tables import stored
-from vigil.llm.tokenize import codec, read_vocabulary, share
+from vigil.llm.tokenize import read_vocabulary, share
 from vigil.sources.tables import read_table
 
 WINDOW = 4096
@@ -73,11 +73,12 @@ def cut(df: DataFrame, vocabulary: str, key: str, text: str, capacity: int) -> D
     shared = share(df.sparkSession, vocabulary)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tool, end = codec(shared), END_ID.to_bytes(4, "little")
+        end = END_ID.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for key_, text_ in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = memoryview(tool.encode_bytes(text_.as_py()) + end)  # one text at a time
+            encoded = shared.value.encode_all(t.as_py() for t in batch.column(1))
+            for key_, found in zip(batch.column(0).to_pylist(), encoded):
+                ids = memoryview(found.tobytes() + end)
                 for start in range(0, len(ids), 4 * capacity):
                     part = ids[start:start + 4 * capacity]
                     rows.append((key_, start // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4))

@@ -1,12 +1,8 @@
 """Byte-pair encoding and decoding with an automaton compiled from merge rules.
 
-The automaton reads tokens.  It starts with one state that every symbol leads
-back to, so that any sequence of single symbols is accepted.  Each merge
-``(a, b)`` then applies one gadget: the state behind ``a`` is split into a copy
-that no longer accepts ``b``, and a new arc ``ab`` runs wherever ``a`` did, to the
-state behind ``b``.  After the last merge the automaton accepts exactly one
-spelling of every word, the one that applying the merges by rank gives, so
-encoding follows its transitions and decoding writes the labels of the arcs.
+Texts are read in slices.  Each distinct word of a slice follows the automaton's
+transitions once (:mod:`vigil.llm.automaton`), and its token ids are copied to all
+its places.  Decoding writes the labels of the arcs.
 """
 
 from __future__ import annotations
@@ -15,8 +11,9 @@ import hashlib
 import json
 import os
 import unicodedata
-import weakref
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,72 +22,30 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.memo import Memo
+from vigil.llm.automaton import WORD_END, Automaton
 from vigil.sources.tables import read_table
 
-WORD_END = "</w>"
 # Unicode's White_Space characters.  str.split() also splits at the four
 # information separators below, which are not among them.
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0  -     　"
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
+# Characters of text that a task encodes at once; bounds its memory.
+SLICE = 4_000_000
 
 
-def byte_symbols() -> list[str]:
-    """The printable character that stands for each byte in byte-level
-    vocabularies: itself if printable, else the next one from U+0100 on."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    spare = iter(range(256, 512))
-    return [chr(b) if b in printable else chr(next(spare)) for b in range(256)]
-
-
-class MergeAutomaton:
-    """The deterministic automaton of a ranked merge list.
-
-    States are kept as what they refuse: ``refused[a]`` maps each label that the
-    state behind ``a`` doesn't accept to the time it was refused, and a label
-    made by a merge inherits what was refused of its left part before it existed.
-    """
-
-    def __init__(self, merges: list[tuple[str, str]]):
-        self.left: dict[str, str] = {}
-        self.made: dict[str, int] = {}
-        # Chain of gadgets behind each label: (refused label, time, older chain).
-        self.state: dict[str, tuple | None] = {}
-        for time, (a, b) in enumerate(merges):
-            self._gadget(time, a, b)
-        self._refused: dict[str, dict[str, int]] = {}
-        self._arc: dict[tuple[str, str], bool] = {}
-
-    def _gadget(self, time: int, a: str, b: str) -> None:
-        behind_b = self.state.get(b)
-        self.state[a] = (b, time, self.state.get(a))
-        joined = a + b
-        if joined not in self.made:
-            self.left[joined], self.made[joined] = a, time
-            self.state[joined] = behind_b
-
-    def _refuses(self, label: str) -> dict[str, int]:
-        found = self._refused.get(label)
-        if found is None:
-            found, link = {}, self.state.get(label)
-            while link:
-                found[link[0]], link = link[1], link[2]  # the oldest refusal counts
-            self._refused[label] = found
-        return found
-
-    def accepts(self, label: str, following: str) -> bool:
-        """Whether an arc ``following`` leaves the state behind ``label``."""
-        known = self._arc.get((label, following))
-        if known is None:
-            refused, part, until, known = self._refuses(label), following, None, True
-            while part is not None and known:
-                at = refused.get(part)
-                known = at is None or (until is not None and at > until)
-                until, part = self.made.get(part), self.left.get(part)
-            if len(self._arc) < 250_000:
-                self._arc[label, following] = known
-        return known
+def numbered() -> dict:
+    """A dictionary that gives each new key the next number."""
+    numbers = defaultdict()
+    numbers.default_factory = numbers.__len__
+    return numbers
+
+
+def spread(values: np.ndarray, ends: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that lie before ``ends`` in the order given."""
+    taken = sizes[order]
+    stops = np.cumsum(taken)
+    return values[np.repeat(ends[order] - stops, taken) + np.arange(stops[-1] if len(stops) else 0)]
 
 
 class TokenCodec:
@@ -103,91 +58,62 @@ class TokenCodec:
         if model["type"] != "BPE" or model.get("end_of_word_suffix") != WORD_END:
             raise ValueError("a BPE vocabulary with word ends is needed")
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
-        self.ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.labels = {i: t for t, i in (self.ids | self.special).items()}
-        self.automaton = MergeAutomaton(merges)
-        self._packed = {t: i.to_bytes(4, "little") for t, i in self.ids.items()}
-        self._begins = {t[:n] for t in map(lambda t: t.removesuffix(WORD_END), self.ids)
-                        for n in range(1, len(t) + 1)}
-        pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"]
-                       if p["type"] == "Split")
-        self._pieces = regex.compile(pattern)
+        self.labels = {i: t for t, i in (model["vocab"] | self.special).items()}
+        self.automaton = Automaton(model["vocab"], merges)
+        self._pieces = regex.compile(next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"]
+                                          if p["type"] == "Split"))
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self._white = regex.compile(f"[{WHITE_SPACE}]+")
-        self._symbols = byte_symbols()
-        # The memos don't hold the codec, so that its memory is free once it is let go.
-        own = weakref.proxy(self)
-        self._words = Memo(lambda word: own._word(word), 100_000)
-        self._chunks = Memo(lambda chunk: own._chunk(chunk), 400_000)
-
-    def spell(self, symbols: str) -> list[str]:
-        """The labels on the automaton's only path that spells ``symbols``.
-
-        Long labels are tried first; where a choice leads nowhere, the search
-        goes back.  Positions found to lead nowhere behind a label stay closed,
-        so the work is linear in the length."""
-        ids, accepts, n = self.ids, self.automaton.accepts, len(symbols)
-        path, closed, start, end = [], set(), 0, self._reach(symbols, 0)
-        while start < n:
-            before = path[-1] if path else None
-            while end > start:
-                label = symbols[start:] + WORD_END if end == n else symbols[start:end]
-                if (label in ids and (before is None or accepts(before, label))
-                        and (not closed or (end, label) not in closed)):
-                    break
-                end -= 1
-            if end > start:
-                path.append(label)
-                start, end = end, self._reach(symbols, end)
-            else:
-                closed.add((start, path.pop()))
-                start, end = start - len(before), start - 1
-        return path
-
-    def _reach(self, symbols: str, start: int) -> int:
-        """The end of the longest stretch from ``start`` that begins a label."""
-        end, n, begins = start + 1, len(symbols), self._begins
-        while end < n and symbols[start:end + 1] in begins:
-            end += 1
-        return end
-
-    def _word(self, word: str) -> bytes:
-        symbols = word
-        if not (word.isascii() and word.isprintable()):
-            symbols = "".join(map(self._symbols.__getitem__, word.encode()))
-        return b"".join(map(self._packed.__getitem__, self.spell(symbols)))
-
-    def _chunk(self, chunk: str) -> bytes:
-        """Ids of a stretch without white space, as little-endian 32-bit numbers."""
-        given = chunk
-        if not chunk.isascii():
-            chunk = unicodedata.normalize("NFC", chunk)
-        # Letter by letter where the end of a word would change the result.
-        lowered = "".join(c.lower() for c in chunk) if "Σ" in chunk else chunk.lower()
-        letters = lowered.rstrip(".,!?")
-        if letters.isalpha():  # the common case, without the pattern
-            if letters == given:
-                return self._word(letters)  # remembered as a stretch, so not as a word too
-            steady = letters.lower() == letters and unicodedata.is_normalized("NFC", letters)
-            ids = (self._chunks if steady else self._words)[letters]
-            mark = lowered[len(letters):]
-            return ids + self._words[mark] if mark else ids
-        return b"".join(map(self._words.__getitem__, self._pieces.findall(lowered)))
-
-    def encode_bytes(self, text: str | None) -> bytes:
-        """Ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        if not text:
-            return b""
-        if "<|" in text and len(parts := self._specials.split(text)) > 1:
-            return b"".join(np.array([self.special[p]], "<u4").tobytes() if p in self.special
-                            else self.encode_bytes(p) for p in parts)
-        if any(c in text for c in SEPARATORS):
-            return b"".join(map(self._chunks.__getitem__, filter(None, self._white.split(text))))
-        return b"".join(map(self._chunks.__getitem__, text.split()))
 
-    def encode(self, text: str | None) -> list[int]:
-        return np.frombuffer(self.encode_bytes(text), "<u4").tolist()
+    def _stretches(self, text: str) -> list[str]:
+        """The text cut at white space, and around special tokens."""
+        if "<|" in text and self.special:
+            parts = self._specials.split(text)
+            if len(parts) > 1:
+                return [s for p in parts for s in ([p] if p in self.special else self._stretches(p))]
+        if any(c in text for c in SEPARATORS):
+            return [*filter(None, regex.split(f"[{WHITE_SPACE}]+", text))]
+        return text.split()
+
+    def _words(self, stretch: str) -> list[str]:
+        """The words that merges may not cross, in lower case."""
+        if stretch in self.special:
+            return [stretch]
+        if not stretch.isascii():
+            stretch = unicodedata.normalize("NFC", stretch)
+        # Letter by letter where the end of a word would change the result.
+        lowered = "".join(c.lower() for c in stretch) if "Σ" in stretch else stretch.lower()
+        return [lowered] if lowered.isalpha() else self._pieces.findall(lowered)
+
+    def _slice(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Ids of each text; stretches and words are encoded once for all of them."""
+        stretches, words = numbered(), numbered()
+        places = [np.fromiter(map(stretches.__getitem__, s), np.int64, len(s)) for s in map(self._stretches, texts)]
+        if not stretches:
+            return (np.zeros(0, "<u4") for _ in texts)
+        split = [*map(self._words, stretches)]
+        per_stretch = np.fromiter(map(len, split), np.int64, len(split))
+        by_stretch = np.fromiter(map(words.__getitem__, chain.from_iterable(split)), np.int64, per_stretch.sum())
+        ids, n = self.automaton.spell([b"?" if w in self.special else w.encode() for w in words])
+        ends = np.cumsum(n)
+        for word in words.keys() & self.special.keys():
+            ids[ends[words[word]] - 1] = self.special[word]
+        ids = spread(ids.astype("<u4"), ends, n, by_stretch)
+        total, last = np.concatenate([[0], np.cumsum(n[by_stretch])]), np.cumsum(per_stretch)
+        ends, n = total[last], total[last] - total[last - per_stretch]
+        return (spread(ids, ends, n, p) for p in places)
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Ids of every text as little-endian unsigned 32-bit numbers."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text or "")
+            size += len(held[-1])
+            if size >= SLICE:
+                yield from self._slice(held)
+                held, size = [], 0
+        if held:
+            yield from self._slice(held)
 
     def decode(self, ids) -> str:
         """The labels of ``ids``, joined by spaces."""
@@ -195,19 +121,8 @@ class TokenCodec:
 
 
 def share(spark: SparkSession, vocabulary: str) -> Broadcast:
-    """Broadcast a vocabulary (a few MB, whatever the data) for ``codec``."""
-    return spark.sparkContext.broadcast({"vocabulary": vocabulary})
-
-
-def codec(shared: Broadcast) -> TokenCodec:
-    """The codec of a shared vocabulary.
-
-    It is kept with the broadcast value: each worker process compiles it once, and
-    drops it with the broadcast when it goes on to tasks that don't need it."""
-    held = shared.value
-    if "codec" not in held:
-        held["codec"] = TokenCodec(held["vocabulary"])
-    return held["codec"]
+    """Compile a vocabulary once and broadcast its tables (some 40 MB, whatever the data)."""
+    return spark.sparkContext.broadcast(TokenCodec(vocabulary))
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -227,10 +142,9 @@ def encode(df: DataFrame, vocabulary: str, text: str = "text", out: str = "token
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tool = codec(shared)
         for texts in batches:
-            yield pa.array([np.frombuffer(tool.encode_bytes(t.as_py()), "<i4") for t in texts],
-                           pa.list_(pa.int32()))
+            encoded = shared.value.encode_all(t.as_py() for t in texts)
+            yield pa.array([x.astype(np.int32) for x in encoded], pa.list_(pa.int32()))
     return df.withColumn(out, ids(F.col(text)))
 
 
@@ -240,9 +154,8 @@ def decode(df: DataFrame, vocabulary: str, ids: str = "token_ids", out: str = "d
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tool = codec(shared)
         for lists in batches:
-            yield pa.array([tool.decode(x or ()) for x in lists.to_pylist()], pa.string())
+            yield pa.array([shared.value.decode(x or ()) for x in lists.to_pylist()], pa.string())
     return df.withColumn(out, texts(F.col(ids)))
 
 
@@ -254,11 +167,10 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     shared = share(spark, read_vocabulary())
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tool = codec(shared)
+        tool = shared.value
         for batch in batches:
             counts, of_ids, of_texts = [], [], []
-            for text in batch.column("text"):
-                ids = tool.encode(text.as_py())
+            for ids in map(np.ndarray.tolist, tool.encode_all(t.as_py() for t in batch.column("text"))):
                 counts.append(len(ids))
                 of_ids.append(hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest())
                 of_texts.append(hashlib.sha256(tool.decode(ids).encode()).hexdigest())
