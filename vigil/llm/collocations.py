@@ -30,7 +30,7 @@ from vigil.sources.tables import read_table
 LONGEST, LEAST, INSIDE, TOP = 3, 10, 50, 2000
 UNKNOWN = "und"  # the language of rows without one
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-PORTION = 2_000_000  # words that a task joins and counts at once
+PORTION = 400_000  # words that a task joins and counts at once
 BITS = 27  # the bit map has 2 ** BITS bits, 16 MB
 
 
