@@ -168,7 +168,7 @@ def test_articles_are_found_in_new_layouts(spark):
     lines = [prose(rng, 12).capitalize() + "." for _ in range(50)]
     shown = spark.createDataFrame([(i, "<p>" + "</p><p>".join(lines) + "</p>") for i in range(3)] + [(9, None)], "page_id long, html string")
     forest = pages.fit_extractor(shown)
-    nodes = pages.Nodes()
+    nodes = pages.Nodes(marked=True)
     for _ in range(100):
         nodes.read(pages.compose(rng, lines))
     kept, owner = nodes.keep(forest.log_odds(nodes.features())), np.array([n for n, _ in nodes.texts])

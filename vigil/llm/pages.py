@@ -24,7 +24,7 @@ from vigil.llm.memo import Memo
 from vigil.sources.tables import read_table
 
 SAMPLE_PAGES = 200     # pages that lend their words to the training layouts, at most
-LAYOUTS = 500          # training pages composed from them
+LAYOUTS = 1000         # training pages composed from them
 # What class, id and role words say about a node, and the tags that say the same.
 ROLES = {
     "content": "article content contents post entry story main maincontent body text prose",
@@ -49,11 +49,12 @@ EMPTY = set("area base br col embed hr img input link meta param source track wb
 # and run to the end of the page if unclosed; those of the second hide nothing then.
 RAW = "script|style|title|textarea"
 HIDING = set("template noscript svg iframe object select button canvas math".split())
+MARK = " data-article="  # followed by 1 or 0 on training pages
 SILENT = HIDING | set(RAW.split("|"))
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(" + RAW + r")(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<!/)>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
-ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|data-article|hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
+ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 # What an opening tag ends without its closing tag.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -62,17 +63,13 @@ _tag_bits = {t: 1 << list(ROLES).index(r) for t, r in TAG_ROLES.items()}
 _kind = {t: k + 1 for k, tags in enumerate(KINDS.values()) for t in tags.split()}
 
 
-def _attributes(text: str) -> tuple[int, int]:
-    """Role bits of a tag's attributes, and the training mark: 1, 0 or -1 for none."""
-    bits, mark = 0, -1
+def _attributes(text: str) -> int:
+    """Role bits of a tag's attributes."""
+    bits = 0
     for name, *values in ATTRIBUTE.findall(text):
-        value = "".join(values)
-        if name.lower() == "data-article":
-            mark = int(value)
-        else:
-            words = re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())
-            bits |= sum({_role_bits.get(w, 0) for w in (*words, name.lower() if name.lower() == "hidden" else "")})
-    return bits, mark
+        words = re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(values)).lower())
+        bits |= sum({_role_bits.get(w, 0) for w in (*words, name.lower() if name.lower() == "hidden" else "")})
+    return bits
 
 
 _attribute_memo = Memo(_attributes, 50_000, 200)
@@ -95,16 +92,20 @@ def _hidden(tags: list[re.Match]) -> dict[int, int]:
 
 
 class Nodes:
-    """The block elements of several pages in page order, and their texts."""
+    """The block elements of several pages in page order, and their texts.
 
-    def __init__(self):
+    ``marked`` pages are composed for training: MARK tells there what is article."""
+
+    def __init__(self, marked: bool = False):
+        self.marked = marked
         self.parent, self.depth, self.bits, self.kind, self.mark = [], [], [], [], []
         self.texts: list[tuple[int, str]] = []   # node, text of one block
         self.link: list[int] = []                # characters of that text in links
         self.ends: list[tuple[int, int]] = []    # nodes and texts up to the end of each page
 
     def add(self, tag: str, attributes: str, parent: int) -> int:
-        bits, mark = _attribute_memo[attributes] if attributes else (0, -1)
+        bits = _attribute_memo[attributes] if attributes else 0
+        mark = int(attributes.split(MARK)[1][0]) if self.marked and MARK in attributes else -1
         self.parent.append(parent)
         self.depth.append(self.depth[parent] + 1 if parent >= 0 else 0)
         self.bits.append(bits | _tag_bits.get(tag, 0))
@@ -193,7 +194,7 @@ class Nodes:
         order = np.arange(n) - up
         density = link / np.maximum(text, 1)
         kind = np.array(self.kind)
-        flags = [(b >> k) & 1 for b in (bits, above) for k in range(len(ROLES))]
+        flags = [(b >> k) & 1 for b in (bits, bits[up], above) for k in range(len(ROLES))]
         return np.stack([
             *flags, *(kind == k for k in range(1, len(KINDS) + 1)), *(kind[up] == k for k in (3, 4)),
             np.log1p(text), np.log1p(own), density, density[up], text / np.maximum(whole, 1), text[up] / np.maximum(whole, 1),
@@ -226,7 +227,7 @@ def extract(pages: list[str | None], forest: trees.Forest) -> list[str]:
 
 
 def compose(rng: random.Random, sentences: list[str]) -> str:
-    """A page in a random layout whose article is marked with ``data-article``."""
+    """A page in a random layout whose article is marked."""
     say = lambda low, high: " ".join(rng.choice(sentences) for _ in range(rng.randint(low, high)))
     few = lambda: " ".join(rng.choice(sentences).split()[:rng.randint(1, 4)])
     link = lambda: f'<a href="#">{few()}</a>'
@@ -254,19 +255,28 @@ def compose(rng: random.Random, sentences: list[str]) -> str:
         if draw < 0.17:
             return f"<blockquote><p>{say(1, 3)}</p></blockquote>"
         if draw < 0.20:
-            return rng.choice(apart)().replace(">", ' data-article="0">', 1)
-        return f"<p>{rng.choice(['', '', '<b>'])}{few() if rng.random() < 0.1 else say(1, 12)}</p>"
-    title = f"<h1>{say(1, 1)}</h1>"
-    body = (f"<header>{title}</header>" if rng.random() < 0.2 else title) + "".join(part() for _ in range(rng.choice([1, 2, 4, 8, 16, 30])))
+            return rng.choice(apart)().replace(">", f"{MARK}0>", 1)
+        return f"<p>{rng.choice(['', '', '<b>'])}{few() if rng.random() < 0.1 else say(1, rng.choice([1, 12]))}</p>"
+    title = f"<h1>{rng.choice([few(), say(1, 1)])}</h1>"
+    body = (f"<header>{title}</header>" if rng.random() < 0.2 else title) + "".join(part() for _ in range(rng.choice([1, 1, 2, 4, 8, 16, 30])))
     if rng.random() < 0.2:
         body = f"<div>{body}</div>"
-    article = named("content", "article article main div section", body, ' data-article="1"')
+    article = named("content", "article article main div section", body, f"{MARK}1")
     before = [named("menu", "nav nav div", links())] * (rng.random() < 0.9) + [named("edge", "header div", few() + links() * rng.randint(0, 1))] * (rng.random() < 0.4)
     rng.shuffle(before)
     before += [rng.choice(apart)() for _ in range(rng.randint(0, 2))]
     after = [rng.choice(apart)() for _ in range(rng.randint(0, 3))] + [named("edge", "footer footer div", f"&copy; {say(1, 2)}")] * (rng.random() < 0.9)
+    # Frames around everything often say what the page has, not what they are.
+    words = [w for role in ROLES if role != "hidden" for w in ROLES[role].split()]
+    state = lambda: " ".join(rng.choice(["has-{}", "with-{}", "no-{}", "{}-open", "{}-left", "{}"]).format(rng.choice(words))
+                             for _ in range(rng.randint(1, 3)))
+    frame = lambda inside: f'<div{rng.choice(["", f""" class="{state()}" """])}>{inside}</div>'
+    for _ in range(rng.choice([0, 0, 0, 1, 2])):
+        article = frame(article)
     page = "".join(before) + article + "".join(after)
-    return f"<html><body>{'<div>' + page + '</div>' if rng.random() < 0.3 else page}</body></html>"
+    for _ in range(rng.choice([0, 0, 1, 2])):
+        page = frame(page)
+    return f'<html><body{rng.choice(["", f""" class="{state()}" """])}>{page}</body></html>'
 
 
 def fit_extractor(pages: DataFrame, sample: int = SAMPLE_PAGES, layouts: int = LAYOUTS, seed: int = 5) -> trees.Forest:
@@ -275,12 +285,15 @@ def fit_extractor(pages: DataFrame, sample: int = SAMPLE_PAGES, layouts: int = L
     Pages carry no labels, so ``layouts`` training pages are laid out in the ways that
     sites do it, with sentences from at most ``sample`` of ``pages`` (those with the
     smallest hashed contents)."""
-    rows = pages.where("html is not null").orderBy(F.xxhash64("html")).select("html").limit(sample).collect()
+    hashed = pages.where("html is not null").select("html", F.xxhash64("html").alias("hash"))
+    # Numbers first: pages may be long, and one may fill much of the table.
+    chosen = [r[0] for r in hashed.select("hash").distinct().orderBy("hash").limit(sample).collect()]
+    rows = hashed.where(F.col("hash").isin(chosen)).groupBy("hash").agg(F.min("html").alias("html")).orderBy("hash").select("html").collect()
     words = Nodes()
     for r in rows:
         words.read(r[0])
     sentences = sorted({s for _, t in words.texts for s in re.split(r"(?<=[.!?]) ", t) if len(s) > 20}) or ["A line of text."]
-    rng, nodes = random.Random(seed), Nodes()
+    rng, nodes = random.Random(seed), Nodes(marked=True)
     for _ in range(layouts):
         nodes.read(compose(rng, [s.replace("<", " ").replace("&", " ") for s in rng.sample(sentences, min(40, len(sentences)))]))
     # What leads to the article belongs to it, or it would lose its frame.
