@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm import trees
-from vigil.llm.memo import Memo
+from vigil.llm.memo import Memo, received, share
 from vigil.sources.tables import read_table
 
 SAMPLE_PAGES = 200     # pages that lend their words to the training layouts, at most
@@ -29,7 +29,8 @@ LAYOUTS = 1000         # training pages composed from them
 ROLES = {
     "content": "article content contents post entry story main maincontent body text prose",
     "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toc tabs",
-    "edge": "header footer masthead copyright colophon top bottom contentinfo legal",
+    "head": "header masthead top",
+    "foot": "footer copyright colophon bottom contentinfo legal",
     "side": "sidebar aside side rail widget widgets related recommended popular complementary",
     "advert": "ad ads advert adverts advertisement sponsor sponsored promo promotion banner",
     "notice": "cookie cookies consent gdpr notice alert popup modal overlay newsletter subscribe",
@@ -38,7 +39,7 @@ ROLES = {
     "social": "share sharing social follow tags byline author meta",
     "hidden": "hidden invisible",
 }
-TAG_ROLES = {"article": "content", "main": "content", "nav": "menu", "menu": "menu", "header": "edge", "footer": "edge",
+TAG_ROLES = {"article": "content", "main": "content", "nav": "menu", "menu": "menu", "header": "head", "footer": "foot",
              "aside": "side", "form": "form", "fieldset": "form", "dialog": "notice"}
 KINDS = {"heading": "h1 h2 h3 h4 h5 h6", "paragraph": "p blockquote pre figcaption", "list": "ul ol dl", "item": "li dt dd",
          "table": "table thead tbody tr td th"}
@@ -262,10 +263,10 @@ def compose(rng: random.Random, sentences: list[str]) -> str:
     if rng.random() < 0.2:
         body = f"<div>{body}</div>"
     article = named("content", "article article main div section", body, f"{MARK}1")
-    before = [named("menu", "nav nav div", links())] * (rng.random() < 0.9) + [named("edge", "header div", few() + links() * rng.randint(0, 1))] * (rng.random() < 0.4)
+    before = [named("menu", "nav nav div", links())] * (rng.random() < 0.9) + [named("head", "header div", few() + links() * rng.randint(0, 1))] * (rng.random() < 0.4)
     rng.shuffle(before)
     before += [rng.choice(apart)() for _ in range(rng.randint(0, 2))]
-    after = [rng.choice(apart)() for _ in range(rng.randint(0, 3))] + [named("edge", "footer footer div", f"&copy; {say(1, 2)}")] * (rng.random() < 0.9)
+    after = [rng.choice(apart)() for _ in range(rng.randint(0, 3))] + [named("foot", "footer footer div", rng.choice(["{}", "<p>{}</p>", "<div><p>{}</p></div>"]).format(f"&copy; {say(1, 2)}") + links() * (rng.random() < 0.2))] * (rng.random() < 0.9)
     # Frames around everything often say what the page has, not what they are.
     words = [w for role in ROLES if role != "hidden" for w in ROLES[role].split()]
     state = lambda: " ".join(rng.choice(["has-{}", "with-{}", "no-{}", "{}-open", "{}-left", "{}"]).format(rng.choice(words))
@@ -306,14 +307,14 @@ def fit_extractor(pages: DataFrame, sample: int = SAMPLE_PAGES, layouts: int = L
 
 def main_text(pages: DataFrame, forest: trees.Forest, html: str = "html") -> Column:
     """A column with each page's main text; null and empty pages have an empty one."""
-    shared = pages.sparkSession.sparkContext.broadcast(forest)
+    shared = share(pages.sparkSession, forest)
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             found = []
             for start in range(0, len(batch), 500):
-                found += extract(batch[start:start + 500].to_pylist(), shared.value)
+                found += extract(batch[start:start + 500].to_pylist(), received(shared))
             yield pa.array(found, pa.string())
     return texts(F.col(html))
 
