@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm import crf
-from vigil.llm.memo import Memo
+from vigil.llm.memo import Memo, received, share
 from vigil.sources.tables import read_table
 
-ROWS_PER_CLASS = 1000      # labelled documents that the model is fitted on, at most
-FIELD_ROWS = 600           # of these, per label, the field's own weights are
+ROWS_PER_CLASS = 1500      # labelled documents that the model is fitted on, at most
+FIELD_ROWS = 1000          # of these, per label, the field's own weights are
 FEATURES = 1 << 18
 STEMS = (4, 5, 6, 7)         # lengths of the beginnings that may mark a word
 EVIDENCE = 24.0            # least log-likelihood ratio of an offending word or stem
@@ -94,8 +94,10 @@ def offending_words(vocabulary: list[str], words: np.ndarray, texts: np.ndarray,
     return ((ratio >= EVIDENCE) & (rate[1] > 4 * rate[0]))[of_word].any(1)
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS) -> ToxicityModel:
-    """Fit the model on at most ``rows_per_class`` documents of either label.
+def fit_toxicity(documents: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS,
+                 field_rows: int = FIELD_ROWS) -> ToxicityModel:
+    """Fit the model on at most ``rows_per_class`` documents of either label, and the field's
+    own weights on ``field_rows`` of these.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; others are ignored).  The rows are
     those with the smallest hashed ids, so they don't depend on the layout.  With
@@ -123,7 +125,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows_per_class: int =
     # Words offend only where the document does.
     tags = bad[words] & toxic[owner]
     features = np.array([word_features(w) for w in number])
-    own = np.concatenate([np.flatnonzero(toxic == k)[:FIELD_ROWS] for k in (0, 1)])
+    own = np.concatenate([np.flatnonzero(toxic == k)[:field_rows] for k in (0, 1)])
     held = np.isin(owner, own)
     weights, arcs = crf.train(features, words[held], tags[held], _starts(sizes)[held], FEATURES)
     marginal, _ = crf.marginals(weights[features].sum(1)[words], _starts(sizes), arcs)
@@ -178,12 +180,12 @@ def portions(texts: Iterable[str | None], size: int = CHARACTERS_AT_ONCE) -> Ite
 def toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> Column:
     """A column with each document's ``score`` (0 to 1) and the ``spans`` of its
     offending words (code point offsets).  Null and empty texts score as clean."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = share(documents.sparkSession, model)
 
     @F.arrow_udf(RESULT)
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            tagged = [tag(part, shared.value) for part in portions(t.as_py() for t in batch)]
+            tagged = [tag(part, received(shared)) for part in portions(t.as_py() for t in batch)]
             scores = np.concatenate([np.zeros(0), *(s for s, _ in tagged)])
             spans = pa.array([[{"start": a, "stop": b} for a, b in s] for _, part in tagged for s in part],
                              pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))
