@@ -1,9 +1,12 @@
-"""A bounded memo for per-word work inside tasks."""
+"""What tasks hold in memory: bounded memos, and objects shared by the Spark driver."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
+
 
 class Memo(dict):
     """Remembers ``make(key)`` for the first ``limit`` short keys it sees.
@@ -22,3 +25,17 @@ class Memo(dict):
         if len(self) < self.limit and len(key) <= self.longest_key:
             self[key] = value
         return value
+
+
+def share(spark: SparkSession, value) -> Broadcast:
+    """Broadcast an object together with its class, so that workers need no copy of this
+    package.  Tasks get it from :func:`received`."""
+    return spark.sparkContext.broadcast([cloudpickle.dumps(value)])
+
+
+def received(shared: Broadcast):
+    """The object that :func:`share` broadcast, built once in each worker process."""
+    held = shared.value
+    if isinstance(held[0], bytes):
+        held[0] = cloudpickle.loads(held[0])
+    return held[0]

@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vigil.llm.memo import received
 from vigil.llm.tables import stored
-from vigil.llm.tokenize import read_vocabulary, share
+from vigil.llm.tokenize import codec_of, read_vocabulary
 from vigil.sources.tables import read_table
 
 WINDOW = 4096
@@ -70,13 +71,13 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int
 def cut(df: DataFrame, vocabulary: str, key: str, text: str, capacity: int) -> DataFrame:
     """The pieces of every document: where they start, their lengths and the CRC-32
     of their ids (little-endian 32-bit numbers)."""
-    shared = share(df.sparkSession, vocabulary)
+    shared = codec_of(df.sparkSession, vocabulary)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = END_ID.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            encoded = shared.value.encode_all(t.as_py() for t in batch.column(1))
+            encoded = received(shared).encode_all(t.as_py() for t in batch.column(1))
             for key_, found in zip(batch.column(0).to_pylist(), encoded):
                 ids = memoryview(found.tobytes() + end)
                 for start in range(0, len(ids), 4 * capacity):

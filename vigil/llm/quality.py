@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm.memo import received, share
 from vigil.sources.tables import read_table
 
 SHRINKAGE = 0.1
@@ -106,13 +107,13 @@ def _model(sums: np.ndarray, shrinkage: float) -> QualityModel:
 
 def quality(documents: DataFrame, model: QualityModel, text: str = "text") -> Column:
     """A column with each document's score, 0 to 1, the higher the better."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = share(documents.sparkSession, model)
 
     @F.arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             x = np.array([statistics(t) for t in batch.to_pylist()]).reshape(-1, STATISTICS)
-            yield pa.array(shared.value.score(x), pa.float64())
+            yield pa.array(received(shared).score(x), pa.float64())
     return scored(F.col(text))
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm.automaton import WORD_END, Automaton
+from vigil.llm.memo import received, share
 from vigil.sources.tables import read_table
 
 # Unicode's White_Space characters.  str.split() also splits at the four
@@ -30,8 +31,8 @@ from vigil.sources.tables import read_table
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0  -     　"
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-# Characters of text that a task encodes at once; bounds its memory.
-SLICE = 4_000_000
+# Characters of text that a task reads, and words that it spells at once; they bound its memory.
+SLICE, WORDS = 2_000_000, 10_000
 
 
 def numbered() -> dict:
@@ -94,7 +95,9 @@ class TokenCodec:
         split = [*map(self._words, stretches)]
         per_stretch = np.fromiter(map(len, split), np.int64, len(split))
         by_stretch = np.fromiter(map(words.__getitem__, chain.from_iterable(split)), np.int64, per_stretch.sum())
-        ids, n = self.automaton.spell([b"?" if w in self.special else w.encode() for w in words])
+        spelled = [b"?" if w in self.special else w.encode() for w in words]
+        runs = [self.automaton.spell(spelled[i:i + WORDS]) for i in range(0, len(spelled), WORDS)]
+        ids, n = map(np.concatenate, zip(*runs))
         ends = np.cumsum(n)
         for word in words.keys() & self.special.keys():
             ids[ends[words[word]] - 1] = self.special[word]
@@ -120,9 +123,9 @@ class TokenCodec:
         return " ".join(map(self.labels.__getitem__, ids))
 
 
-def share(spark: SparkSession, vocabulary: str) -> Broadcast:
-    """Compile a vocabulary once and broadcast its tables (some 40 MB, whatever the data)."""
-    return spark.sparkContext.broadcast(TokenCodec(vocabulary))
+def codec_of(spark: SparkSession, vocabulary: str) -> Broadcast:
+    """Compile a vocabulary once and share its tables (some 25 MB, whatever the data)."""
+    return share(spark, TokenCodec(vocabulary))
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -138,24 +141,24 @@ def encode(df: DataFrame, vocabulary: str, text: str = "text", out: str = "token
 
     A null or empty text gives an empty array.  An existing column named ``out``
     is replaced."""
-    shared = share(df.sparkSession, vocabulary)
+    shared = codec_of(df.sparkSession, vocabulary)
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            encoded = shared.value.encode_all(t.as_py() for t in texts)
+            encoded = received(shared).encode_all(t.as_py() for t in texts)
             yield pa.array([x.astype(np.int32) for x in encoded], pa.list_(pa.int32()))
     return df.withColumn(out, ids(F.col(text)))
 
 
 def decode(df: DataFrame, vocabulary: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
     """Add the text of the token ids as ``out``; null ids give an empty text."""
-    shared = share(df.sparkSession, vocabulary)
+    shared = codec_of(df.sparkSession, vocabulary)
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pa.array([shared.value.decode(x or ()) for x in lists.to_pylist()], pa.string())
+            yield pa.array([received(shared).decode(x or ()) for x in lists.to_pylist()], pa.string())
     return df.withColumn(out, texts(F.col(ids)))
 
 
@@ -164,10 +167,10 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``ids_sha256`` covers the decimal ids joined by spaces, ``decoded_sha256`` the
     decoded text.  Both are made where the ids are, so that ids never travel."""
-    shared = share(spark, read_vocabulary())
+    shared = codec_of(spark, read_vocabulary())
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tool = shared.value
+        tool = received(shared)
         for batch in batches:
             counts, of_ids, of_texts = [], [], []
             for ids in map(np.ndarray.tolist, tool.encode_all(t.as_py() for t in batch.column("text"))):
