@@ -44,8 +44,8 @@ def backfill_transactions_from_stream(spark: SparkSession, data_dir: str, out: s
     usable = F.coalesce(~any_missing(decoded, MESSAGE_COLUMNS) & F.col("tx_datetime").rlike(EVENT_TIME), F.lit(False))
     write_parquet(decoded.where(~usable).select(kept), rejects)
     time = F.translate(F.substring("tx_datetime", 1, 19), "T", " ")
-    # Rows are told apart by the time as sent, fractions included.
-    transactions = decoded.where(usable).select(MESSAGE_COLUMNS).distinct().withColumn("tx_datetime", time)
+    # Messages that differ only in fractions of a second are one transaction, too.
+    transactions = decoded.where(usable).select(MESSAGE_COLUMNS).withColumn("tx_datetime", time).distinct()
     labels = (read_table(spark, data_dir, "tx_fraud_labels").groupBy("tranaction_id")
               .agg(F.max_by("tx_fraud", "labelled_at").alias("tx_fraud")).where("tx_fraud is not null"))
     rows = transactions.join(labels, "tranaction_id").select(*MESSAGE_COLUMNS, "tx_fraud")
@@ -168,12 +168,13 @@ FROM (SELECT {cols},
 DECODE_TRANSACTION_MESSAGES_SQL = _decode_sql(MESSAGE_KEYS)
 
 BACKFILL_TRANSACTIONS_FROM_STREAM_SQL = f"""
-WITH d AS (SELECT DISTINCT {", ".join(MESSAGE_COLUMNS)} FROM ({_decode_sql(MESSAGE_KEYS)})
+WITH d AS (SELECT DISTINCT * REPLACE (replace(left(tx_datetime, 19), 'T', ' ') AS tx_datetime)
+           FROM (SELECT {", ".join(MESSAGE_COLUMNS)} FROM ({_decode_sql(MESSAGE_KEYS)})
            WHERE {" AND ".join(f"{c} IS NOT NULL" for c in MESSAGE_COLUMNS)}
-             AND regexp_full_match(tx_datetime, '\\d{{4}}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d([.]\\d+)?')),
+             AND regexp_full_match(tx_datetime, '\\d{{4}}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d([.]\\d+)?'))),
 l AS (SELECT tranaction_id, tx_fraud FROM tx_fraud_labels
       QUALIFY row_number() OVER (PARTITION BY tranaction_id ORDER BY labelled_at DESC) = 1)
-SELECT d.* REPLACE (replace(left(tx_datetime, 19), 'T', ' ') AS tx_datetime), l.tx_fraud
+SELECT d.*, l.tx_fraud
 FROM d JOIN l USING (tranaction_id) WHERE l.tx_fraud IS NOT NULL
 """
 
