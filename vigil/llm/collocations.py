@@ -1,10 +1,10 @@
 """Collocations by set-oriented mining of word occurrences.
 
 The occurrences of all words are written once, in the order of their places, with
-all places of a piece in one row.  Each round joins the occurrences of phrases with
+all places of a piece on one line.  Each round joins the occurrences of phrases with
 those one place further on in the same piece, which gives the phrases that are one
 word longer.  These are counted by phrase, and before the next round only occurrences
-of frequent phrases are kept.  As a row holds whole pieces, the joins run along sorted
+of frequent phrases are kept.  As a line is a whole piece, the joins run along sorted
 arrays and only the counts are shuffled.
 
 Which phrases are frequent reaches the tasks as a bit map of fixed size.  Where two
@@ -30,19 +30,21 @@ from vigil.sources.tables import read_table
 LONGEST, LEAST, INSIDE, TOP = 3, 10, 50, 2000
 UNKNOWN = "und"  # the language of rows without one
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+ENDS = ".,;:!?\n\v\f\r"  # characters that end a piece
 PORTION = 400_000  # words that a task joins and counts at once
 BITS = 27  # the bit map has 2 ** BITS bits, 16 MB
 
 
 def occurrences(df: DataFrame, text: str, lang: str) -> DataFrame:
-    """One row per text: ``lang``, its ``pieces`` as lists of words, and the number of
-    words."""
-    lowered = F.translate(F.coalesce(F.col(text), F.lit("")), LETTERS, LETTERS.lower())
-    words = F.transform(F.split(lowered, "[.,;:!?\n-\r]"),
-                        lambda piece: F.filter(F.split(piece, "[ \t]+"), lambda word: word != ""))
+    """One row per text with words: ``lang``, the ``words`` in order, one piece a line, and
+    their number."""
+    words = F.translate(F.col(text), LETTERS + ENDS + "\t", LETTERS.lower() + "\n" * len(ENDS) + " ")
+    for run, one in ((" {2,}", " "), (" ?\n[ \n]*", "\n")):
+        words = F.regexp_replace(words, run, one)
     found = df.select(F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN)).alias("lang"),
-                      F.filter(words, lambda piece: F.size(piece) > 0).alias("pieces"))
-    return found.withColumn("n", F.aggregate("pieces", F.lit(0).cast("long"), lambda n, piece: n + F.size(piece)))
+                      F.btrim(words, F.lit(" \n")).alias("words")).where("words <> ''")
+    gaps = F.char_length("words") - F.char_length(F.translate("words", " \n", ""))
+    return found.withColumn("n", gaps.cast("long") + 1)
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
@@ -85,8 +87,8 @@ def portions(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Recor
 def longer_phrases(portion: pa.RecordBatch, length: int, frequent: Callable) -> pa.Table:
     """The phrases of ``length`` words in a portion with their counts: occurrences of
     frequent phrases joined with those one place further on in the same piece."""
-    texts, pieces = portion.column("lang").dictionary_encode(), portion.column("pieces").flatten()
-    text_of = pc.list_parent_indices(portion.column("pieces")).to_numpy()
+    texts, lines = portion.column("lang").dictionary_encode(), pc.split_pattern(portion.column("words"), "\n")
+    pieces, text_of = pc.split_pattern(lines.flatten(), " "), pc.list_parent_indices(lines).to_numpy()
     sizes = pc.list_value_length(pieces).to_numpy().astype(np.int64)
     words = pieces.flatten().dictionary_encode()
     codes = words.indices.to_numpy()
