@@ -277,6 +277,42 @@ NOTICES["GPL-2.0"] = (NOTICES["GPL-3.0"].replace("software: you", "software; you
                       .replace("Foundation, either version 3", "Foundation; either version 2"))
 
 
+NOTICES["BSD-4-Clause"] = NOTICES["BSD-2-Clause"] + """
+3. All advertising materials mentioning features or use of this software must
+   display the following acknowledgement: This product includes software
+   developed by the Example Organisation.
+
+4. Neither the name of the Example Organisation nor the names of its
+   contributors may be used to endorse or promote products derived from this
+   software without specific prior written permission.
+"""
+NOTICES["AGPL-3.0"] = NOTICES["GPL-3.0"].replace("GNU General", "GNU Affero General")
+NOTICES["LGPL-3.0"] = NOTICES["GPL-3.0"].replace("GNU General", "GNU Lesser General").replace("This program is free", "Example Library is free")
+NOTICES["LGPL-2.1"] = NOTICES["LGPL-3.0"].replace("version 3", "version 2.1")
+
+# Statements as projects write them; the projects are made up for the test.
+STATEMENTS = [
+    (NOTICES["BSD-3-Clause"].replace("the copyright holder", "Some Org, Inc."), ["BSD-3-Clause"]),
+    ("The tool is small and has been released under the MIT license since 2019.", ["MIT"]),
+    ("You may use it: the code is licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["MIT", "Apache-2.0"]),
+    ("The module is distributed under the terms of the GNU Lesser General Public License version 3.", ["LGPL-3.0"]),
+    ("Photos are shared under a CC BY-SA 4.0 license, as before.", ["CC-BY-SA-4.0"]),
+    ("/* SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0 */\nint x;", ["GPL-2.0"]),
+    ("# SPDX-License-Identifier: (MIT OR Apache-2.0)\nAND then", ["MIT", "Apache-2.0"]),
+    ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007", ["GPL-3.0"]),
+    ("                                 Apache License\n                           Version 2.0, January 2004\n"
+     "                        http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS", ["Apache-2.0"]),
+    (NOTICES["MIT"].replace("\n\nTHE SOFTWARE", "\n\nOne. Two. Three. Four. Five.\n\nTHE SOFTWARE"), ["MIT"]),
+    ("The driver's license was issued under the old law, and MIT students shared a room.", []),
+    ("We compare the MIT license with the GPL version 3.", []),
+]
+
+
+def test_licenses_as_projects_state_them(spark):
+    got = licenses.licenses(table(spark, [text for text, _ in STATEMENTS])).orderBy("doc_id").collect()
+    assert [r.licenses for r in got] == [want for _, want in STATEMENTS]
+
+
 def test_every_license_is_found_by_its_notice(spark):
     cases = [(text, license_) for license_, text in NOTICES.items()]
     for mark in (" *", "#", "//"):
@@ -287,7 +323,7 @@ def test_every_license_is_found_by_its_notice(spark):
     cases += [(f"Some text\n{licenses.SENTENCES[name]}\nMore", license_) for license_, name in short]
     assert {license_ for _, license_ in cases} == {license_ for license_, _ in licenses.RULES}
     # Another license that shares a part of a known sentence.
-    cases.append((NOTICES["GPL-3.0"].replace("GNU General", "GNU Affero General"), None))
+    cases.append((NOTICES["GPL-3.0"].replace("GNU General", "GNU Unheard General"), None))
     got = licenses.licenses(table(spark, [text for text, _ in cases])).orderBy("doc_id").collect()
     assert [r.licenses for r in got] == [[license_] if license_ else [] for _, license_ in cases]
 
