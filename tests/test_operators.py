@@ -7,6 +7,8 @@ import hashlib
 import json
 import math
 import random
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +116,22 @@ def test_running_sums_match_python(spark):
         acc[g] = acc.get(g, 0) + v
 
 
+FIRST_TABLE = """
+import sys
+from pyspark.sql import SparkSession
+from vigil.operators.ordered import running_sums
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+found = running_sums(spark.read.parquet(sys.argv[1]).selectExpr("*", "1 AS v", "0 AS g"), ["g"], ["at", "id"], ["v"], 6)
+assert all(r["before_v"] == r["id"] for r in found.collect())
+"""
+
+
+def test_running_sums_over_the_first_table_of_a_session(spark, tmp_path):
+    """Spark numbers columns from 0, and low numbers are where it may mix them up."""
+    spark.range(200).selectExpr("id", "timestamp_seconds(id * 60) AS at").coalesce(1).write.parquet(str(tmp_path / "rows"))
+    subprocess.run([sys.executable, "-c", FIRST_TABLE, str(tmp_path / "rows")], check=True)
+
+
 def test_decode_json_strict_types(spark):
     # Made-up message values, one per decoding rule.
     values = [
