@@ -328,3 +328,19 @@ def test_bernoulli_sample_with_and_without_key(spark):
     unkeyed = sm.sample_bernoulli(df, 0.1, 3, None).count()
     for k in (keyed, unkeyed):
         assert abs(k - 2000) <= 4 * (0.09 * 20000) ** 0.5
+
+
+def test_past_totals_are_running_totals(spark):
+    from vigil.operators.history import past_totals
+    # Seconds made up for the test, with gaps, repeats and times before 0.
+    times = [-7, -3, -3, 0, 1, 2, 2, 4, 9, 10, 11, 19, 20, 21, 22, 40]
+    rows = spark.createDataFrame([(k, t, float(i)) for k in (1, 2) for i, t in enumerate(times) if (i + k) % 5],
+                                 "k int, t int, v double")
+    held = [tuple(r) for r in rows.collect()]
+    for oldest, newest in ((9, 0), (19, 10), (5, 5), (0, 0)):
+        found = past_totals(rows, "k", "t", "v", oldest, newest)
+        # A window with two fixed ends would read all its rows again for each row.
+        assert "specifiedwindowframe(RangeFrame, -" not in found._jdf.queryExecution().toString()
+        expected = {(k, t): [v for k2, t2, v in held if k2 == k and t - oldest <= t2 <= t - newest] for k, t, _ in held}
+        assert {(r.k, r.t): (r["count"], r.total) for r in found.collect()} == {
+            at: (len(v), sum(v) if v else None) for at, v in expected.items()}

@@ -11,15 +11,23 @@ def past_totals(rows: DataFrame, key: str, time: str, value: str, oldest: int, n
     ``total`` of ``value`` from ``oldest`` to ``newest`` seconds ago, both included.
 
     ``time`` is a whole number of seconds; ``oldest`` >= ``newest`` >= 0.  Rows of the
-    same second are added up first and each key's time is cut into stretches, which also
-    get the seconds that their windows reach back to.  So a window holds at most two
-    stretches of seconds, even for a key with a third of all rows."""
-    width = oldest + 1
-    stretch = F.floor(F.col(time) / width)
+    same second are added up first and each key's time is cut into stretches as long as
+    the asked span.  A span is then the end of one stretch and the start of the next, and
+    both are running totals: the work per row doesn't depend on how many rows a span holds."""
+    width = oldest - newest + 1
     seconds = rows.groupBy(key, time).agg(F.count("*").alias("_n"), F.sum(value).alias("_v"))
-    copies = seconds.withColumn("_own", stretch).withColumn(
-        "_stretch", F.explode(F.array(F.col("_own"), F.col("_own") + 1)))
-    past = Window.partitionBy(key, "_stretch").orderBy(time).rangeBetween(-oldest, -newest)
-    return (copies.select(key, time, "_own", "_stretch", F.coalesce(F.sum("_n").over(past), F.lit(0)).alias("count"),
-                          F.sum("_v").over(past).alias("total"))
-            .where("_own = _stretch").select(key, time, "count", "total"))
+    now = F.col(time).cast("long")
+    # Place 0 holds the second's own rows, 1 is where its span starts, 2 (or 0) where it ends.
+    places = [now, now - oldest] + ([now - newest] if newest else [])
+    own, starts, ends = F.col("_place") == 0, F.col("_place") == 1, F.col("_place") == (2 if newest else 0)
+    points = seconds.select("*", F.posexplode(F.array(*places)).alias("_place", "_at")).withColumn(
+        "_stretch", F.floor(F.col("_at") / width))
+    stretch = Window.partitionBy(key, "_stretch")
+    so_far = stretch.orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    from_here = stretch.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = points.select(key, time, "_place", "_at", *[
+        F.when(starts, F.sum(F.when(own, F.col(c))).over(from_here)).otherwise(
+            F.sum(F.when(own, F.col(c))).over(so_far)).alias(c) for c in ("_n", "_v")])
+    # A span that starts with a stretch is that whole stretch, which its end already covers.
+    return (parts.where(ends | (starts & (F.pmod("_at", F.lit(width)) != 0))).groupBy(key, time)
+            .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("count"), F.sum("_v").alias("total")))
