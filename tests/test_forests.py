@@ -33,3 +33,16 @@ def test_a_tree_splits_where_the_labels_part():
     inner = tree[tree["leftChild"] >= 0]
     assert sorted(zip(inner["feature"], inner["bin"])) == [(0, 2), (1, 4)]
     assert list(tree["id"]) == list(range(5)) and (tree[tree["leftChild"] < 0]["impurity"] == 0).all()
+
+
+def test_settings_of_different_size_share_one_growth(spark, monkeypatch):
+    monkeypatch.setattr(fo, "FEW_ROWS", 100)
+    rows = spark.range(3000).selectExpr("double(id % 97) AS a", "double(hash(id) % 50) AS b", "int(hash(id, 1) % 3 = 0) AS y")
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows).cache()
+    forest, growths, cuts = md.random_forest("y", 3, 5), [], fo.thresholds
+    monkeypatch.setattr(fo, "thresholds", lambda *a: growths.append(1) or cuts(*a))
+    sizes = [(3, 2), (3, 6), (5, 2), (5, 6)]
+    found = dict(forest.fitMultiple(rows, [{forest.numTrees: n, forest.maxDepth: d} for n, d in sizes]))
+    assert len(growths) == 1
+    for i, (n, d) in enumerate(sizes):
+        assert found[i].toDebugString.split("\n")[1:] == md.random_forest("y", n, d).fit(rows).toDebugString.split("\n")[1:]
