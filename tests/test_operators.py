@@ -296,6 +296,15 @@ def test_profile_sketch_distinct_counts_are_close(spark):
         assert abs(approx[c] - n) <= 0.05 * n
 
 
+def test_exact_profile_does_not_copy_rows_per_column(spark):
+    from vigil.operators.profile import column_profile
+    rows = [(1, 0.0, "a"), (1, -0.0, "a"), (2, float("nan"), ""), (None, float("nan"), None), (None, None, None)]
+    found = column_profile(spark.createDataFrame(rows, "i int, x double, s string"))
+    assert "Expand" not in found._jdf.queryExecution().toString()
+    assert [(r.rows, r.duplicate_rows, r.missing, r.distinct_values) for r in found.orderBy("column_no").collect()] == [
+        (5, 1, 2, 2), (5, 1, 3, 2), (5, 1, 3, 2)]
+
+
 @pytest.mark.parametrize("limit", [50_000, 3])
 def test_kth_smallest_counts_values_below(spark, monkeypatch, limit):
     monkeypatch.setattr(qt, "LOCAL_FINISH_LIMIT", limit)

@@ -74,19 +74,22 @@ def column_profile(df: DataFrame, with_types: bool = False, exact: bool = True,
     missing values and distinct non-null values (NaN counts as one value).
 
     The raw rows are grouped once by all columns; missing counts are weighted
-    by copies, and distinct counts read the already distinct rows.  Exact
-    distinct counts of many columns make Spark expand every row once per
-    column before deduplicating; ``exact=False`` uses HyperLogLog sketches with
-    relative error ``rsd`` instead, one pass without the expansion.
+    by copies.  Exact distinct counts read each column on its own, so that a task
+    holds one column's values and not a copy of every row per column;
+    ``exact=False`` uses HyperLogLog sketches with relative error ``rsd`` instead,
+    in the same pass as the rest.
     """
     fields = df.schema.fields
     grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
     aggs = [F.sum(COPIES).alias("_rows"), F.count(F.lit(1)).alias("_distinct")]
     for i, f in enumerate(fields):
         aggs.append(F.sum(F.when(value_missing(f, True), F.col(COPIES)).otherwise(0)).alias(f"m{i}"))
-        aggs.append(F.count_distinct(F.col(f.name)).alias(f"d{i}") if exact
-                    else F.approx_count_distinct(F.col(f.name), rsd).alias(f"d{i}"))
+        if not exact:
+            aggs.append(F.approx_count_distinct(F.col(f.name), rsd).alias(f"d{i}"))
     wide = grouped.agg(*aggs)
+    if exact:
+        for i, f in enumerate(fields):
+            wide = wide.crossJoin(df.select(f.name).distinct().agg(F.count(f.name).alias(f"d{i}")))
     items = []
     for i, f in enumerate(fields):
         cols = [F.lit(i + 1).alias("column_no"), F.lit(f.name).alias("column_name")]
