@@ -63,3 +63,14 @@ def test_backfill_keeps_unusable_messages_apart(spark, small_dir, tmp_path):
     rejects = spark.read.parquet(str(tmp_path / "rejects"))
     decoded = ms.decode_messages(rejects, keep=ms.MESSAGE_KEYS)
     assert decoded.where(~ms.any_missing(decoded, ms.MESSAGE_COLUMNS) & ms.F.col("tx_datetime").rlike(ms.EVENT_TIME)).count() == 0
+
+
+def test_prediction_counters_read_small_files_together(spark, tmp_path, monkeypatch):
+    # Predictions made up for the test, in six files.
+    rows = spark.range(0, 60, 1, 6).selectExpr("id AS tranaction_id", "if(id % 3 = 0, 'a', 'b') AS model", "double(id % 2) AS prediction")
+    rows.write.parquet(str(tmp_path / "eval_predictions.parquet"))
+    monkeypatch.setattr(ms, "scratch_path", lambda _, name: str(tmp_path / name))
+    found = {tuple(r) for r in ms.prediction_counters(spark, str(tmp_path)).collect()}
+    assert found == {("a", 20, 10), ("b", 40, 20)}
+    batches = [p for p in (tmp_path / "prediction_counters/checkpoint/offsets").iterdir() if p.name.isdigit()]
+    assert len(batches) == 1

@@ -93,10 +93,17 @@ def counter_threshold_alerts(spark: SparkSession, data_dir: str,
     return mo.threshold_alerts(counted_messages(spark, data_dir), MESSAGE_KEYS, limit=limit)
 
 
+# Most bytes of files that one micro-batch of the counters reads.
+BATCH_BYTES = 1 << 30
+
+
 def prediction_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the evaluated predictions as a stream and keep per-model totals of
-    all and zero predictions in checkpointed state; return the final totals."""
-    stream = table_stream(spark, data_dir, "eval_predictions", maxFilesPerTrigger="1")
+    all and zero predictions in checkpointed state; return the final totals.
+
+    Every micro-batch updates all state partitions, so batches follow the data's size
+    and not its number of files."""
+    stream = table_stream(spark, data_dir, "eval_predictions", maxBytesPerTrigger=str(BATCH_BYTES))
     root = scratch_path(spark, "prediction_counters")
     running_totals(stream, ["model"],
                    [F.count(F.lit(1)).alias("all_count"),
