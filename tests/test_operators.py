@@ -278,6 +278,20 @@ def test_exact_quantiles_fallback_refinement(spark, monkeypatch):
     assert qt.exact_quantiles(df, "x", probs, buckets=8) == [lower_quantile(values, p) for p in probs]
 
 
+def test_exact_quantiles_beside_infinite_values(spark, monkeypatch):
+    monkeypatch.setattr(qt, "LOCAL_FINISH_LIMIT", 5)
+    values = [float(i % 100) for i in range(900)] + [1e9, -1e300, math.inf, -math.inf] * 20
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(40)
+    probs = [0.01, 0.25, 0.75, 0.95, 0.99]
+    assert qt.exact_quantiles(df, "x", probs, buckets=8) == [lower_quantile(values, p) for p in probs]
+
+
+def test_exact_quantiles_shuffle_from_few_partitions(spark):
+    rows = spark.range(0, 1000, 1, 200)
+    values, _ = qt._value_column(rows, "id")
+    assert values.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
+
+
 def test_removal_audit_charges_first_failing_rule(spark):
     df = spark.createDataFrame([(1, "a"), (None, "b"), (3, None), (None, None), (5, "e")],
                                "x int, s string")
