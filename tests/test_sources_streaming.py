@@ -126,3 +126,27 @@ def test_stream_scoring_scores_each_message_once(spark, tmp_path):
     streamed = sorted(json.loads(r["value"])["tranaction_id"] for r in spark.read.text(out).collect())
     batch = score_messages(spark.createDataFrame(rows, schema), model)
     assert streamed == sorted(r["tranaction_id"] for r in batch.collect()) == list(range(1, 9))
+
+
+class Constant:
+    """Predicts 1 for every row."""
+
+    def transform(self, rows):
+        return rows.withColumn("prediction", F.lit(1.0))
+
+
+def messages_in_one_file(spark, folder):
+    """A stream of a single file; its messages are made up for the test."""
+    value = ('{"tranaction_id": %d, "tx_datetime": "2023-01-01T00:00:00", "customer_id": 1, "terminal_id": 1, '
+             '"tx_amount": 5.0, "tx_time_seconds": 1, "tx_time_days": 0}')
+    rows = spark.range(400).select(F.format_string(value, "id").cast("binary").alias("value"))
+    rows.coalesce(1).write.parquet(folder)
+    return spark.readStream.schema(rows.schema).parquet(folder)
+
+
+def test_messages_of_one_file_are_scored_by_all_cores(spark, tmp_path):
+    from vigil.streaming.scoring import start_scoring
+    stream, out = messages_in_one_file(spark, str(tmp_path / "in")), str(tmp_path / "out")
+    start_scoring(stream, Constant(), "text", {"path": out}, str(tmp_path / "chk")).awaitTermination()
+    written = spark.read.text(out).groupBy("_metadata.file_name").count().collect()
+    assert len(written) == spark.sparkContext.defaultParallelism and sum(r["count"] for r in written) == 400

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from vigil.functions.jsonio import decode_json, encode_json
 from vigil.functions.predicates import any_missing
+from vigil.operators.partitioning import spread
 from vigil.schemas import FRAUD_FEATURES, MESSAGE_COLUMNS, MESSAGE_SCHEMA
 
 
@@ -27,8 +28,9 @@ def score_messages(messages: DataFrame, model: PipelineModel) -> DataFrame:
 def start_scoring(messages: DataFrame, model: PipelineModel, fmt: str, options: dict[str, str],
                   checkpoint: str, available_now: bool = True, query_name: str | None = None):
     """Start the scoring query; output records are JSON ``value`` strings (a
-    ``text`` folder sink writes them one per line, Kafka as message values)."""
-    scored = encode_json(score_messages(messages, model), MESSAGE_COLUMNS + ["prediction"])
+    ``text`` folder sink writes them one per line, Kafka as message values).
+    However few files or topic partitions hold the messages, every core scores its share."""
+    scored = encode_json(score_messages(spread(messages), model), MESSAGE_COLUMNS + ["prediction"])
     out = scored.select("value") if fmt == "text" else scored
     writer = (out.writeStream.format(fmt).options(**options)
               .option("checkpointLocation", checkpoint).outputMode("append"))
