@@ -150,3 +150,10 @@ def test_messages_of_one_file_are_scored_by_all_cores(spark, tmp_path):
     start_scoring(stream, Constant(), "text", {"path": out}, str(tmp_path / "chk")).awaitTermination()
     written = spark.read.text(out).groupBy("_metadata.file_name").count().collect()
     assert len(written) == spark.sparkContext.defaultParallelism and sum(r["count"] for r in written) == 400
+
+
+def test_throughput_is_measured_on_all_cores(spark, tmp_path):
+    from vigil.streaming.throughput import measure_scoring
+    stream, out = messages_in_one_file(spark, str(tmp_path / "in")), str(tmp_path / "out")
+    assert measure_scoring(stream, Constant(), out, str(tmp_path / "chk")).first()["n_scored"] == 400
+    assert spark.read.text(out).select("_metadata.file_name").distinct().count() == spark.sparkContext.defaultParallelism
