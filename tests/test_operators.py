@@ -367,3 +367,23 @@ def test_past_totals_are_running_totals(spark):
         expected = {(k, t): [v for k2, t2, v in held if k2 == k and t - oldest <= t2 <= t - newest] for k, t, _ in held}
         assert {(r.k, r.t): (r["count"], r.total) for r in found.collect()} == {
             at: (len(v), sum(v) if v else None) for at, v in expected.items()}
+
+
+def test_past_totals_keep_every_row_and_shuffle_once(spark):
+    from vigil.operators.history import past_totals
+    # Made up for the test: repeated rows, missing values and keys, and one amount that dwarfs the others.
+    held = [(k, t, v, f"row {t}") for k in (1, None) for t, v in
+            [(-8, 3), (-8, 3), (0, None), (1, 2), (1, 5), (6, 10 ** 17), (9, None), (12, 1), (17, 7), (40, 4), (41, None)]]
+    for kind, number in (("long", int), ("double", float)):
+        held = [(k, t, None if v is None else number(v), x) for k, t, v, x in held]
+        rows = spark.createDataFrame(held, f"k int, t int, v {kind}, x string")
+        for oldest, newest in ((9, 0), (19, 10), (5, 5), (0, 0)):
+            found = past_totals(rows, "k", "t", "v", oldest, newest)
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+            expected = []
+            for k, t, v, x in held:
+                span = [v2 for k2, t2, v2, _ in held if k2 == k and t - oldest <= t2 <= t - newest]
+                values = [v2 for v2 in span if v2 is not None]
+                expected.append((k, t, v, x, len(span), sum(values) if values else None))
+            assert sorted(map(str, expected)) == sorted(str(tuple(r)) for r in found.collect())

@@ -90,19 +90,15 @@ def transaction_history_features(spark: SparkSession, data_dir: str, week: int =
     seconds, the row itself included) and its terminal's fraud share of the week
     before that, since labels are known only a week later."""
     raw = cl.drop_duplicates(raw_transactions(spark, data_dir).select(TRANSACTION_COLUMNS))
-    rows = materialize(cl.drop_missing(cl.filter_datetime_format(raw)))
-    time = "tx_time_seconds"
-    customers = past_totals(rows, "customer_id", time, "tx_amount", week - 1, 0).select(
-        "customer_id", time, F.col("count").alias("customer_count"),
-        (F.col("total") / F.col("count")).alias("customer_mean_amount"))
-    frauds = rows.withColumn("fraud", (F.col("tx_fraud") == 1).cast("int"))
-    terminals = past_totals(frauds, "terminal_id", time, "fraud", 2 * week - 1, week).select(
-        "terminal_id", time, F.col("count").alias("terminal_count"),
+    time, read = "tx_time_seconds", ["tranaction_id", "customer_id", "terminal_id", "tx_amount", "tx_time_seconds"]
+    rows = materialize(cl.drop_missing(cl.filter_datetime_format(raw)).select(
+        *read, (F.col("tx_fraud") == 1).cast("int").alias("fraud")))
+    terminals = past_totals(rows, "terminal_id", time, "fraud", 2 * week - 1, week).select(
+        *read, F.col("count").alias("terminal_count"),
         F.when(F.col("count") > 0, F.col("total") / F.col("count")).otherwise(0.0).alias("terminal_fraud_share"))
-    return (rows.select("tranaction_id", "customer_id", "terminal_id", "tx_amount", time)
-            .join(customers, ["customer_id", time]).join(terminals, ["terminal_id", time])
-            .select("tranaction_id", "customer_id", "terminal_id", "tx_amount", time, "customer_count",
-                    "customer_mean_amount", "terminal_count", "terminal_fraud_share"))
+    return past_totals(terminals, "customer_id", time, "tx_amount", week - 1, 0).select(
+        *read, F.col("count").alias("customer_count"), (F.col("total") / F.col("count")).alias("customer_mean_amount"),
+        "terminal_count", "terminal_fraud_share")
 
 
 def drop_duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
