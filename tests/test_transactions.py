@@ -82,3 +82,27 @@ def test_late_arrival_profile(spark, sf_dir, duck):
 
 def test_transaction_history_features(spark, sf_dir, duck):
     assert_same_rows(tx.transaction_history_features(spark, sf_dir), duck.sql(tx.TRANSACTION_HISTORY_FEATURES_SQL), 6)
+
+
+def test_snapshot_runs_cleanse_each_input_once(spark, small_dir, monkeypatch):
+    cleansed, written = [], []
+    cleanse, write = tx.cl.cleanse_transactions, tx.write_snapshot
+
+    def counted(rows, **options):
+        cleansed.append(cleanse(rows, **options))
+        return cleansed[-1]
+
+    def recorded(rows, root, run_id):
+        write(rows, root, run_id)
+        written.append((root, run_id, rows.count()))
+    monkeypatch.setattr(tx.cl, "cleanse_transactions", counted)
+    monkeypatch.setattr(tx, "write_snapshot", recorded)
+    got = tx.cleansed_snapshot_by_run(spark, small_dir)
+    assert [run_id for _, run_id, _ in written] == ["r1", "r2", "r1"] and len(cleansed) == 2
+    assert not any(result.cached.is_cached for result in cleansed)
+    # Rewriting r1 replaced it entirely and left r2 as it was.
+    (root, _, whole), (_, _, part), _ = written
+    assert tx.read_snapshot(spark, root, "r1").count() == whole > part == got.count()
+    early = cleanse(tx.raw_transactions(spark, small_dir).where("source_file <= '2023-06-30.csv'"), rel_error=0.0)
+    assert got.drop("run_id").exceptAll(early.clean).isEmpty() and {r.run_id for r in got.select("run_id").distinct().collect()} == {"r2"}
+    early.release()

cleansed_snapshot_by_run: cleanse the full input once for both writes

Symptom: Run r1 is written twice, and each time the whole table was read, deduplicated and fenced again.
Evidence: On 320,000 rows the job read 1,082,792 rows, shuffled 28 MB in 55 exchanges and used 1818 CPU seconds per input GB. On 3.2 million rows the second cleansing of r1 repeated the first one's stages one by one.
Fix: The first cleansing of the full input is kept persisted until run r1 has been written again, and then released.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1061 -> 752 s, shuffle 2.74 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 26.17 -> 16.72 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4464 -> 2903 s, shuffle 16.37 -> 9.80 GB, spill 0.00 -> 1.00 GB, read 154.38 -> 97.53 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1044 -> 851 s, shuffle 2.70 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 25.79 -> 16.47 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -63,10 +63,14 @@ def cleansed_snapshot_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_transactions(spark, data_dir)
     root = scratch_path(spark, "cleansed_runs")
     early = raw.where(F.col(SOURCE_FILE) <= F.lit("2023-06-30.csv"))
-    for run_id, rows in (("r1", raw), ("r2", early), ("r1", raw)):
-        result = cl.cleanse_transactions(rows, rel_error=0.0)
-        write_snapshot(result.clean, root, run_id)
-        result.release()
+    # Run r1 is written twice from one cleansing, whose distinct rows stay persisted until then.
+    whole = cl.cleanse_transactions(raw, rel_error=0.0)
+    write_snapshot(whole.clean, root, "r1")
+    part = cl.cleanse_transactions(early, rel_error=0.0)
+    write_snapshot(part.clean, root, "r2")
+    part.release()
+    write_snapshot(whole.clean, root, "r1")
+    whole.release()
     return read_snapshot(spark, root, "r2").select(*TRANSACTION_COLUMNS, "run_id")
 
 
