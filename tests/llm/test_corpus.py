@@ -342,6 +342,20 @@ def test_fingerprints_are_free_of_context(spark, monkeypatch):
     assert a and {(h, at + len(before)) for h, at in a} <= set(b)
 
 
+def test_anchors_follow_from_inner_hashes_that_are_made_once(spark):
+    rng = random.Random(12)
+    texts = ODD + ["a b c d e f", "zzzzzzzzzzz", "zzzzzzzzzzzz", "abcdefghijklm"] + [prose(rng, 30) for _ in range(5)]
+    rows = table(spark, texts).withColumn("c", fingerprints.characters(fingerprints.F.coalesce("text", fingerprints.F.lit(""))))
+    rows = rows.withColumn("h", fingerprints.inner_hashes("c")).withColumn("a", fingerprints.anchors("c", "h"))
+    for r in rows.select("c", "h", "a").collect():
+        n = len(r.c) // fingerprints.WIDTH
+        assert len(r.h) == (n - fingerprints.S + 1 if n >= fingerprints.K else 0)
+        at = [i for i in range(len(r.h) - 4) if min(r.h[i], r.h[i + 4]) <= min(r.h[i + 1:i + 4])]
+        assert [x.at for x in r.a] == (at or [0] * (n > 0))
+    plan = fingerprints.with_fingerprint(table(spark, texts))._jdf.queryExecution().optimizedPlan().toString()
+    assert "AS _inner" not in plan and plan.count("sequence(1,") == 1
+
+
 def test_short_texts_have_fingerprints_of_their_own(spark):
     rng = random.Random(11)
     short = [f"{prose(rng, n)} end" for n in (4, 5, 6, 7) for _ in range(10)]

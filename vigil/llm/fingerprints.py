op4_edited_likeness: use inner hashes as they are made

Symptom: Fingerprints take most of the CPU time of the query, far more than reading and hashing the texts should need.
Evidence: In a profile the choice of anchors had the largest share of the samples, over a third. It looked up five inner hashes for every character in a stored array column, which was read from its row anew at each look. Hash positions were also recomputed from character numbers, and every hash was put into lower case by itself.
Fix: The choice names the inner hashes once, so Spark passes them on within one projection instead of storing them as a column first. Positions are counted in bytes from the start, and a written fingerprint is put into lower case as a whole. Fingerprints stay the same.
Effect: at 0.6 GB of input CPU 1646 -> 991 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 74 -> 42 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 14312 -> 9321 s, shuffle 8.38 -> 8.38 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 186 -> 115 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 0.6 GB of input CPU 606 -> 442 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -41,9 +41,10 @@ def _hash(chars: Column, at: Column, size: int) -> Column:
 
 def inner_hashes(chars: str) -> Column:
     """The hashes of all runs of ``S`` characters, in order; none for texts shorter than ``K``."""
-    c = F.col(chars)
-    places = F.sequence(F.lit(0), (F.octet_length(c) / WIDTH).cast("int") - S)
-    return F.when(F.octet_length(c) >= K * WIDTH, _bound(c, lambda b: F.transform(places, lambda i: _hash(b, i, S)))).otherwise(F.array().cast("array<long>"))
+    c, size = F.col(chars), S * WIDTH
+    places = F.sequence(F.lit(1), F.octet_length(c) - size + 1, F.lit(WIDTH))
+    hashes = _bound(c, lambda b: F.transform(places, lambda at: F.xxhash64(F.substring(b, at, F.lit(size)))))
+    return F.when(F.octet_length(c) >= K * WIDTH, hashes).otherwise(F.array().cast("array<long>"))
 
 
 def anchors(chars: str, inner: str) -> Column:
@@ -51,11 +52,13 @@ def anchors(chars: str, inner: str) -> Column:
 
     ``chars`` and ``inner`` name columns of characters and of their inner hashes.  A
     text without a chosen run has one: itself.  An empty text has none."""
-    c, h, last = F.col(chars), F.col(inner), K - S
+    c, last = F.col(chars), K - S
 
-    def chosen(i: Column) -> Column:
-        return F.least(F.get(h, i), F.get(h, i + last)) <= F.least(*[F.get(h, i + j) for j in range(1, last)])
-    starts = F.when(F.size(h) > 0, F.filter(F.sequence(F.lit(0), F.size(h) - 1 - last), chosen)).otherwise(F.array().cast("array<int>"))
+    def chosen(h: Column) -> Column:
+        ends = lambda i: F.least(F.get(h, i), F.get(h, i + last)) <= F.least(*[F.get(h, i + j) for j in range(1, last)])
+        return F.when(F.size(h) > 0, F.filter(F.sequence(F.lit(0), F.size(h) - 1 - last), ends)).otherwise(F.array().cast("array<int>"))
+    # Named only once, the inner hashes are used as they are made and not stored as a column first.
+    starts = _bound(F.col(inner), chosen)
     runs = _bound(c, lambda b: F.transform(starts, lambda i: F.struct(i.alias("at"), _hash(b, i, K).alias("hash"))))
     whole = F.filter(F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(c).alias("hash"))), lambda _: F.octet_length(c) > 0)
     return _bound(runs, lambda r: F.when(F.size(r) > 0, r).otherwise(whole))
@@ -104,7 +107,7 @@ def with_next(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
 
 def written(fingerprint_: Column) -> Column:
     """A fingerprint as text: eight hexadecimal digits per hash."""
-    return F.array_join(F.transform(fingerprint_, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
+    return F.lower(F.array_join(F.transform(fingerprint_, lambda h: F.lpad(F.hex(h), 8, "0")), ""))
 
 
 def with_fingerprint(df: DataFrame, text: str = "text", out: str = "fingerprint") -> DataFrame:
